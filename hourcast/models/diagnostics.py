@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hourcast.frames import aggregate, fan_out, text
+from hourcast.frames import aggregate, fan_out, pick, text
 from hourcast.functions.numeric import NOISE, mean_square
 from hourcast.models.features import FeatureStore, with_feature_vector
 from hourcast.models.forecasters import Forecaster, forecast
+from hourcast.operators.encoding import with_interactions
 from hourcast.operators.layout import Groups
-from hourcast.operators.outlook import with_day_old_weather
-from hourcast.schema import SERIES, USER_TYPES
+from hourcast.operators.outlook import LAGS, with_day_old_weather
+from hourcast.schema import MEASURES, SERIES, USER_TYPES
 from hourcast.sources.scratch import materialize
 
 
@@ -34,11 +35,22 @@ def compare_reloaded(store: FeatureStore, originals: Sequence[Forecaster], loade
     return fan_out(aggregate(rows, [], **totals), [], cases)
 
 
+def _under_both_weathers(store: FeatureStore, weather_forecasts: DataFrame) -> DataFrame:
+    """The features of scored rows twice, by ``source``. Where a forecast lacks a value, the observed one stays."""
+    labels = [user.label for user in USER_TYPES]
+    observed = {name: f"observed_{name}" for name in ("weather", *(f"scaled_{measure}" for measure in MEASURES))}
+    hours = pick(store.scored_rows.withColumnsRenamed(observed), *SERIES, "pos", "ts", *LAGS, *labels, *observed.values())
+    scaled = store.statistics.scale(Groups.of(materialize(with_day_old_weather(hours, weather_forecasts)), SERIES))
+    sources = [
+        {"source": "'observed'", **observed},
+        {"source": "'forecast'", **{name: f"coalesce({name}, {seen})" for name, seen in observed.items()}},
+    ]
+    return with_interactions(fan_out(scaled, [name for name in scaled.columns if name not in observed], sources))
+
+
 def weather_impact(store: FeatureStore, forecasters: Sequence[Forecaster], weather_forecasts: DataFrame) -> DataFrame:
     """Each user type's error with the observed weather, and with what was forecast a day earlier."""
-    labels = [user.label for user in USER_TYPES]
-    hours = materialize(with_day_old_weather(store.scored_rows, weather_forecasts, labels))
-    predicted = forecast(store.statistics.encode(Groups.of(hours, SERIES)), store.feature_names, forecasters)
+    predicted = forecast(_under_both_weathers(store, weather_forecasts), store.feature_names, forecasters)
     totals, cases = {"n_scored": "count_if(source = 'observed')"}, []
     for user in USER_TYPES:
         scores = {

@@ -6,14 +6,18 @@ from functools import cached_property
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
-from hourcast.operators.encoding import NUMERIC_FEATURES, FittedStatistics
+from hourcast.frames import derive
+from hourcast.operators.encoding import NUMERIC_FEATURES, SeriesStatistics, level_names
 from hourcast.operators.splits import IS_TEST, IS_TRAIN, PAST_WARMUP
 from hourcast.sources.files import Location
 from hourcast.sources.versions import Versions
 
 
 class FeatureStore:
-    """One finished output of :func:`hourcast.plans.preprocess.prepare_features`."""
+    """One finished output of :func:`hourcast.plans.preprocess.prepare_features`.
+
+    The indicators are stored in sparse form, as the one level that each variable has on a row.
+    """
 
     def __init__(self, folder: Location):
         self.folder = folder
@@ -40,8 +44,12 @@ class FeatureStore:
         return tuple(self._names["labels"])
 
     @cached_property
-    def statistics(self) -> FittedStatistics:
-        return FittedStatistics(self._table("scales"), self._table("profile"), self._table("vocabulary"))
+    def statistics(self) -> SeriesStatistics:
+        return SeriesStatistics(self._table("scales"), self._table("profile"))
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        return self._table("vocabulary")
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -58,10 +66,11 @@ class FeatureStore:
 
 
 def with_feature_vector(rows: DataFrame, feature_names: Sequence[str]) -> DataFrame:
-    """Add the MLlib vector ``features``. Indicators that are not among the names are left out."""
+    """Add the MLlib vector ``features``. Baseline and unseen levels, which have no name in it, are all zeros."""
     columns = list(NUMERIC_FEATURES.values())
     if indicators := list(feature_names[len(columns) :]):
-        rows = CountVectorizerModel.from_vocabulary(indicators, "indicators", "one_hot").transform(rows)
+        encoder = CountVectorizerModel.from_vocabulary(indicators, "levels", "one_hot")
+        rows = encoder.transform(derive(rows, levels=level_names()))
         columns.append("one_hot")
     assembler = VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="keep")
-    return assembler.transform(rows).drop("one_hot")
+    return assembler.transform(rows).drop("levels", "one_hot")

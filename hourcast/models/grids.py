@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from hourcast.frames import text
-from hourcast.schema import USER_TYPES, UserType
+from hourcast.schema import GUEST, REGISTERED, USER_TYPES, UserType
 
 SEED = 42
 
@@ -95,6 +95,18 @@ class Grid:
         size = math.prod(len(set(options)) for options in self.values.values())
         return [self._candidate(number) for number in random.Random(seed).sample(range(size), min(count, size))]
 
+    def cover(self, seed: int = SEED) -> list[Candidate]:
+        """The default, then a Latin hypercube: as few combinations as try every other value once."""
+        dice = random.Random(seed)
+        options = {name: list(dict.fromkeys(self.values[name])) for name in sorted(self.values)}
+        count = max(map(len, options.values()), default=1)
+        columns = {
+            name: [first, *dice.sample([*others, *[first] * count][: count - 1], count - 1)]
+            for name, (first, *others) in options.items()
+        }
+        rows = (tuple((name, float(column[row])) for name, column in columns.items()) for row in range(count))
+        return [Candidate(self.user, self.family, settings) for settings in rows]
+
     def describe(self) -> str:
         listed = ((name, ", ".join(f"{value:.15g}" for value in self.values[name])) for name in sorted(self.values))
         return ", ".join(f"{name}=[{options}]" for name, options in listed)
@@ -108,6 +120,30 @@ class Grid:
         return Candidate(self.user, self.family, tuple(settings))
 
 
+def _thorough(user: UserType, forest: dict, boosting: dict) -> list[Grid]:
+    trees = {"n_estimators": [500, 600]}
+    return [
+        Grid(user, LASSO, {"alpha": [0.00005, 0.0001, 0.0005]}),
+        Grid(user, FOREST, {**trees, "max_depth": [30], "min_impurity_decrease": [0.0008, 0.001], **forest}),
+        Grid(user, BOOSTING, {**trees, "subsample": [0.7, 0.8], **boosting}),
+    ]
+
+
+# A search space for accuracy rather than speed: hundreds of deep trees, with small learning rates.
+THOROUGH_GRIDS = [
+    *_thorough(
+        GUEST,
+        {"min_samples_split": [4, 5]},
+        {"learning_rate": [0.03, 0.02], "max_depth": [8, 9], "min_child_weight": [14, 15], "gamma": [0.7, 0.8]},
+    ),
+    *_thorough(
+        REGISTERED,
+        {"min_samples_split": [5, 6]},
+        {"learning_rate": [0.01, 0.005], "max_depth": [10, 12], "min_child_weight": [15, 16], "gamma": [0.8, 0.9]},
+    ),
+]
+
+
 def check_families(families: Sequence[str]) -> list[str]:
     """The chosen families in a fixed order."""
     if not families or not set(families) <= set(FAMILIES):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from hourcast.frames import aggregate, pick
 from hourcast.operators.cleaning import clip_counts
 from hourcast.operators.distributions import by_column, by_user_type
-from hourcast.operators.quantiles import QUARTILES
+from hourcast.operators.quantiles import QUARTILE_LEVELS, QUARTILES
 from hourcast.operators.targets import SLOT, with_calendar
 
 # 2 ** 16 registers count distinct values with a standard error of 0.4%.
@@ -18,8 +18,7 @@ _UNPACKED = {name: f"quartiles[{index}]" for index, name in enumerate(QUARTILES)
 
 def _quartiles(rank_error: float) -> str:
     """The sketch gets half the allowed error, which leaves room for merging many of them."""
-    levels = ", ".join(f"{p}D" for p in QUARTILES.values())
-    return f"percentile_approx(value, array({levels}), {round(2 / rank_error)})"
+    return f"percentile_approx(value, {QUARTILE_LEVELS}, {round(2 / rank_error)})"
 
 
 def sketch_profile(reports: DataFrame, by: Sequence[str], rank_error: float = 0.01) -> DataFrame:

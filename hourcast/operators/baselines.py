@@ -10,52 +10,56 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from hourcast.frames import aggregate, derive, fan_out, pick, text
-from hourcast.functions.values import users_after
 from hourcast.operators.layout import Groups, Layout
-from hourcast.operators.scoring import METRICS, metrics, score_forecasts, with_counts
-from hourcast.operators.splits import BACKTEST_FOLDS, IS_TEST, IS_TRAIN, PAST_WARMUP, training_folds
+from hourcast.operators.scoring import METRICS, rank_models, score_forecasts, with_counts
+from hourcast.operators.splits import BACKTEST_FOLDS, IS_TEST, IS_TRAIN, assign_folds, training_folds
 from hourcast.operators.targets import SLOT, with_calendar
 from hourcast.schema import COUNTS, GUEST, PERIOD, REGISTERED, USER_TYPES, UserType
+from hourcast.sources.scratch import materialize
 
 BASELINES = ("naive", "slot_mean")
 
+_FOLDS = range(1, BACKTEST_FOLDS + 1)
 
-def _change(model: str, user: UserType) -> str:
-    usual = f"coalesce(usual_{user.short}, 0D)" if model == "slot_mean" else "0D"
-    return f"IF(is_scored, {usual}, NULL)"
+# The test side is treated as one more fold, which comes after all training rows.
+_HOLDOUT = BACKTEST_FOLDS + 1
 
 
-def _forecast(rows: DataFrame) -> DataFrame:
-    cases = (
-        {"model": text(model), **{user.predicted_change: _change(model, user) for user in USER_TYPES}}
-        for model in BASELINES
+def _with_usual_changes(folded: DataFrame, layout: Layout, folds: Sequence[int]) -> DataFrame:
+    """The rows of the given folds, each with the mean change of its slot over the rows before its fold."""
+    rows = layout.by(*SLOT).attach(
+        with_calendar(folded),
+        **{f"{user.short}_{k}": f"avg(IF(fold < {k}, {user.label}, NULL))" for user in USER_TYPES for k in folds},
     )
-    return with_counts(fan_out(rows, ["*"], cases))
+    usual = {
+        f"usual_{user.short}": f"CASE fold {' '.join(f'WHEN {k} THEN {user.short}_{k}' for k in folds)} END"
+        for user in USER_TYPES
+    }
+    return derive(rows.where(f"fold >= {min(folds)}"), **usual)
 
 
-def _holdout_rows(labelled: DataFrame, layout: Layout) -> DataFrame:
-    """The test rows, with the usual change of their slot on the training side."""
-    usual = {f"usual_{user.short}": f"avg(IF({IS_TRAIN}, {user.label}, NULL))" for user in USER_TYPES}
-    return derive(layout.by(*SLOT).attach(with_calendar(labelled), **usual).where(IS_TEST), is_scored=PAST_WARMUP)
+def _changes(guest_model: str, registered_model: str) -> dict[str, str]:
+    def change(model: str, user: UserType) -> str:
+        usual = f"coalesce(usual_{user.short}, 0D)" if model == "slot_mean" else "0D"
+        return f"IF(fold_pos > {PERIOD}, {usual}, NULL)"
+
+    models = {GUEST: guest_model, REGISTERED: registered_model}
+    return {user.predicted_change: change(model, user) for user, model in models.items()}
+
+
+def _forecast(rows: DataFrame) -> DataFrame:
+    return with_counts(fan_out(rows, ["*"], ({"model": text(model), **_changes(model, model)} for model in BASELINES)))
 
 
 def forecast_holdout(labelled: DataFrame, layout: Layout) -> DataFrame:
     """Both baselines' forecasts for every test row; null during the warm-up."""
-    return _forecast(_holdout_rows(labelled, layout))
+    folded = derive(labelled, fold=f"IF({IS_TEST}, {_HOLDOUT}, 0)", fold_pos="pos")
+    return _forecast(_with_usual_changes(folded, layout, [_HOLDOUT]))
 
 
-def forecast_folds(labelled: DataFrame, layout: Layout, folds: int = BACKTEST_FOLDS) -> DataFrame:
+def forecast_folds(labelled: DataFrame, layout: Layout) -> DataFrame:
     """Both baselines' forecasts for every validation row, from the rows before its fold."""
-    numbers = range(1, folds + 1)
-    rows = layout.by(*SLOT).attach(
-        with_calendar(training_folds(labelled, layout, folds)),
-        **{f"{user.short}_{k}": f"avg(IF(fold < {k}, {user.label}, NULL))" for user in USER_TYPES for k in numbers},
-    )
-    usual = {
-        f"usual_{user.short}": f"CASE fold {' '.join(f'WHEN {k} THEN {user.short}_{k}' for k in numbers)} END"
-        for user in USER_TYPES
-    }
-    return _forecast(derive(rows.where("fold > 0"), is_scored=f"fold_pos > {PERIOD}", **usual))
+    return _forecast(_with_usual_changes(training_folds(labelled, layout), layout, _FOLDS))
 
 
 def backtest_baselines(labelled: Groups, by: Sequence[str]) -> DataFrame:
@@ -63,27 +67,31 @@ def backtest_baselines(labelled: Groups, by: Sequence[str]) -> DataFrame:
     return score_forecasts(labelled.apply(forecast_folds), [*by, "fold", "model"], COUNTS)
 
 
-def score_best_baselines(labelled: Groups, ranking: DataFrame, by: Sequence[str]) -> DataFrame:
+def _forecast_choices(labelled: DataFrame, layout: Layout) -> DataFrame:
+    """Forecasts for the folds and the holdout, under every choice of a baseline per user type."""
+    folded = assign_folds(layout.by("split").attach(labelled, n_rows="count(*)"), BACKTEST_FOLDS)
+    folded = derive(folded, fold=f"IF({IS_TRAIN}, fold, {_HOLDOUT})", fold_pos=f"IF({IS_TRAIN}, fold_pos, pos)")
+    choices = (
+        {"guest_model": text(guest), "registered_model": text(registered), **_changes(guest, registered)}
+        for guest, registered in product(BASELINES, repeat=2)
+    )
+    return with_counts(fan_out(_with_usual_changes(folded, layout, [*_FOLDS, _HOLDOUT]), ["*"], choices))
+
+
+def score_best_baselines(labelled: Groups, by: Sequence[str]) -> DataFrame:
     """Score total demand on the holdout with each group's best baseline for either user type.
 
-    All four combinations are scored, so the ranking is joined to scores and never to hours.
+    One pass scores every choice on the folds and on the holdout. The folds alone then decide which
+    holdout score is reported.
     """
-    combinations = (
-        {
-            "guest_model": text(guest),
-            "registered_model": text(registered),
-            "pred_target": f"""{users_after(GUEST.lag, _change(guest, GUEST))}
-                + {users_after(REGISTERED.lag, _change(registered, REGISTERED))}""",
-        }
-        for guest, registered in product(BASELINES, repeat=2)
-    )
     choice = [*by, "guest_model", "registered_model"]
-    totals = fan_out(labelled.apply(_holdout_rows), [*by, "target"], combinations)
+    scores = materialize(score_forecasts(labelled.apply(_forecast_choices), [*choice, "fold"]))
+    backtest = derive(scores.where(f"fold < {_HOLDOUT} AND guest_model = registered_model"), model="guest_model")
     best = aggregate(
-        ranking.where("is_best"),
+        rank_models(backtest, [*by, "user_type"]).where("is_best"),
         by,
         guest_model=f"max(IF(user_type = {text(GUEST.name)}, model, NULL))",
         registered_model=f"max(IF(user_type = {text(REGISTERED.name)}, model, NULL))",
     )
-    scores = aggregate(totals, choice, **metrics("target", "pred_target"))
-    return pick(scores.join(best, choice), *choice, "n_scored", *METRICS)
+    totals = scores.where(f"fold = {_HOLDOUT} AND user_type = 'target'")
+    return pick(totals.join(best, choice), *choice, "n_scored", *METRICS)

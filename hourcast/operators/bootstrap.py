@@ -22,7 +22,26 @@ RESAMPLES = 1000
 SEED = 42
 
 _INTERVAL_PERCENTILES = (2.5, 97.5)
-_DRAWS_IN_MEMORY = 4_000_000
+_DRAWS_IN_MEMORY = 200_000
+
+# A value with at most this many copies is cheaper to pick one by one than to count by a binomial draw.
+_RARE_WEIGHT = 16
+
+
+def _draw_sums(random: np.random.Generator, values: np.ndarray, weights: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """For each number of draws, the sum of so many values drawn with replacement."""
+    is_rare = weights <= _RARE_WEIGHT
+    rare = np.repeat(values[is_rare], weights[is_rare].astype(int))
+    shares = np.append(len(rare), weights[~is_rare]) / weights.sum()
+    batch = max(_DRAWS_IN_MEMORY // (len(rare) + len(shares)), 1)
+    sums = []
+    for start in range(0, len(draws), batch):
+        counts = random.multinomial(draws[start : start + batch], shares)
+        totals, picks = counts[:, 1:] @ values[~is_rare], counts[:, 0]
+        if picks.any():
+            totals[picks > 0] += np.add.reduceat(random.choice(rare, picks.sum()), (picks.cumsum() - picks)[picks > 0])
+        sums.append(totals)
+    return np.concatenate(sums)
 
 
 def _resample_shard(shard: pa.Table, resamples: int) -> dict:
@@ -35,9 +54,7 @@ def _resample_shard(shard: pa.Table, resamples: int) -> dict:
     draws = shares[:, np.searchsorted(shard_numbers, row["shard"])]
 
     values, weights = np.array(row["tallies"]).T
-    random = np.random.default_rng([seed, row["shard"] + 1])
-    batches = np.array_split(draws, min(resamples * len(values) // _DRAWS_IN_MEMORY + 1, resamples))
-    sums = np.concatenate([random.multinomial(batch, weights / weights.sum()) @ values for batch in batches])
+    sums = _draw_sums(np.random.default_rng([seed, row["shard"] + 1]), values, weights, draws)
     return {"n": row["n"], "total": values @ weights, "low": values[0], "high": values[-1], "sums": sums.tobytes()}
 
 

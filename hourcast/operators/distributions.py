@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from hourcast.frames import aggregate, derive, fan_out, pick, text
-from hourcast.functions.numeric import bin_index
+from hourcast.functions.numeric import NOISE, bin_index
 from hourcast.functions.values import clip_negative, finite, gap_class, log_users
 from hourcast.operators.layout import Groups, Layout
 from hourcast.operators.quantiles import box_statistics, fences, summarize, tally
@@ -87,7 +87,7 @@ def adaptive_histogram(tallies: DataFrame, layout: Layout, max_bins: int = MAX_D
 
 def kernel_density(tallies: DataFrame, layout: Layout, points: int = DENSITY_POINTS) -> DataFrame:
     """A Gaussian kernel estimate with Scott's bandwidth, evaluated once per distinct value and point."""
-    curves = summarize(tallies, layout).where("min_value < max_value")
+    curves = summarize(tallies, layout).where(f"max_value - min_value > {NOISE}D")
     curves = pick(
         derive(curves, bandwidth="std * pow(n, -0.2D)"),
         *layout.keys,
@@ -166,6 +166,13 @@ def summarize_gaps(cleaned: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def measure_densities(cleaned: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The density of each paired weather measure on its own, per class of feels-like gap."""
+    values = by_column(with_gap(cleaned), [*by, "gap_class"], PAIRED_MEASURES)
+    curves = tally(values, [*by, "gap_class", "column_name"]).apply(kernel_density)
+    return curves.withColumnRenamed("column_name", "measure")
+
+
 def pair_cells(cleaned: DataFrame, by: Sequence[str], bins: int = WEATHER_BINS) -> DataFrame:
     """A two-dimensional histogram for every pair of weather measures and class of feels-like gap."""
     weather = materialize(pick(with_gap(cleaned), *by, "gap_class", *PAIRED_MEASURES))

@@ -8,15 +8,17 @@ from hourcast.frames import aggregate, derive, fan_out, pick, text
 from hourcast.functions.calendar import daypart
 from hourcast.functions.numeric import NOISE
 from hourcast.functions.values import wind_flag
-from hourcast.operators.layout import Groups, Layout
+from hourcast.operators.layout import Groups
 from hourcast.operators.scaling import PROFILE_COLUMNS, SCALED_BY, with_profile, with_scaled_inputs
 from hourcast.operators.splits import IS_TEST, IS_TRAIN
 from hourcast.operators.targets import with_calendar
-from hourcast.sources.scratch import materialize
 
 # The categorical variables in feature order, with the column that holds each.
 VARIABLES = {"hr": "hr", "weather": "weather", "day": "weekday", "month": "month", "daypart": "daypart"}
 
+# Stands between variable and level in the name of an indicator.
+SEPARATOR = "_"
+
 # Weather and weekends move demand differently through the day. The afternoon is the baseline.
 INTERACTIONS = {
     f"daypart_{part}_{suffix}": f"IF(daypart = {text(part)}, {factor}, 0)"
@@ -39,14 +41,14 @@ MAX_INDICATORS = 100_000
 _LEVEL_ORDER = "IF(variable IN ('weather', 'daypart'), level, lpad(level, 2, '0'))"
 
 
-def fit_vocabulary(cleaned: DataFrame) -> DataFrame:
+def fit_vocabulary(hours: DataFrame) -> DataFrame:
     """The levels of each categorical variable, with their rows in either split and their ``status``.
 
     A variable's least training level is its 'baseline', and its other training levels are 'kept' as
     indicators. Levels that only the test side has are 'unseen'.
     """
     cells = aggregate(
-        with_calendar(cleaned),
+        hours,
         ["hr", "weather", "weekday", "month"],
         train_rows=f"count_if({IS_TRAIN})",
         test_rows=f"count_if({IS_TEST})",
@@ -54,14 +56,14 @@ def fit_vocabulary(cleaned: DataFrame) -> DataFrame:
     cases = ({"variable": text(name), "level": f"string({column})"} for name, column in VARIABLES.items())
     levels = fan_out(derive(cells, daypart=daypart("hr")), ["train_rows", "test_rows"], cases)
     levels = aggregate(levels, ["variable", "level"], train_rows="sum(train_rows)", test_rows="sum(test_rows)")
-    levels = materialize(levels)
-    # One row per variable, so five at most.
-    baselines = aggregate(levels.where("train_rows > 0"), ["variable"], baseline=f"min_by(level, {_LEVEL_ORDER})")
+    # One row per variable, so five at most. It reads every column of the levels, so their shuffle is reused.
+    least = f"min(struct(train_rows = 0, {_LEVEL_ORDER}, level, test_rows))"
+    baselines = aggregate(levels, ["variable"], baseline=f"{least}.level")
     return pick(
-        levels.join(baselines.hint("broadcast"), "variable", "left"),
+        levels.join(baselines.hint("broadcast"), "variable"),
         "variable",
         "level",
-        indicator="variable || '_' || level",
+        indicator=f"variable || {text(SEPARATOR)} || level",
         train_rows="train_rows",
         test_rows="test_rows",
         status="CASE WHEN train_rows = 0 THEN 'unseen' WHEN level = baseline THEN 'baseline' ELSE 'kept' END",
@@ -83,39 +85,47 @@ def with_wind(scaled: DataFrame) -> DataFrame:
     return derive(scaled, wind=wind_flag("scaled_windspeed", NOISE))
 
 
-def with_indicators(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Add ``indicators``: the names of the kept indicators that are 1 for the row.
+def level_names() -> str:
+    """The expression for the indicator names of a row's five levels. Only the kept ones are features."""
+    return f"array({', '.join(f'{text(variable + SEPARATOR)} || {column}' for variable, column in VARIABLES.items())})"
+
+
+def with_indicator_list(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add ``indicators``: the kept indicators that are 1 for the row, separated by '|'.
 
     The calendar has 48 levels, which go into the plan as constants. Weather labels are free text
     and have no such bound, so they are joined.
     """
     kept = vocabulary.where("status = 'kept'")
-    calendar = pick(kept.where("variable != 'weather'"), "variable", "level").collect()
+    calendar = kept.where("variable != 'weather'").collect()
     weather = pick(kept.where("variable = 'weather'"), weather="level", weather_indicator="indicator")
 
     def indicator(variable: str, column: str) -> str:
         if variable == "weather":
             return "weather_indicator"
-        levels = sorted(text(row.level) for row in calendar if row.variable == variable)
-        return f"IF(string({column}) IN ({', '.join(levels) or 'NULL'}), '{variable}_' || {column}, NULL)"
+        levels = ", ".join(sorted(text(row.level) for row in calendar if row.variable == variable))
+        return f"IF(string({column}) IN ({levels or 'NULL'}), {text(variable + SEPARATOR)} || {column}, NULL)"
 
     matches = ", ".join(indicator(variable, column) for variable, column in VARIABLES.items())
-    return pick(rows.join(weather, "weather", "left"), *rows.columns, indicators=f"array_compact(array({matches}))")
+    return pick(rows.join(weather, "weather", "left"), *rows.columns, indicators=f"concat_ws('|', {matches})")
+
+
+def with_interactions(scaled: DataFrame) -> DataFrame:
+    """Add the features that follow from the scaled measures."""
+    return derive(with_wind(scaled), **INTERACTIONS)
 
 
 @dataclass(frozen=True)
-class FittedStatistics:
-    """Everything that is learnt from training rows ahead of the models."""
+class SeriesStatistics:
+    """What is learnt about each series from its training rows, ahead of the models."""
 
     scales: DataFrame
     profile: DataFrame
-    vocabulary: DataFrame
+
+    def scale(self, series: Groups) -> DataFrame:
+        """Add the calendar, the scaled measures and lags, and the profile of each hour's slot."""
+        return series.map(with_calendar).pipe(with_scaled_inputs, self.scales).apply(with_profile, self.profile)
 
     def encode(self, series: Groups) -> DataFrame:
-        """Add the model features to hours that have ``ts``, repaired weather, measures and lags."""
-        rows = (
-            series.map(with_calendar)
-            .pipe(with_scaled_inputs, self.scales)
-            .apply(with_profile, self.profile)
-        )
-        return with_indicators(derive(with_wind(rows), **INTERACTIONS), self.vocabulary)
+        """Add all model features to hours that have ``ts``, repaired weather, measures and lags."""
+        return with_interactions(self.scale(series))

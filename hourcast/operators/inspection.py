@@ -37,7 +37,7 @@ def page_reports(reports: DataFrame, offset: int, size: int) -> DataFrame:
         rows = layout.repeat(rows.where("first_pos <= last_pos"), "pos", "first_pos", "last_pos")
         return pick(rows, "city_id", "pos", "station_id", *REPORT_ORDER)
 
-    return Groups.of(candidates, ["city_id"], "count(*)").apply(cut_page)
+    return Groups.of(candidates, ["city_id"]).apply(cut_page)
 
 
 def extreme_days(reports: DataFrame, layout: Layout) -> DataFrame:

@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.frames import aggregate, cached, derive, local_table, pick, union_all
@@ -217,15 +217,17 @@ class Groups:
     parts: tuple[tuple[DataFrame, Layout], ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], size: str = "count(*)") -> "Groups":
+    def of(cls, rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> "Groups":
         """Measure the groups in one pre-aggregated pass and lay them out. Keys must not be null.
 
-        ``size`` is an aggregate that bounds the rows which a group has or will grow to.
+        ``sizes`` can give, as ``group_rows``, a bound on the rows that each group will grow to.
         """
         spark, keys = rows.sparkSession, tuple(keys)
         limit = max_group_rows(spark)
-        sizes = aggregate(rows, keys, group_rows=size).where(f"group_rows > {limit}")
-        oversized = sizes.orderBy(F.expr("-group_rows")).limit(MAX_LISTED_GROUPS + 1).collect()
+        if sizes is None:
+            sizes = aggregate(rows, keys, group_rows="count(*)")
+        largest_first = sizes.where(f"group_rows > {limit}").orderBy(F.expr("-group_rows"))
+        oversized = largest_first.limit(MAX_LISTED_GROUPS + 1).collect()
         whole = Whole(keys, limit)
         if not oversized:
             return cls(((rows.repartition(*keys), whole),))
@@ -244,6 +246,10 @@ class Groups:
         """Groups that are small by construction, and so need no measuring."""
         return cls(((rows, Whole(tuple(keys), largest)),))
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.parts[0][0].sparkSession
+
     @contextmanager
     def cached(self) -> Iterator["Groups"]:
         """Keep the rows, with their partitioning, on the executors while a block runs."""

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hourcast.frames import aggregate, derive, fan_out, pick
+from hourcast.frames import aggregate, derive, pick
 from hourcast.functions.calendar import add_hours
 from hourcast.functions.values import finite
 from hourcast.operators.cleaning import repair_weather
@@ -68,12 +68,6 @@ def outlook_inputs(steps: DataFrame, forecasts: DataFrame) -> DataFrame:
     return with_forecast_weather(steps, known_forecasts(steps, forecasts, "step", "origin"))
 
 
-def with_day_old_weather(hours: DataFrame, forecasts: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Hours that were forecast a day ahead, twice: with ``source`` 'observed' and 'forecast' weather."""
-    known = known_forecasts(hours, forecasts, "pos", add_hours("ts", f"-{PERIOD}"))
-    known = pick(known, *SERIES, "pos", **{f"forecast_{name}": name for name in WEATHER_SCHEMA})
-    sources = [
-        {"source": "'observed'", **{name: name for name in WEATHER_SCHEMA}},
-        {"source": "'forecast'", **{name: f"coalesce(forecast_{name}, {name})" for name in WEATHER_SCHEMA}},
-    ]
-    return fan_out(hours.join(known, [*SERIES, "pos"]), [*SERIES, "pos", "ts", *LAGS, *keep], sources)
+def with_day_old_weather(hours: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The hours that were forecast at least a day ahead, with the weather of the newest such forecast."""
+    return hours.join(known_forecasts(hours, forecasts, "pos", add_hours("ts", f"-{PERIOD}")), [*SERIES, "pos"])

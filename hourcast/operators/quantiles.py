@@ -9,16 +9,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hourcast.frames import aggregate, derive
+from hourcast.frames import aggregate, derive, fan_out, text
 from hourcast.functions.numeric import NOISE
 from hourcast.operators.layout import Groups, Layout
 from hourcast.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+QUARTILE_LEVELS = f"array({', '.join(f'{p}D' for p in QUARTILES.values())})"
 
 # Values further than this many interquartile ranges from the box are outliers.
 FENCE_RANGES = 1.5
 
+_BUILT_IN = {
+    "mean": "avg({})",
+    "std": "stddev_samp({})",
+    "min_value": "double(min({}))",
+    "max_value": "double(max({}))",
+    **{name: f"percentile({{}}, {QUARTILE_LEVELS})[{index}]" for index, name in enumerate(QUARTILES)},
+}
+
 
 def tally(values: DataFrame, by: Sequence[str]) -> Groups:
     """Count how often each ``value`` occurs per group. Nulls weigh nothing, but keep their group."""
@@ -50,6 +59,25 @@ def summarize(tallies: DataFrame, layout: Layout, **more: str) -> DataFrame:
     )
 
 
+def summarize_columns(rows: DataFrame, layout: Layout, columns: Sequence[str]) -> DataFrame:
+    """One row per group, with ``n_rows`` and each column's summary as ``<column>_<statistic>``.
+
+    Groups that fit a task go straight to Spark's own aggregates; the others are tallied.
+    """
+    if layout.max_blocks == 1:
+        calls = {f"{column}_{name}": call.format(column) for column in columns for name, call in _BUILT_IN.items()}
+        return aggregate(rows, layout.keys, n_rows="count(*)", **calls)
+    values = fan_out(rows, layout.keys, ({"column_name": text(name), "value": name} for name in columns))
+    by_column = layout.by("column_name")
+    tallies = aggregate(values, [*by_column.keys, "value"], n_rows="count(*)", weight="count(value)")
+    picks = {
+        f"{column}_{name}": f"max(IF(column_name = {text(column)}, {name}, NULL))"
+        for column in columns
+        for name in _BUILT_IN
+    }
+    return aggregate(summarize(tallies, by_column, n_rows="sum(n_rows)"), layout.keys, n_rows="max(n_rows)", **picks)
+
+
 def fences(tallies: DataFrame, layout: Layout) -> DataFrame:
     """:func:`summarize`, with the bounds beyond which a value is an outlier."""
     reach = f"{FENCE_RANGES}D * (q3 - q1)"

@@ -16,6 +16,8 @@ from hourcast.schema import COUNTS, MEASURES, USER_TYPES
 # What demand is regressed on: each measure, and wind speed without the calm hours.
 TREND_MEASURES = {**{name: name for name in MEASURES}, "windspeed_windy": "IF(windspeed > 0, windspeed, NULL)"}
 
+BAND_POINTS = 21
+
 _LOG_STATISTICS = {"lg_mean": "avg", "lg_std": "stddev_samp", "lg_min": "min", "lg_max": "max"}
 
 
@@ -120,6 +122,20 @@ def weather_trends(cleaned: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def trend_bands(cleaned: DataFrame, by: Sequence[str], points: int = BAND_POINTS) -> DataFrame:
+    """Each line of :func:`weather_trends` at even steps over its measure's range, with a 95% band."""
+    lines = _trend_lines(cleaned, by).where("residual_variance IS NOT NULL")
+    steps = pick(lines, "*", point=f"explode(sequence(0, {points - 1}))")
+    steps = derive(steps, x=f"min_x + (max_x - min_x) * point / {points - 1}")
+    steps = derive(
+        steps,
+        fitted="intercept + slope * x",
+        margin=f"{Z_95}D * sqrt(residual_variance * (1 / n + try_divide(pow(x - mean_x, 2), sxx)))",
+    )
+    line = [*by, "user_type", "measure", "daypart"]
+    return pick(steps, *line, "point", "x", "fitted", ci_low="fitted - margin", ci_high="fitted + margin")
+
+
 def _with_logs(cleaned: DataFrame) -> DataFrame:
     return derive(with_calendar(cleaned), **{user.log: log_users(user.name) for user in USER_TYPES})
 

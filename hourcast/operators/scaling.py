@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from hourcast.frames import aggregate, derive, fan_out, pick, text
 from hourcast.functions.numeric import NOISE
-from hourcast.functions.values import clip_negative
+from hourcast.operators.cleaning import clip_counts
 from hourcast.operators.layout import Layout, window
-from hourcast.operators.quantiles import summarize
+from hourcast.operators.quantiles import summarize_columns
 from hourcast.operators.splits import IS_TRAIN
 from hourcast.operators.targets import SLOT, with_calendar
 from hourcast.schema import COUNTS, MEASURES, SERIES, USER_TYPES
@@ -66,21 +66,14 @@ def with_scaled_inputs(rows: DataFrame, layout: Layout, scales: DataFrame) -> Da
 
 def fit_profile(split: DataFrame, layout: Layout) -> DataFrame:
     """Seven statistics of each user type's training demand, per series, weekday and hour."""
-    counts = ({"user_no": str(index), "value": clip_negative(user.name)} for index, user in enumerate(USER_TYPES))
-    values = fan_out(with_calendar(split.where(IS_TRAIN)), [*layout.keys, *SLOT, "copies"], counts)
-    slots = layout.by(*SLOT, "user_no")
-    tallies = aggregate(values, [*slots.keys, "value"], copies="sum(copies)")
-    summaries = summarize(derive(tallies, weight="IF(value IS NULL, 0, copies)"), slots, n_rows="sum(copies)")
-    return aggregate(
-        summaries,
-        [*layout.keys, *SLOT],
-        n_rows="max(n_rows)",
-        **{
-            f"{user.profile_prefix}_{suffix}": f"max(IF(user_no = {index}, {statistic}, NULL))"
-            for index, user in enumerate(USER_TYPES)
-            for suffix, statistic in _STATISTICS.items()
-        },
-    )
+    train = with_calendar(clip_counts(split.where(IS_TRAIN)))
+    reports = layout.repeat(pick(train, *layout.keys, *SLOT, *COUNTS, "first_pos", "copies"), "copy", "1L", "copies")
+    statistics = {
+        f"{user.profile_prefix}_{suffix}": f"{user.name}_{statistic}"
+        for user in USER_TYPES
+        for suffix, statistic in _STATISTICS.items()
+    }
+    return pick(summarize_columns(reports, layout.by(*SLOT), COUNTS), *layout.keys, *SLOT, "n_rows", **statistics)
 
 
 def scale_profile(profile: DataFrame) -> DataFrame:

@@ -4,18 +4,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hourcast.frames import aggregate, derive, pick
-from hourcast.functions.calendar import day_number, hour_number, hour_start, parse_date
+from hourcast.frames import aggregate, pick
+from hourcast.functions.calendar import day_number, hour_start, parse_date
 from hourcast.functions.values import finite
 from hourcast.operators.layout import Groups
 from hourcast.schema import MEASURES, RAW_SCHEMA, SERIES, SOURCE_SCHEMA, VALUES, conform
 
+FINITE_VALUES = {name: finite(name) if name in MEASURES else name for name in VALUES}
+
 
 def judge_rows(raw: DataFrame) -> DataFrame:
     """Add each raw row's ``verdict`` and, where that is 'valid', its ``ts``."""
     conform(raw, RAW_SCHEMA, "The raw table")
+    # Behind a generator the date is parsed once, where Catalyst would repeat it in every filter.
     return pick(
-        derive(raw, day=day_number(parse_date("rental_date"))),
+        pick(raw, "*", day=f"explode(array({day_number(parse_date('rental_date'))}))"),
         "* EXCEPT (day)",
         ts=hour_start("day * 24L + IF(hr >= 0 AND hr <= 23, hr, NULL)"),
         verdict="""CASE WHEN rental_date IS NULL THEN 'missing_date' WHEN day IS NULL THEN 'bad_date'
@@ -25,12 +28,8 @@ def judge_rows(raw: DataFrame) -> DataFrame:
 
 def valid_reports(raw: DataFrame) -> DataFrame:
     """The rows that name a real hour, with ``ts`` for date and hour and nulls for non-finite measures."""
-    return pick(
-        judge_rows(raw).where("ts IS NOT NULL"),
-        *(name for name in raw.columns if name not in SOURCE_SCHEMA),
-        "ts",
-        **{name: finite(name) if name in MEASURES else name for name in VALUES},
-    )
+    identity = (name for name in raw.columns if name not in SOURCE_SCHEMA)
+    return pick(judge_rows(raw).where("verdict = 'valid'"), *identity, "ts", **FINITE_VALUES)
 
 
 def invalid_rows(raw: DataFrame) -> DataFrame:
@@ -43,6 +42,18 @@ def count_verdicts(raw: DataFrame) -> DataFrame:
     return aggregate(judge_rows(raw), [*SERIES, "verdict"], n_rows="count(*)", first_ts="min(ts)", last_ts="max(ts)")
 
 
+def _filled_sizes(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """A bound on each series' rows once its gaps are filled."""
+    days = f"{day_number(f'max({time})')} - {day_number(f'min({time})')} + 1"
+    return aggregate(rows, keys, group_rows=f"count(*) + 24L * ({days})")
+
+
 def hourly_series(reports: DataFrame, keys: Sequence[str] = SERIES) -> Groups:
     """Lay out reports by series, allowing for the hours that filling their gaps can add."""
-    return Groups.of(reports, keys, f"count(*) + {hour_number('max(ts)')} - {hour_number('min(ts)')}")
+    return Groups.of(reports, keys, _filled_sizes(reports, keys, "ts"))
+
+
+def valid_series(raw: DataFrame) -> Groups:
+    """Lay out the valid rows of a raw table by series. A lenient, cheaper parse does for measuring them."""
+    dated = pick(raw, *SERIES, day=f"coalesce(try_cast(rental_date AS DATE), {parse_date('rental_date')})")
+    return Groups.of(valid_reports(raw), SERIES, _filled_sizes(dated, SERIES, "day"))

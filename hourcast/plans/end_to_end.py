@@ -11,12 +11,15 @@ from hourcast.frames import local_table
 from hourcast.models.features import FeatureStore
 from hourcast.models.forecasters import saved_candidates
 from hourcast.models.grids import FAMILIES, Grid, check_families
+from hourcast.models.search import narrowing_search, random_search
 from hourcast.operators.scoring import METRICS
+from hourcast.operators.validation import hourly_series
 from hourcast.plans.evaluate import Evaluation, evaluate
 from hourcast.plans.ingest import UploadStore
-from hourcast.plans.preprocess import prepare_features
+from hourcast.plans.preprocess import prepare_features, preprocess
 from hourcast.plans.tune import tune
 from hourcast.schema import GUEST, REGISTERED
+from hourcast.sources.files import Location
 from hourcast.sources.versions import Versions
 
 logger = logging.getLogger(__name__)
@@ -50,31 +53,38 @@ class ForecastProject:
         return self.outcome()
 
     def ingest(self, uploads: DataFrame) -> None:
-        self._uploads().load(uploads)
+        """Load the uploads that are new."""
+        self.uploads().load(uploads)
 
     def preprocess(self) -> None:
-        self._stage("features", self._version("uploads"), lambda **out: prepare_features(self._uploads().accepted(), **out))
-
-    def tune(self, grids: Sequence[Grid]) -> None:
+        """Build features from all accepted lines."""
+        uploads = self.uploads()
+        if not uploads.loads:
+            raise FileNotFoundError(f"No uploads have been loaded into {self.root}")
+        self._stage("features", uploads.loads, lambda **out: prepare_features(hourly_series(uploads.accepted()), **out))
+
+    def preprocess_history(self, raw: DataFrame) -> None:
+        """Build features from a raw table instead. This always runs, as a table has no version."""
+        preprocess(raw, f"{self.root}/features")
+
+    def tune(self, grids: Sequence[Grid], narrow: bool = False) -> None:
+        """Search the grids on the current features, once or in narrowing passes."""
+        search = narrowing_search if narrow else random_search
         space = sorted(f"{grid.user.name}/{grid.family}: {grid.describe()}" for grid in grids)
-        self._stage("tuned", [self._version("features"), space], lambda **out: tune(self._features(), grids, **out))
+        made_from = [self._version("features"), search.__name__, space]
+        self._stage("tuned", made_from, lambda **out: tune(self.features(), grids, search=search, **out))
 
     def evaluate(self, families: Sequence[str] = FAMILIES) -> None:
-        candidates = saved_candidates(Versions(self.spark, f"{self.root}/tuned").current(), families)
+        """Compare the given families with their tuned settings."""
+        candidates = saved_candidates(self.tuned_models(), families)
         settings = [f"{each.user.name}/{each.family}: {each.describe()}" for each in candidates]
-        self._stage(
-            "evaluation", [self._version("features"), settings], lambda **out: evaluate(self._features(), candidates, **out)
-        )
+        made_from = [self._version("features"), settings]
+        self._stage("evaluation", made_from, lambda **out: evaluate(self.features(), candidates, **out))
 
     def outcome(self) -> DataFrame:
         """One row: how much data each stage kept, which families won, and their holdout scores."""
-        uploads, features = self._uploads(), self._features()
-        evaluation = Evaluation.open(self.spark, f"{self.root}/evaluation")
-        tables = {
-            "n_files": uploads.ledger(),
-            "n_accepted": uploads.accepted(),
-            "n_fit": features.fitting_rows,
-        }
+        uploads, features, evaluation = self.uploads(), self.features(), self.evaluation()
+        tables = {"n_files": uploads.ledger(), "n_accepted": uploads.accepted(), "n_fit": features.fitting_rows}
         row = {
             **dict(zip(tables, run_concurrently(self.spark, *(table.count for table in tables.values())))),
             "n_features": len(features.feature_names),
@@ -84,12 +94,18 @@ class ForecastProject:
         }
         return local_table(self.spark, [row], OUTCOME_SCHEMA)
 
-    def _uploads(self) -> UploadStore:
+    def uploads(self) -> UploadStore:
         return UploadStore(self.spark, f"{self.root}/uploads")
 
-    def _features(self) -> FeatureStore:
+    def features(self) -> FeatureStore:
         return FeatureStore.open(self.spark, f"{self.root}/features")
 
+    def tuned_models(self) -> Location:
+        return Versions(self.spark, f"{self.root}/tuned").current()
+
+    def evaluation(self) -> Evaluation:
+        return Evaluation.open(self.spark, f"{self.root}/evaluation")
+
     def _version(self, stage: str) -> list[str]:
         return Versions(self.spark, f"{self.root}/{stage}").record.get("folders", [])
 

@@ -10,7 +10,7 @@ from hourcast.operators.layout import Groups
 from hourcast.operators.rollups import daily_totals
 from hourcast.operators.splits import split_reports
 from hourcast.operators.targets import label_sides
-from hourcast.operators.validation import hourly_series, valid_reports
+from hourcast.operators.validation import valid_reports, valid_series
 from hourcast.sources.tables import read_table
 
 
@@ -32,7 +32,7 @@ class History:
     @cached_property
     def series(self) -> Groups:
         """The reports, laid out by series."""
-        return hourly_series(self.reports)
+        return valid_series(self.raw)
 
     @cached_property
     def cleaned(self) -> Groups:

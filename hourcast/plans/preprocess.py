@@ -4,68 +4,64 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from hourcast.concurrency import run_concurrently
+from hourcast.concurrency import map_concurrently, run_concurrently
 from hourcast.frames import pick
 from hourcast.models.features import FeatureStore
-from hourcast.operators.encoding import NUMERIC_FEATURES, FittedStatistics, fit_vocabulary, list_features
-from hourcast.operators.layout import Layout
+from hourcast.operators.encoding import NUMERIC_FEATURES, VARIABLES, SeriesStatistics, fit_vocabulary, list_features
+from hourcast.operators.layout import Groups, Layout
 from hourcast.operators.outlook import LAGS
 from hourcast.operators.scaling import fit_profile, fit_scales, scale_profile
 from hourcast.operators.splits import split_reports
 from hourcast.operators.targets import LABELS, label_sides
-from hourcast.operators.validation import hourly_series, invalid_rows, valid_reports
-from hourcast.schema import REPORT_SCHEMA, SERIES, WEATHER_SCHEMA, conform, ddl
+from hourcast.operators.validation import invalid_rows, valid_series
+from hourcast.schema import SERIES, ddl
+from hourcast.sources.files import Location
 from hourcast.sources.scratch import scratch_scope
 from hourcast.sources.tables import write_table
 from hourcast.sources.versions import Versions
 
-# Beside features and labels, the table keeps what folds, count forecasts and re-encoding need.
-_STORED_COLUMNS = (
-    *SERIES,
-    "pos",
-    "ts",
-    *NUMERIC_FEATURES.values(),
-    "indicators",
-    *LABELS,
-    "n_rows",
-    *LAGS,
-    *WEATHER_SCHEMA,
-    "split",
-)
+# Beside features and labels, the table keeps each side's length for the folds and the unscaled lags.
+_STORED_COLUMNS = (*SERIES, "pos", "ts", *NUMERIC_FEATURES.values(), *VARIABLES.values(), *LABELS, "n_rows", *LAGS)
 
 
 def _label_and_count(split: DataFrame, layout: Layout) -> DataFrame:
     return layout.by("split").attach(label_sides(split, layout), n_rows="count(*)")
 
 
-def prepare_features(reports: DataFrame, root: str, rejected: DataFrame | None = None, **facts: Any) -> FeatureStore:
+def _write_sides(rows: DataFrame, folder: Location) -> DataFrame:
+    """Write each side on its own. The filter moves below the cleaning, and the wide rows need no sort."""
+    spark = rows.sparkSession
+    rows = pick(rows, *_STORED_COLUMNS, "split")
+
+    def write(side: str) -> None:
+        rows.where(f"split = '{side}'").drop("split").write.parquet((folder / f"split={side}").path)
+
+    map_concurrently(spark, write, ["train", "test"])
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def prepare_features(series: Groups, root: str, rejected: DataFrame | None = None, **facts: Any) -> FeatureStore:
     """Split valid reports, fit statistics on the training side, repair both sides and encode them.
 
     The output replaces any earlier one under ``root``. The reports are shuffled once, by series; the
     fits, the cleaning and the joins back all work within that partitioning.
     """
-    spark = reports.sparkSession
-    reports = conform(reports, REPORT_SCHEMA, "The reports")
-    with (
-        Versions(spark, root).publish(**facts) as folder,
-        scratch_scope(),
-        hourly_series(reports).pipe(split_reports).cached() as split,
-    ):
-        labelled = split.pipe(_label_and_count)
-        scales, profile, vocabulary, _ = run_concurrently(
+    spark = series.spark
+    split = series.pipe(split_reports)
+    with Versions(spark, root).publish(**facts) as folder, scratch_scope(), split.cached():
+        scales, profile, _ = run_concurrently(
             spark,
             lambda: write_table(split.apply(fit_scales), (folder / "scales").path),
             lambda: write_table(split.pipe(fit_profile).map(scale_profile).rows(), (folder / "profile").path),
-            lambda: write_table(fit_vocabulary(labelled.rows()), (folder / "vocabulary").path),
             lambda: rejected is None or write_table(rejected, (folder / "rejected").path),
         )
-        rows = pick(FittedStatistics(scales, profile, vocabulary).encode(labelled), *_STORED_COLUMNS)
+        rows = _write_sides(SeriesStatistics(scales, profile).encode(split.pipe(_label_and_count)), folder / "rows")
+        vocabulary = write_table(fit_vocabulary(rows), (folder / "vocabulary").path)
         names = {"features": list_features(vocabulary), "labels": LABELS, "schema": ddl(dict(rows.dtypes))}
-        rows.write.partitionBy("split").parquet((folder / "rows").path)
         (folder / "names.json").create_json(names)
     return FeatureStore(folder)
 
 
 def preprocess(raw: DataFrame, root: str) -> FeatureStore:
     """:func:`prepare_features` for a raw table, whose invalid rows are set aside with their verdict."""
-    return prepare_features(valid_reports(raw), root, invalid_rows(raw))
+    return prepare_features(valid_series(raw), root, invalid_rows(raw))

@@ -41,8 +41,7 @@ def rank_baselines(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 def best_baseline_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score total demand on the holdout with each city's best baseline for either user type."""
-    labelled = History.load(spark, data_dir).labelled
-    return score_best_baselines(labelled, rank_models(backtest_baselines(labelled, CITY), [*CITY, "user_type"]), CITY)
+    return score_best_baselines(History.load(spark, data_dir).labelled, CITY)
 
 
 def error_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:

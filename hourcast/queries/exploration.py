@@ -6,8 +6,10 @@ from hourcast.operators import distributions, relationships
 from hourcast.operators.approximate import sketch_columns, sketch_profile
 from hourcast.operators.bootstrap import bootstrap_demand
 from hourcast.operators.cleaning import clip_counts
+from hourcast.plans.explore import explore
 from hourcast.plans.history import History
 from hourcast.schema import CITY, NUMERIC_COLUMNS
+from hourcast.sources.scratch import scratch_path
 from hourcast.sources.tables import read_table, use_all_cores
 
 
@@ -19,6 +21,14 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return History.load(spark, data_dir).cleaned.rows()
 
 
+def explore_demand(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the whole exploratory study as tables, and account per city for every raw row.
+
+    Raw rows less the invalid, repeated, sparse and incomplete ones, plus the added hours, are the clean rows.
+    """
+    return explore(_raw(spark, data_dir), out or scratch_path(spark))["cleaning_account"]
+
+
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every raw numeric column per city: count, mean, spread, extremes and exact quartiles."""
     return distributions.describe(_raw(spark, data_dir), CITY, NUMERIC_COLUMNS)
@@ -31,7 +41,7 @@ def approx_describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_city_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give whole cities' demand quartiles by weekday and hour, within a rank error of 1%."""
-    return sketch_profile(History.load(spark, data_dir).reports, CITY)
+    return sketch_profile(History(use_all_cores(_raw(spark, data_dir))).reports, CITY)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +89,11 @@ def weather_pair_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.pair_cells(_cleaned(spark, data_dir), CITY)
 
 
+def weather_measure_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each weather measure's distribution per city, by class of feels-like gap."""
+    return distributions.measure_densities(_cleaned(spark, data_dir), CITY)
+
+
 def hour_weekday_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each city's daily demand curve for every weekday, with 95% intervals."""
     return relationships.mean_demand(_cleaned(spark, data_dir), CITY, ["weekday", "hr"])
@@ -102,3 +117,8 @@ def wind_effect_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_demand_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit straight lines of demand on each weather measure, overall and by part of the day."""
     return relationships.weather_trends(_cleaned(spark, data_dir), CITY)
+
+
+def weather_trend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each line of demand on a weather measure with its 95% band, ready to be drawn."""
+    return relationships.trend_bands(_cleaned(spark, data_dir), CITY)

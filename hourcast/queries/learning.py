@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.frames import derive, fan_out, pick, text
-from hourcast.models.backtest import backtest, backtest_set, forecast_test_rows, select_winners
+from hourcast.models.backtest import backtest, backtest_set, forecast_test_rows, score_total, select_winners
 from hourcast.models.diagnostics import compare_reloaded, weather_impact
 from hourcast.models.features import FeatureStore
 from hourcast.models.forecasters import forecast, load_forecasters
@@ -21,14 +21,14 @@ from hourcast.plans.evaluate import evaluate
 from hourcast.plans.history import History
 from hourcast.plans.preprocess import prepare_features
 from hourcast.plans.tune import publish_models, tune
-from hourcast.schema import COUNTS, GUEST, REGISTERED, SERIES, USER_TYPES
+from hourcast.schema import CITY, COUNTS, GUEST, REGISTERED, SERIES, USER_TYPES
 from hourcast.sources.scratch import materialize, scratch_path
 from hourcast.sources.tables import read_table, use_all_cores
 from hourcast.sources.versions import Versions
 
 
 def _features(spark: SparkSession, data_dir: str) -> FeatureStore:
-    return prepare_features(History.load(spark, data_dir).reports, scratch_path(spark))
+    return prepare_features(History.load(spark, data_dir).series, scratch_path(spark))
 
 
 def _grids(spark: SparkSession, data_dir: str) -> list[Grid]:
@@ -106,6 +106,12 @@ def holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick(forecasts, *SERIES, "pos", "ts", *chosen, *COUNTS, "target", *LAGS, *PREDICTIONS)
 
 
+def holdout_city_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the boosted trees' total forecast per city, to show where they beat repeating yesterday."""
+    candidates, store = _defaults(spark, data_dir, [BOOSTING]), _features(spark, data_dir)
+    return score_total(forecast_test_rows(store, fit_forecasters(store, candidates)), CITY)
+
+
 def tune_models(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Try random settings of every family on time-ordered folds, and save the best model of each."""
     grids = _grids(spark, data_dir)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourcast.operators import relationships, rollups, sequences, stationarity
+from hourcast.operators import distributions, relationships, rollups, sequences, stationarity
 from hourcast.plans.history import History
+from hourcast.schema import SERIES, USER_TYPES
 from hourcast.sources.tables import read_table
 
 
@@ -12,6 +13,11 @@ def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return History.load(spark, data_dir).daily.rows()
 
 
+def daily_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise each station's daily log demand, to see its range before testing it for a trend."""
+    return distributions.describe(daily_demand(spark, data_dir), SERIES, [user.log for user in USER_TYPES])
+
+
 def city_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the cleaned station series into one hourly series per city."""
     station_hours = History.load(spark, data_dir).cleaned.apply(rollups.last_per_hour)

@@ -111,4 +111,4 @@ def conform(rows: DataFrame, schema: Schema, source: str) -> DataFrame:
     ]
     if problems:
         raise SchemaError(f"{source} does not match its schema: {'; '.join(problems)}")
-    return rows if list(found) == list(schema) else rows.selectExpr(*schema)
+    return rows if list(found) == list(schema) else rows.selectExpr(*(f"`{name}`" for name in schema))

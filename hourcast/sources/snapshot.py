@@ -1,4 +1,4 @@
-"""Lossless CSV snapshots of the raw history, under the headers that stations use."""
+"""The raw history as CSV under the headers that stations use: lossless snapshots, and plain imports."""
 
 import uuid
 
@@ -43,3 +43,14 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
         nullValue=uuid.uuid4().hex,
     )
     return reader.csv(Versions(spark, root).current().path).toDF(*RAW_SCHEMA)
+
+
+def read_series_csv(spark: SparkSession, path: str, city_id: int = 0, station_id: int = 0) -> DataFrame:
+    """One series' CSV file, of any size, as a raw table.
+
+    Columns are found by header, in any order, and others are ignored. Unreadable numbers become null.
+    """
+    headers = dict.fromkeys(SOURCE_HEADERS.values(), "string")
+    lines = conform(spark.read.csv(path, header=True, escape='"', enforceSchema=False), headers, path)
+    typed = {name: f"try_cast(`{header}` AS {RAW_SCHEMA[name]})" for name, header in SOURCE_HEADERS.items()}
+    return pick(lines, city_id=f"{city_id}L", station_id=f"{station_id}L", **typed)

@@ -4,13 +4,14 @@ Spark's CSV reader binds columns by position, repairs broken quoting silently an
 lines, so the files are taken as text and parsed with string expressions instead.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.frames import aggregate, derive, pick, text
-from hourcast.functions.calendar import add_hours, parse_date
-from hourcast.functions.values import finite
 from hourcast.operators.layout import Groups
-from hourcast.schema import COUNTS, MEASURES, SERIES, SOURCE_HEADERS
+from hourcast.operators.validation import FINITE_VALUES, judge_rows
+from hourcast.schema import COUNTS, MEASURES, NUMERIC_COLUMNS, SERIES, SOURCE_HEADERS, SOURCE_SCHEMA
 from hourcast.sources.scratch import materialize
 
 # The lines of a file with more bytes than this are dealt out over the cluster before parsing.
@@ -19,10 +20,9 @@ LARGE_FILE_BYTES = 8 * 2**20
 LINE_VERDICTS = ("bad_shape", "bad_number", "bad_time", "accepted")
 
 # Possessive quantifiers keep matching linear in the length of a line.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_INTEGER = r"\A-?\d++\z"
-_DECIMAL = r"\A-?\d++(?:\.\d++)?\z"
+_FIELD = r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^",]*+))'
+_INTEGER = r"-?\d++"
+_DECIMAL = r"-?\d++(?:\.\d++)?+"
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,14 +44,15 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fields(line: str) -> str:
-    """The fields of a line, still quoted; null if its quoting is broken."""
-    return f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-        WHEN {line} RLIKE r'{_LINE}' THEN regexp_extract_all(',' || {line}, r',({_FIELD})', 1) END"""
+    """The unquoted fields of a line; null if its quoting is broken. No field can hold a line feed."""
+    separated = rf"""replace(substr(regexp_replace(',' || {line}, r',{_FIELD}', '\n$1$2'), 2), '""', '"')"""
+    return rf"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
+        WHEN {line} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z' THEN split({separated}, '\n', -1) END"""
 
 
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""IF(startswith({field}, '"'), {inner}, {field})"""
+def _all_match(fields: Sequence[str], pattern: str) -> str:
+    """Whether every non-null field matches a number pattern, in a single search."""
+    return rf"concat_ws('\n', '0', {', '.join(fields)}) RLIKE r'\A0(?:\n{pattern})*+\z'"
 
 
 def judge_files(uploads: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def judge_files(uploads: DataFrame) -> DataFrame:
     files = derive(uploads, lines=rf"split({body}, r'\r?\n', -1)")
     files = derive(files, filled_lines="array_remove(lines, '')")
     files = derive(files, first_line="get(filled_lines, 0)", data_lines="greatest(size(filled_lines) - 1L, 0)")
-    files = derive(files, header=f"transform({_fields('first_line')}, field -> {_unquoted('field')})")
+    files = derive(files, header=_fields("first_line"))
     required = f"array({', '.join(map(text, SOURCE_HEADERS.values()))})"
     return derive(
         files,
@@ -100,27 +101,19 @@ def judge_lines(uploads: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) ->
         well_formed="size(fields) <=> width",
         **{name: f"get(fields, places[{index}])" for index, name in enumerate(SOURCE_HEADERS)},
     )
-    absent = ", ".join(text(form) for mark in ("", "NA", "NaN") for form in (mark, f'"{mark}"'))
-    lines = derive(lines, **{name: f"IF({name} IN ({absent}), NULL, {_unquoted(name)})" for name in SOURCE_HEADERS})
-    lines = derive(lines, day=parse_date("rental_date"), hour="try_cast(hr AS INT)")
-    unreadable = [
-        f"hr NOT RLIKE r'{_INTEGER}'",
-        *(f"{name} NOT RLIKE r'{_DECIMAL}'" for name in MEASURES),
-        *(f"{name} NOT RLIKE r'{_INTEGER}'" for name in COUNTS),
-        *(f"({name} IS NOT NULL AND try_cast({name} AS BIGINT) IS NULL)" for name in COUNTS),
+    lines = derive(lines, **{name: f"IF({name} IN ('', 'NA', 'NaN'), NULL, {name})" for name in SOURCE_HEADERS})
+    readable = [
+        _all_match(["hr", *COUNTS], _INTEGER),
+        _all_match(MEASURES, _DECIMAL),
+        *(f"({name} IS NULL OR try_cast({name} AS BIGINT) IS NOT NULL)" for name in COUNTS),
     ]
-    return pick(
+    typed = derive(
         lines,
-        *identity,
-        "weather",
-        verdict=f"""CASE WHEN NOT well_formed THEN 'bad_shape'
-            WHEN {' OR '.join(unreadable)} THEN 'bad_number'
-            WHEN day IS NOT NULL AND hour BETWEEN 0 AND 23 THEN 'accepted'
-            ELSE 'bad_time' END""",
-        ts=add_hours("CAST(day AS TIMESTAMP_NTZ)", "IF(hour BETWEEN 0 AND 23, hour, NULL)"),
-        **{name: f"try_cast({name} AS DOUBLE)" for name in MEASURES},
-        **{name: f"try_cast({name} AS BIGINT)" for name in COUNTS},
-    ).transform(derive, **{name: finite(name) for name in MEASURES})
+        flaw=f"CASE WHEN NOT well_formed THEN 'bad_shape' WHEN NOT ({' AND '.join(readable)}) THEN 'bad_number' END",
+        **{name: f"try_cast({name} AS {SOURCE_SCHEMA[name]})" for name in NUMERIC_COLUMNS},
+    )
+    verdict = "coalesce(flaw, IF(verdict = 'valid', 'accepted', 'bad_time'))"
+    return pick(judge_rows(typed), *identity, "ts", verdict=verdict, **FINITE_VALUES)
 
 
 def audit_files(uploads: DataFrame) -> DataFrame:
