@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hourcast.frames import aggregate, pick
+from hourcast.frames import aggregate, fan_out, pick, text
+from hourcast.functions.values import finite
 from hourcast.operators.cleaning import clip_counts
-from hourcast.operators.distributions import by_column, by_user_type
+from hourcast.operators.distributions import by_user_type
 from hourcast.operators.quantiles import QUARTILE_LEVELS, QUARTILES
 from hourcast.operators.targets import SLOT, with_calendar
 
@@ -16,29 +17,33 @@ _DISTINCT_SKETCH_BITS = 16
 _UNPACKED = {name: f"quartiles[{index}]" for index, name in enumerate(QUARTILES)}
 
 
-def _quartiles(rank_error: float) -> str:
+def _quartiles(value: str, rank_error: float) -> str:
     """The sketch gets half the allowed error, which leaves room for merging many of them."""
-    return f"percentile_approx(value, {QUARTILE_LEVELS}, {round(2 / rank_error)})"
+    return f"percentile_approx({value}, {QUARTILE_LEVELS}, {round(2 / rank_error)})"
 
 
 def sketch_profile(reports: DataFrame, by: Sequence[str], rank_error: float = 0.01) -> DataFrame:
     """Exact count and mean, and approximate quartiles, of demand per user type, weekday and hour."""
     values = by_user_type(with_calendar(clip_counts(reports)), [*by, *SLOT]).where("value IS NOT NULL")
     group = [*by, "user_type", *SLOT]
-    sketched = aggregate(values, group, n="count(*)", mean="avg(value)", quartiles=_quartiles(rank_error))
+    sketched = aggregate(values, group, n="count(*)", mean="avg(value)", quartiles=_quartiles("value", rank_error))
     return pick(sketched, *group, "n", "mean", **_UNPACKED)
 
 
 def sketch_columns(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Exact count and extremes, and approximate quartiles and distinct count, of each column."""
-    hashed = "IF(value IS NULL, NULL, xxhash64(value + 0D))"
+    calls = {
+        "n": "count({0})",
+        "n_distinct": f"hll_sketch_estimate(hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {_DISTINCT_SKETCH_BITS}))",
+        "min_value": "min({0})",
+        "max_value": "max({0})",
+        "quartiles": _quartiles("{0}", rank_error),
+    }
     sketched = aggregate(
-        by_column(rows, [], columns),
-        ["column_name"],
-        n="count(value)",
-        n_distinct=f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS}))",
-        min_value="min(value)",
-        max_value="max(value)",
-        quartiles=_quartiles(rank_error),
+        pick(rows, **{name: finite(f"double({name})") for name in columns}),
+        [],
+        **{f"{statistic}_{name}": call.format(name) for name in columns for statistic, call in calls.items()},
     )
-    return pick(sketched, "column_name", "n", "n_distinct", "min_value", **_UNPACKED, max_value="max_value")
+    cases = ({"column_name": text(name), **{each: f"{each}_{name}" for each in calls}} for name in columns)
+    described = fan_out(sketched, [], cases)
+    return pick(described, "column_name", "n", "n_distinct", "min_value", **_UNPACKED, max_value="max_value")

@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourcast.frames import derive
+from hourcast.frames import derive, pick
 from hourcast.functions.values import finite
 from hourcast.schema import MEASURES, RAW_SCHEMA, SOURCE_HEADERS, conform, ddl
 from hourcast.sources.versions import Versions
@@ -15,6 +15,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # The default is NUL, which would then be lost from text that also holds a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

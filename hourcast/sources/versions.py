@@ -7,6 +7,7 @@ half-written output. Superseded folders stay, so running readers are not disturb
 at a time.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -60,8 +61,8 @@ class Versions:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded versions and unfinished writes."""
-        in_use = {"_commits", *self.record.get("folders", [])}
-        return [(self.root / name).path for name in self.root.names() if name not in in_use]
+        own = (name for name in self.root.names() if re.fullmatch(r"v\d{6,}-[0-9a-f]{8}", name))
+        return [(self.root / name).path for name in own if name not in self.record.get("folders", [])]
 
 
 def by_days(spark: SparkSession, ts: str) -> str:

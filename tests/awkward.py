@@ -4,7 +4,7 @@ import math
 import random
 from pathlib import Path
 
-from hourcast.schema import MEASURES, VALUES, WEATHER_SCHEMA
+from hourcast.schema import COUNTS, MEASURES, VALUES, WEATHER_SCHEMA
 from tests.support import at, message, report, write_tables
 
 LABELS = ["clear", "Clear", "lear", "cloudy", "CL", "", "snow", "Heavy Snow/Rain", "fog", " fog", "小雨", "a|'b'\\", "9", "10"]
@@ -101,6 +101,21 @@ def _events(dice: random.Random) -> list[dict]:
     ]
 
 
+def quick_grids(alphas: tuple[float, ...] = (0.001, 0.1)) -> list[dict]:
+    """The rows of a search space whose models fit in a moment."""
+    space = {
+        "lassor": {"alpha": alphas},
+        "rfr": {"n_estimators": [3], "max_depth": [2, 3]},
+        "xgbr": {"n_estimators": [2], "max_depth": [2], "learning_rate": [0.5, 0.1]},
+    }
+    return [
+        {"user_type": user_type, "model_name": family, "param_name": name, "candidates": values}
+        for user_type in COUNTS
+        for family, grid in space.items()
+        for name, values in grid.items()
+    ]
+
+
 def write_awkward_tables(folder: Path) -> str:
     dice = random.Random(7)
     cities = [{"city_id": 1, "city_name": "Twin", "market": None}, {"city_id": 2, "city_name": "Twin", "market": "east"}]
@@ -111,4 +126,5 @@ def write_awkward_tables(folder: Path) -> str:
         weather_forecasts=_forecasts(dice),
         events=_events(dice),
         cities=cities,
+        search_grids=quick_grids(),
     )

@@ -3,19 +3,20 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from hourcast.plans.preprocess import preprocess
+from hourcast.session import session_builder
+from hourcast.sources.tables import read_table
 from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
-        .appName("hourcast-tests")
+        session_builder("hourcast-tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving, on which no result may depend.
         .config("spark.sql.session.timeZone", "America/New_York")
@@ -38,3 +39,13 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def sample_features(spark, sample_dir, tmp_path_factory):
+    return preprocess(read_table(spark, sample_dir, "rental_hours"), str(tmp_path_factory.mktemp("features")))
+
+
+@pytest.fixture(scope="session")
+def awkward_features(spark, awkward_dir, tmp_path_factory):
+    return preprocess(read_table(spark, awkward_dir, "rental_hours"), str(tmp_path_factory.mktemp("features")))

@@ -1,19 +1,24 @@
 """Helpers that build small inputs and compare results."""
 
-import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.frames import local_table
 from hourcast.queries.plain_sql import statement
 from hourcast.schema import RAW_SCHEMA, TABLE_SCHEMAS
+from hourcast.sources.versions import Versions
+
+Rows = DataFrame | pa.Table | list[dict]
 
 # A Monday.
 START = datetime(2024, 1, 1)
@@ -88,38 +93,45 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in records(rows, *order)]
 
 
-def run_sql(data_dir: str, name: str) -> list[dict]:
+def run_sql(data_dir: str, name: str) -> pa.Table:
     """The result of a plain SQL statement over a data folder."""
     with duckdb.connect() as database:
         for table in TABLE_SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        result = database.execute(statement(name))
-        names = [field[0] for field in result.description]
-        return [dict(zip(names, row)) for row in result.fetchall()]
+        return pa.table(database.sql(statement(name)))
+
 
+def _as_table(rows: Rows) -> pa.Table:
+    if isinstance(rows, DataFrame):
+        return rows.toArrow()
+    return pa.Table.from_pylist(rows) if isinstance(rows, list) else rows
 
-def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict], tolerance: float = 1e-9) -> None:
+
+def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """Both hold the same rows, each as often, in any order. Floats may differ by the tolerance."""
-    actual, expected = (records(rows) if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    actual, expected = _as_table(actual), _as_table(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    if not actual:
+    if not len(actual):
         return
-    assert actual[0].keys() == expected[0].keys()
-    floats = [name for name in actual[0] if any(isinstance(row[name], float) for row in actual)]
-    exact = [name for name in actual[0] if name not in floats]
-
-    def sort_key(row: dict) -> list:
-        values = [*(row[name] for name in exact), *(row[name] and round(row[name], 6) for name in floats)]
-        return [(value is not None, value) for value in values]
-
-    def agree(got: float | None, wanted: float | None) -> bool:
-        return got is wanted if None in (got, wanted) else math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
-
-    for got, wanted in zip(sorted(actual, key=sort_key), sorted(expected, key=sort_key)):
-        differing = [name for name in exact if got[name] != wanted[name]]
-        differing += [name for name in floats if not agree(got[name], wanted[name])]
-        assert not differing, f"{differing} differ:\n{got}\n{wanted}"
+    assert sorted(actual.column_names) == sorted(expected.column_names)
+    floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    exact = [name for name in actual.column_names if name not in floats]
+
+    def in_order(table: pa.Table) -> pa.Table:
+        keys = {name: table[name] for name in exact}
+        keys |= {name: pc.round(table[name].cast("double"), 6) for name in floats}
+        return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
+
+    actual, expected = in_order(actual), in_order(expected)
+    for name in [*exact, *floats]:
+        got, wanted = actual[name], expected[name].cast(actual[name].type)
+        if name in floats:
+            equal = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=tolerance, atol=tolerance)
+        else:
+            equal = pc.equal(got, wanted).fill_null(False).to_numpy()
+        wrong = np.flatnonzero(~(equal | pc.and_(got.is_null(), wanted.is_null()).to_numpy()))[:1]
+        assert not len(wrong), f"{name} differs:\n{actual.take(wrong).to_pylist()}\n{expected.take(wrong).to_pylist()}"
 
 
 @contextmanager
@@ -134,3 +146,17 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, before)
+
+
+@contextmanager
+def stop_at_commit(root: str) -> Iterator[None]:
+    """Stop any job that has written its files under ``root`` just before it would commit them."""
+    commit = Versions.commit
+
+    def interrupted(versions: Versions, *args, **kwargs) -> None:
+        if versions.root.path == root:
+            raise InterruptedError("stopped for the test")
+        commit(versions, *args, **kwargs)
+
+    with patch.object(Versions, "commit", interrupted):
+        yield
