@@ -57,19 +57,26 @@ def fan_out(rows: DataFrame, keep: Sequence[str], cases: Iterable[Mapping[str, s
     return rows.selectExpr(*keep, f"inline(array({', '.join(record(**case) for case in cases)}))")
 
 
-def reduce_groups(
-    rows: DataFrame, by: Sequence[str], reducer: Callable[[pa.Table], Mapping], schema: Schema
+def map_groups(
+    rows: DataFrame, by: Sequence[str], function: Callable[[pa.Table], Iterable[Mapping]], schema: Schema
 ) -> DataFrame:
-    """One row per group, computed in a task from the group's rows. Groups must be of bounded size."""
+    """The records that a function makes of each group's rows, in a task. Groups must be of bounded size."""
     types = dict(rows.dtypes)
     struct = StructType.fromDDL(ddl({**{name: types[name] for name in by}, **schema}))
     arrow_schema = to_arrow_schema(struct)
 
-    def one_row(key, group):
+    def keyed_records(key, group):
         identity = {name: value.as_py() for name, value in zip(by, key)}
-        return pa.Table.from_pylist([{**identity, **reducer(group)}], arrow_schema)
+        return pa.Table.from_pylist([{**identity, **made} for made in function(group)], arrow_schema)
+
+    return rows.groupBy(*by).applyInArrow(keyed_records, struct)
+
 
-    return rows.groupBy(*by).applyInArrow(one_row, struct)
+def reduce_groups(
+    rows: DataFrame, by: Sequence[str], reducer: Callable[[pa.Table], Mapping], schema: Schema
+) -> DataFrame:
+    """:func:`map_groups` for a function that makes one record per group."""
+    return map_groups(rows, by, lambda group: [reducer(group)], schema)
 
 
 def merge_blocks(

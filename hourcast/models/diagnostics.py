@@ -39,7 +39,7 @@ def _under_both_weathers(store: FeatureStore, weather_forecasts: DataFrame) -> D
     """The features of scored rows twice, by ``source``. Where a forecast lacks a value, the observed one stays."""
     labels = [user.label for user in USER_TYPES]
     observed = {name: f"observed_{name}" for name in ("weather", *(f"scaled_{measure}" for measure in MEASURES))}
-    hours = pick(store.scored_rows.withColumnsRenamed(observed), *SERIES, "pos", "ts", *LAGS, *labels, *observed.values())
+    hours = pick(store.scored_rows, *SERIES, "pos", "ts", *LAGS, *labels, *observed).withColumnsRenamed(observed)
     scaled = store.statistics.scale(Groups.of(materialize(with_day_old_weather(hours, weather_forecasts)), SERIES))
     sources = [
         {"source": "'observed'", **observed},

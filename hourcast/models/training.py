@@ -72,8 +72,9 @@ def training_set(store: FeatureStore, folded: DataFrame | None = None) -> Iterat
     n_rows = rows.count()
     cores = store.spark.sparkContext.defaultParallelism
     tasks = max(min(n_rows // _MIN_TASK_ROWS, cores), math.ceil(n_rows / _MAX_TASK_ROWS), 1)
+    dealt = rows.repartition(tasks, *SERIES, "pos").sortWithinPartitions(*SERIES, "pos")
     vectors = pick(
-        with_feature_vector(rows.repartition(tasks, *SERIES, "pos").sortWithinPartitions(*SERIES, "pos"), store.feature_names),
+        with_feature_vector(dealt, store.feature_names),
         "features",
         "pos",
         "fold",

@@ -12,7 +12,7 @@ from hourcast.operators.quantiles import QUARTILE_LEVELS, QUARTILES
 from hourcast.operators.targets import SLOT, with_calendar
 
 # 2 ** 16 registers count distinct values with a standard error of 0.4%.
-_DISTINCT_SKETCH_BITS = 16
+_REGISTER_BITS = 16
 
 _UNPACKED = {name: f"quartiles[{index}]" for index, name in enumerate(QUARTILES)}
 
@@ -34,7 +34,7 @@ def sketch_columns(rows: DataFrame, columns: Sequence[str], rank_error: float =
     """Exact count and extremes, and approximate quartiles and distinct count, of each column."""
     calls = {
         "n": "count({0})",
-        "n_distinct": f"hll_sketch_estimate(hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {_DISTINCT_SKETCH_BITS}))",
+        "n_distinct": f"hll_sketch_estimate(hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {_REGISTER_BITS}))",
         "min_value": "min({0})",
         "max_value": "max({0})",
         "quartiles": _quartiles("{0}", rank_error),

@@ -27,6 +27,9 @@ _DRAWS_IN_MEMORY = 200_000
 # A value with at most this many copies is cheaper to pick one by one than to count by a binomial draw.
 _RARE_WEIGHT = 16
 
+_SHARD_SCHEMA = {"n": "bigint", "total": "double", "low": "double", "high": "double", "sums": "binary"}
+_INTERVAL_SCHEMA = {"n": "bigint", "mean": "double", "ci_low": "double", "ci_high": "double"}
+
 
 def _draw_sums(random: np.random.Generator, values: np.ndarray, weights: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """For each number of draws, the sum of so many values drawn with replacement."""
@@ -85,9 +88,9 @@ def bootstrap_means(tallies: DataFrame, layout: Layout, resamples: int = RESAMPL
         shards.repartition(tallies.sparkSession.sparkContext.defaultParallelism, *keys, "shard"),
         [*keys, "shard"],
         partial(_resample_shard, resamples=resamples),
-        {"n": "bigint", "total": "double", "low": "double", "high": "double", "sums": "binary"},
+        _SHARD_SCHEMA,
     )
-    return reduce_groups(sums, keys, _interval, {"n": "bigint", "mean": "double", "ci_low": "double", "ci_high": "double"})
+    return reduce_groups(sums, keys, _interval, _INTERVAL_SCHEMA)
 
 
 def bootstrap_demand(cleaned: DataFrame, by: Sequence[str], factors: Sequence[str], seed: int = SEED) -> DataFrame:

@@ -5,14 +5,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from hourcast.frames import aggregate, derive, pick
-from hourcast.functions.calendar import day_number, hour_number, hour_start
+from hourcast.functions.calendar import hour_start
 from hourcast.functions.values import WEATHER_CLASSES, clip_negative, weather_class
 from hourcast.operators.layout import Layout
-from hourcast.schema import COUNTS, REPORT_ORDER, SERIES, VALUES
+from hourcast.schema import COUNTS, DATED_ORDER, REPORT_ORDER, SERIES, VALUES
 
 # A date with fewer distinct reports than this is too thin to fill, and is removed.
 MIN_DAILY_REPORTS = 22
 
+_HOUR = "day * 24L + hour(ts)"
+
 
 def clip_counts(rows: DataFrame) -> DataFrame:
     """Raise negative user counts to 0."""
@@ -37,8 +39,8 @@ def distinct_reports(reports: DataFrame, keys: Sequence[str] = SERIES) -> DataFr
 
 def densify(rows: DataFrame, layout: Layout, values: Sequence[str] = VALUES) -> DataFrame:
     """Add a row of nulls, marked ``is_gap``, for every hour missing between a series' distinct rows."""
-    rows = derive(rows, hour=hour_number("ts"))
-    rows = layout.look_back(rows, ["ts", *values], latest={"previous_hour": "hour"})
+    rows = derive(rows, hour=_HOUR)
+    rows = layout.look_back(rows, ["day", "ts", *values], latest={"previous_hour": "hour"})
     rows = layout.repeat(rows, "slot", "least(previous_hour + 1, hour)", "hour")
     return pick(
         rows,
@@ -62,13 +64,13 @@ def plan_repairs(reports: DataFrame, layout: Layout, min_daily_reports: int = MI
     * ``n_filled``: the same number if all values can be carried into those hours, else 0;
     * ``is_kept``: the report itself survives.
     """
-    rows = derive(distinct_reports(reports, layout.keys), day=day_number("ts"), hour=hour_number("ts"))
-    order = ["day", *REPORT_ORDER]
-    rows = layout.by("day").attach(rows.sortWithinPartitions(*layout.keys, *order), day_rows="count(*)")
+    dates = layout.by("day")
+    rows = derive(distinct_reports(reports, dates.keys), hour=_HOUR)
+    rows = dates.attach(rows.sortWithinPartitions(*layout.keys, *DATED_ORDER), day_rows="count(*)")
     rows = derive(rows, is_sparse=f"day_rows < {min_daily_reports}")
     rows = layout.look_back(
         rows,
-        order,
+        DATED_ORDER,
         latest={
             "previous_hour": "hour",
             "gap_from": "IF(is_sparse, (day + 1) * 24L, hour + 1)",
@@ -93,7 +95,7 @@ def apply_repairs(plan: DataFrame, layout: Layout) -> DataFrame:
     ``is_filled`` marks added hours, and ``is_intact`` reports that needed no carried value.
     """
     rows = derive(plan, n_rows="n_filled + int(is_kept)").where("n_rows > 0")
-    rows = layout.look_back(rows, ["day", *REPORT_ORDER], totals={"n_earlier": "n_rows"})
+    rows = layout.look_back(rows, DATED_ORDER, sums={"n_earlier": "n_rows"})
     rows = derive(layout.repeat(rows, "offset", "0L", "n_rows - 1"), is_filled="offset < n_filled")
     cleaned = pick(
         rows,

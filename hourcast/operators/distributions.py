@@ -79,10 +79,8 @@ def adaptive_histogram(tallies: DataFrame, layout: Layout, max_bins: int = MAX_D
     """A histogram whose bin width follows the Freedman-Diaconis rule."""
     bins = """CASE WHEN min_value = max_value THEN 1 WHEN q1 = q3 THEN floor(sqrt(n))
         ELSE ceil((max_value - min_value) / (2 * (q3 - q1) / pow(n, 1D / 3))) END"""
-    ranges = pick(
-        summarize(tallies, layout), *layout.keys, low="min_value", high="max_value", bins=f"int(least({bins}, {max_bins}))"
-    )
-    return _histogram(tallies, layout, ranges)
+    ranges = derive(summarize(tallies, layout), bins=f"int(least({bins}, {max_bins}))")
+    return _histogram(tallies, layout, pick(ranges, *layout.keys, "bins", low="min_value", high="max_value"))
 
 
 def kernel_density(tallies: DataFrame, layout: Layout, points: int = DENSITY_POINTS) -> DataFrame:
@@ -97,7 +95,8 @@ def kernel_density(tallies: DataFrame, layout: Layout, points: int = DENSITY_POI
         width=f"max_value - min_value + {2 * _DENSITY_MARGIN} * bandwidth",
     )
     rows = layout.lookup(tallies, curves).where("bandwidth > 0")
-    rows = derive(pick(rows, "*", point=f"explode(sequence(0, {points - 1}))"), x=f"start + width * point / {points - 1}")
+    rows = pick(rows, "*", point=f"explode(sequence(0, {points - 1}))")
+    rows = derive(rows, x=f"start + width * point / {points - 1}")
     return aggregate(
         derive(rows, z="(x - value) / bandwidth"),
         [*layout.keys, "point"],
@@ -189,7 +188,8 @@ def pair_cells(cleaned: DataFrame, by: Sequence[str], bins: int = WEATHER_BINS)
     # Counting the joint cells first means that the ten pairs multiply cells, not hours.
     cells = aggregate(binned, [*by, "gap_class", *PAIRED_MEASURES], n="count(*)")
     pairs = (
-        {"measure_x": text(x), "measure_y": text(y), "bin_x": x, "bin_y": y} for x, y in combinations(PAIRED_MEASURES, 2)
+        {"measure_x": text(x), "measure_y": text(y), "bin_x": x, "bin_y": y}
+        for x, y in combinations(PAIRED_MEASURES, 2)
     )
     return aggregate(
         fan_out(cells, [*by, "gap_class", "n"], pairs),

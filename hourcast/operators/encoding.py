@@ -20,9 +20,10 @@ VARIABLES = {"hr": "hr", "weather": "weather", "day": "weekday", "month": "month
 SEPARATOR = "_"
 
 # Weather and weekends move demand differently through the day. The afternoon is the baseline.
+_DAYPART_FACTORS = {"humd": "scaled_relative_humidity", "temp": "scaled_temperature", "weekend": "weekend"}
 INTERACTIONS = {
     f"daypart_{part}_{suffix}": f"IF(daypart = {text(part)}, {factor}, 0)"
-    for suffix, factor in {"humd": "scaled_relative_humidity", "temp": "scaled_temperature", "weekend": "weekend"}.items()
+    for suffix, factor in _DAYPART_FACTORS.items()
     for part in ("eve", "morn", "night", "postmid")
 }
 

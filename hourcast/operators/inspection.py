@@ -9,7 +9,7 @@ from hourcast.functions.calendar import add_hours, date_of
 from hourcast.operators.audits import count_daily_reports
 from hourcast.operators.cleaning import collapse_copies
 from hourcast.operators.layout import Groups, Layout, window
-from hourcast.schema import COUNTS, REPORT_ORDER, SERIES, VALUES
+from hourcast.schema import COUNTS, DATED_ORDER, REPORT_ORDER, SERIES, VALUES
 from hourcast.sources.scratch import materialize
 
 
@@ -24,11 +24,12 @@ def page_reports(reports: DataFrame, offset: int, size: int) -> DataFrame:
     days = aggregate(reports, ["city_id", "day"], n="count(*)")
     days = derive(days, before=f"sum(n) OVER ({window(['city_id'], ['day'])}) - n")
     days = days.where(f"before < {end} AND before + n > {offset}")
-    days = pick(days, "city_id", "day", skipped=f"min(before) OVER ({window(['city_id'])})")
+    # Once stored, the few dates have a known size, so the reports are filtered without a shuffle.
+    days = materialize(pick(days, "city_id", "day", skipped=f"min(before) OVER ({window(['city_id'])})"))
     candidates = materialize(collapse_copies(reports.join(days, ["city_id", "day"]), [*SERIES, "skipped"]))
 
     def cut_page(rows: DataFrame, layout: Layout) -> DataFrame:
-        rows = layout.look_back(rows, ["ts", "station_id", *VALUES], totals={"before": "copies"})
+        rows = layout.look_back(rows, ["ts", "station_id", *VALUES], sums={"before": "copies"})
         rows = derive(
             rows,
             first_pos=f"greatest(skipped + before, {offset}) + 1",
@@ -48,10 +49,10 @@ def extreme_days(reports: DataFrame, layout: Layout) -> DataFrame:
         fullest="min_by(rental_date, struct(-raw_rows, rental_date))",
         thinnest="min_by(rental_date, struct(distinct_rows, rental_date))",
     )
-    rows = layout.lookup(collapse_copies(reports, layout.keys), chosen)
-    kinds = ({"kind": text(kind), "day": kind} for kind in ("fullest", "thinnest"))
-    rows = fan_out(rows, [*layout.keys, *REPORT_ORDER, "copies"], kinds).where(f"day = {date_of('ts')}")
-    rows = layout.by("kind").look_back(rows, REPORT_ORDER, totals={"before": "copies"})
+    kinds = ({"kind": text(kind), "chosen": kind} for kind in ("fullest", "thinnest"))
+    rows = fan_out(layout.lookup(reports, chosen), [*layout.keys, *DATED_ORDER], kinds).where("day = unix_date(chosen)")
+    rows = collapse_copies(rows, [*layout.keys, "kind", "day"])
+    rows = layout.by("kind").look_back(rows, DATED_ORDER, sums={"before": "copies"})
     return pick(layout.repeat(rows, "pos", "before + 1", "before + copies"), *layout.keys, "kind", "pos", *REPORT_ORDER)
 
 
@@ -60,7 +61,8 @@ def negatives_in_context(reports: DataFrame, keys: Sequence[str] = SERIES) -> Da
     suspects = pick(reports.where(" OR ".join(f"{name} < 0" for name in COUNTS)), *keys, centre="ts").distinct()
     wanted = derive(pick(suspects, "*", shift="explode(array(-1, 0, 1))"), ts=add_hours("centre", "shift"))
     counts = ({"user_type": text(name), "count": name} for name in COUNTS)
-    nearby = fan_out(reports.join(wanted, [*keys, "ts"]), [*keys, "centre AS ts", "shift"], counts)
+    hours = aggregate(reports, [*keys, "ts"], **{name: f"min({name})" for name in COUNTS})
+    nearby = fan_out(hours.join(wanted, [*keys, "ts"]), [*keys, "centre AS ts", "shift"], counts)
     shifts = {"users": 0, "users_before": -1, "users_after": 1}
     context = {name: f"min(IF(shift = {shift}, count, NULL))" for name, shift in shifts.items()}
     return aggregate(nearby, [*keys, "user_type", "ts"], **context).where("users < 0")

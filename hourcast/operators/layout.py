@@ -7,18 +7,20 @@ first and hands an operator up to two sets of rows, each with a :class:`Layout`:
 * :class:`Whole` for the groups that fit a task. They are shuffled once, and every later window,
   aggregate and join on their keys reuses that partitioning.
 * :class:`Blocked` for the oversized ones. They are cut into blocks, and only a summary of each block
-  or a short overlap passes between blocks.
+  or a short overlap passes between blocks. :class:`Sliced` is its cheaper form for groups that a
+  column, such as the date, already divides finely enough.
 
 An operator is written once against the layout's methods, and gives the same rows either way::
 
-    series = Groups.of(reports, ["city_id", "station_id"])
-    daily = series.pipe(clean_hours).apply(daily_totals)
+    series = Groups.of(readings, ["sensor"])
+    filled = series.apply(lambda rows, layout: layout.look_back(rows, ["ts"], latest={"known": "value"}))
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +31,11 @@ from hourcast.sources.scratch import materialize
 
 Expressions = Mapping[str, str]
 
-# Up to this many oversized groups are singled out by a broadcast list. Beyond it all are blocked.
-MAX_LISTED_GROUPS = 10_000
+# The most rows of any table that a layout broadcasts. Each use has another way for larger ones.
+MAX_BROADCAST_ROWS = 10_000
 
 _BLOCKS_PER_TASK = 8
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_NONE: Expressions = MappingProxyType({})
 
 
 def window(keys: Sequence[str], order: Sequence[str] = ()) -> str:
@@ -41,21 +43,31 @@ def window(keys: Sequence[str], order: Sequence[str] = ()) -> str:
     return f"PARTITION BY {', '.join(keys)}" + (f" ORDER BY {', '.join(order)}" if order else "")
 
 
-def _look_back(rows: DataFrame, over: str, latest: Expressions, totals: Expressions) -> DataFrame:
-    earlier = f"OVER ({over} {_EARLIER_ROWS})"
+def _look_back(rows: DataFrame, over: str, latest: Expressions, sums: Expressions, totals: Expressions) -> DataFrame:
+    earlier = f"OVER ({over} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    everywhere = f"OVER ({over} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     return derive(
         rows,
         **{name: f"last({value}, true) {earlier}" for name, value in latest.items()},
-        **{name: f"coalesce(sum({value}) {earlier}, 0)" for name, value in totals.items()},
+        **{name: f"coalesce(sum({value}) {earlier}, 0)" for name, value in sums.items()},
+        **{name: f"sum({value}) {everywhere}" for name, value in totals.items()},
     )
 
 
+def _repeat_in_place(rows: DataFrame, name: str, first: str, last: str) -> DataFrame:
+    return pick(rows, "*", **{name: f"explode(sequence({first}, {last}))"})
+
+
+def _deal_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Shuffle into a fixed number of partitions, which Spark will not merge again for holding few bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 @dataclass(frozen=True)
 class Layout(ABC):
-    """How the groups named by ``keys`` are spread over tasks. None has over ``largest`` rows."""
+    """How the groups named by ``keys`` are spread over tasks."""
 
     keys: tuple[str, ...]
-    largest: int
 
     def by(self, *names: str) -> "Layout":
         """The layout of the subgroups that further key columns define."""
@@ -71,10 +83,14 @@ class Layout(ABC):
         self,
         rows: DataFrame,
         order: Sequence[str],
-        latest: Expressions | None = None,
-        totals: Expressions | None = None,
+        latest: Expressions = _NONE,
+        sums: Expressions = _NONE,
+        totals: Expressions = _NONE,
     ) -> DataFrame:
-        """Add the ``latest`` non-null values and the ``totals`` over the earlier rows of the group."""
+        """Add the ``latest`` non-null values and the ``sums`` over the earlier rows of the group.
+
+        ``totals`` are sums over the whole group, which come at no further cost.
+        """
 
     @abstractmethod
     def attach(self, rows: DataFrame, /, **aggregates: str) -> DataFrame:
@@ -89,7 +105,7 @@ class Layout(ABC):
         """Repeat each row for every integer from ``first`` up to ``last``, in a new column."""
 
     @abstractmethod
-    def blocks(self, rows: DataFrame, reach: int | str) -> DataFrame:
+    def blocks(self, rows: DataFrame, reach: int) -> DataFrame:
         """Number runs of consecutive ``pos`` in a ``block`` column.
 
         Every block also gets copies of the ``reach`` rows before it, marked ``is_overlap``.
@@ -119,8 +135,8 @@ class Whole(Layout):
     def max_blocks(self):
         return 1
 
-    def look_back(self, rows, order, latest=None, totals=None):
-        return _look_back(rows, window(self.keys, order), latest or {}, totals or {})
+    def look_back(self, rows, order, latest=_NONE, sums=_NONE, totals=_NONE):
+        return _look_back(rows, window(self.keys, order), latest, sums, totals)
 
     def attach(self, rows, /, **aggregates):
         return derive(rows, **{name: f"{call} OVER ({window(self.keys)})" for name, call in aggregates.items()})
@@ -129,7 +145,7 @@ class Whole(Layout):
         return rows.join(table, list(self.keys), "left")
 
     def repeat(self, rows, name, first, last):
-        return pick(rows, "*", **{name: f"explode(sequence({first}, {last}))"})
+        return _repeat_in_place(rows, name, first, last)
 
     def blocks(self, rows, reach):
         return derive(rows, block="0L", is_overlap="false")
@@ -140,75 +156,117 @@ class Whole(Layout):
 
 @dataclass(frozen=True)
 class Blocked(Layout):
-    """Groups are cut into blocks of at most ``block_rows`` rows.
-
-    Rows that are read twice are written to the shared checkpoint folder first, so both readers see
-    the same blocks even if executors are lost in between.
-    """
+    """Groups of up to ``largest`` rows, cut into blocks of ``block_rows``. If they are few, ``listed`` names them."""
 
+    largest: int
     block_rows: int
+    listed: DataFrame | None = field(default=None, compare=False)
 
     @property
     def max_blocks(self):
         return self.largest // self.block_rows + 1
 
-    def look_back(self, rows, order, latest=None, totals=None):
-        latest, totals = latest or {}, totals or {}
+    def _cut_in_order(self, rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, str]:
+        """Rows with a ``_serial`` that rises within each block, and the column that numbers the blocks.
+
+        The range sort is written to the shared checkpoint folder, so that every reader sees the same
+        blocks even if executors are lost in between.
+        """
         ranged = rows.repartitionByRange(*self.keys, *order).sortWithinPartitions(*self.keys, *order)
         numbered = materialize(derive(ranged, _serial="monotonically_increasing_id()"))
-        numbered = derive(numbered, _block=f"_serial div {self.block_rows}")
-        cell = [*self.keys, "_block"]
+        return derive(numbered, _block=f"_serial div {self.block_rows}"), "_block"
 
+    def _join_blocks(self, rows: DataFrame, carried: DataFrame, cell: list[str]) -> DataFrame:
+        return rows.join(carried, cell, "left")
+
+    def look_back(self, rows, order, latest=_NONE, sums=_NONE, totals=_NONE):
+        numbered, block = self._cut_in_order(rows, order)
+        cell = [*self.keys, block]
         summaries = aggregate(
             numbered,
             cell,
             **{f"_{name}": f"max_by({value}, nvl2({value}, _serial, NULL))" for name, value in latest.items()},
-            **{f"_{name}": f"sum({value})" for name, value in totals.items()},
-        )
-        carried = _look_back(
-            summaries,
-            window(self.keys, ["_block"]),
-            {f"_{name}": f"_{name}" for name in latest},
-            {f"_{name}": f"_{name}" for name in totals},
+            **{f"_{name}": f"sum({value})" for name, value in {**sums, **totals}.items()},
         )
-        within = _look_back(numbered, window(cell, ["_serial"]), latest, totals)
+        hidden = ({f"_{name}": f"_{name}" for name in columns} for columns in (latest, sums, totals))
+        carried = _look_back(summaries, window(self.keys, [block]), *hidden)
+        within = window(cell, [name for name in order if name != block])
         return pick(
-            within.join(carried, cell),
+            self._join_blocks(_look_back(numbered, within, latest, sums, _NONE), carried, cell),
             *rows.columns,
             **{name: f"coalesce({name}, _{name})" for name in latest},
-            **{name: f"{name} + _{name}" for name in totals},
+            **{name: f"{name} + coalesce(_{name}, 0)" for name in sums},
+            **{name: f"_{name}" for name in totals},
         )
 
     def attach(self, rows, /, **aggregates):
         rows = materialize(rows)
-        return self._salted_join(rows, aggregate(rows, self.keys, **aggregates))
+        return self.lookup(rows, aggregate(rows, self.keys, **aggregates))
 
     def lookup(self, rows, table):
-        return self._salted_join(materialize(rows), table)
-
-    def _salted_join(self, rows: DataFrame, table: DataFrame) -> DataFrame:
-        salted = derive(rows, _salt=f"pmod(xxhash64({', '.join(rows.columns)}), {self.max_blocks})")
-        cell = [*self.keys, "_salt"]
-        copies = pick(salted, *cell).distinct().join(table, list(self.keys))
-        return salted.join(copies, cell, "left").drop("_salt")
+        keys = list(self.keys)
+        table = materialize(self.own(table))
+        if table.count() <= MAX_BROADCAST_ROWS:
+            return rows.join(F.broadcast(table), keys, "left")
+        salted = derive(materialize(rows), _salt=f"pmod(xxhash64({', '.join(rows.columns)}), {self.max_blocks})")
+        copies = pick(salted, *keys, "_salt").distinct().join(table, keys)
+        return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
     def repeat(self, rows, name, first, last):
         runs = pick(rows, "*", _start=f"explode(sequence({first}, {last}, {self.block_rows}))")
-        # A fixed number of partitions, since the runs are small until they are expanded.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        runs = runs.repartition(tasks, *runs.columns)
-        numbers = f"sequence(_start, least(_start + {self.block_rows - 1}, {last}))"
-        return pick(runs, *rows.columns, **{name: f"explode({numbers})"})
+        runs = _deal_out(runs, runs.columns)
+        return _repeat_in_place(runs, name, "_start", f"least(_start + {self.block_rows - 1}, {last})").drop("_start")
 
     def blocks(self, rows, reach):
         own = f"(pos - 1) div {self.block_rows}"
-        rows = pick(rows, "*", block=f"explode(sequence({own}, (pos - 1 + {reach}) div {self.block_rows}))")
-        return derive(rows, is_overlap=f"block > {own}")
+        rows = _repeat_in_place(rows, "block", own, f"(pos - 1 + {reach}) div {self.block_rows}")
+        return derive(_deal_out(rows, [*self.keys, "block"]), is_overlap=f"block > {own}")
 
     def trailing(self, rows, reach, columns):
         rows = derive(self.blocks(rows, reach), **columns(window([*self.keys, "block"], ["pos"])))
         return rows.where("NOT is_overlap").drop("block", "is_overlap")
 
+    def own(self, table: DataFrame) -> DataFrame:
+        """A keyed table without the rows that are known to concern other groups."""
+        return table if self.listed is None else table.join(self.listed, self.listed.columns, "left_semi")
+
+    def slice(self, rows: DataFrame, column: str) -> tuple[DataFrame, "Sliced"]:
+        """Lay out rows by ``column``, given that a group's rows with one value of it fit a task."""
+        cell = (*self.keys, column)
+        return _deal_out(rows, cell), Sliced(self.keys, self.largest, self.block_rows, self.listed, shuffled_by=cell)
+
+
+@dataclass(frozen=True, kw_only=True)
+class Sliced(Blocked):
+    """Oversized groups whose slices by ``column`` fit a task, also after their rows are repeated.
+
+    An order that starts with that column has the slices as its blocks, so it needs no range sort,
+    and one shuffle by slice serves a whole chain of steps.
+    """
+
+    shuffled_by: tuple[str, ...]
+
+    @property
+    def column(self) -> str:
+        return self.shuffled_by[-1]
+
+    def by(self, *names):
+        return Whole((*self.keys, *names)) if self.column in names else super().by(*names)
+
+    def _cut_in_order(self, rows, order):
+        if order[0] != self.column:
+            return super()._cut_in_order(rows, order)
+        return derive(rows, _serial=f"row_number() OVER ({window([*self.keys, self.column], order[1:])})"), self.column
+
+    def _join_blocks(self, rows, carried, cell):
+        # Spark would shuffle again for any further join key, so subgroups are matched by a filter instead.
+        matches = (f"{key} = _{key}" if key in self.shuffled_by else f"{key} BETWEEN _{key} AND _{key}" for key in cell)
+        theirs = carried.withColumnsRenamed({key: f"_{key}" for key in cell})
+        return rows.join(theirs, F.expr(" AND ".join(matches)), "left")
+
+    def repeat(self, rows, name, first, last):
+        return _repeat_in_place(rows, name, first, last)
+
 
 @dataclass(frozen=True)
 class Groups:
@@ -227,36 +285,36 @@ class Groups:
         if sizes is None:
             sizes = aggregate(rows, keys, group_rows="count(*)")
         largest_first = sizes.where(f"group_rows > {limit}").orderBy(F.expr("-group_rows"))
-        oversized = largest_first.limit(MAX_LISTED_GROUPS + 1).collect()
-        whole = Whole(keys, limit)
+        oversized = largest_first.limit(MAX_BROADCAST_ROWS + 1).collect()
+        whole = Whole(keys)
         if not oversized:
             return cls(((rows.repartition(*keys), whole),))
 
         blocked = Blocked(keys, oversized[0].group_rows, max(limit // _BLOCKS_PER_TASK, 1))
-        if len(oversized) > MAX_LISTED_GROUPS:
+        if len(oversized) > MAX_BROADCAST_ROWS:
             return cls(((rows, blocked),))
 
         key_schema = dict(pick(rows, *keys).dtypes)
         listed = F.broadcast(local_table(spark, (row.asDict() for row in oversized), key_schema))
         ordinary = rows.join(listed, list(keys), "left_anti").repartition(*keys)
-        return cls(((ordinary, whole), (rows.join(listed, list(keys), "left_semi"), blocked)))
+        return cls(((ordinary, whole), (rows.join(listed, list(keys), "left_semi"), replace(blocked, listed=listed))))
 
     @classmethod
-    def bounded(cls, rows: DataFrame, keys: Sequence[str], largest: int) -> "Groups":
+    def bounded(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
         """Groups that are small by construction, and so need no measuring."""
-        return cls(((rows, Whole(tuple(keys), largest)),))
+        return cls(((rows, Whole(tuple(keys))),))
 
     @property
     def spark(self) -> SparkSession:
         return self.parts[0][0].sparkSession
 
     @contextmanager
-    def cached(self) -> Iterator["Groups"]:
+    def cached(self) -> Iterator[None]:
         """Keep the rows, with their partitioning, on the executors while a block runs."""
         with ExitStack() as stack:
             for rows, _ in self.parts:
                 stack.enter_context(cached(rows)).count()
-            yield self
+            yield
 
     def pipe(self, operator: Callable[..., DataFrame], *args, **kwargs) -> "Groups":
         """Run ``operator(rows, layout, ...)`` on every part, keeping the layouts for the next step."""

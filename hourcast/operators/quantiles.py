@@ -43,8 +43,8 @@ def _quantile(p: float) -> str:
 
 def summarize(tallies: DataFrame, layout: Layout, **more: str) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles per group, and any further aggregates."""
-    rows = layout.look_back(tallies, ["value"], totals={"rank": "weight"})
-    rows = layout.attach(rows, total_weight="sum(weight)", total="sum(weight * double(value))")
+    totals = {"total_weight": "weight", "total": "weight * double(value)"}
+    rows = layout.look_back(tallies, ["value"], sums={"rank": "weight"}, totals=totals)
     rows = derive(rows, deviation="value - try_divide(total, total_weight)")
     return aggregate(
         rows,

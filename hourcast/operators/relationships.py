@@ -64,7 +64,13 @@ def _trend_moments(cleaned: DataFrame, by: Sequence[str]) -> DataFrame:
     measures = ({"measure": text(name), "x": value} for name, value in TREND_MEASURES.items())
     points = fan_out(with_calendar(cleaned), [*by, "daypart", *COUNTS], measures).where("x IS NOT NULL")
     of_x = {"n": "count(*)", "mean_x": "avg(x)", "var_x": "var_pop(x)", "min_x": "min(x)", "max_x": "max(x)"}
-    of_y = {"mean_y": "avg({})", "var_y": "var_pop({})", "cov": "covar_pop(x, {})", "min_y": "min({})", "max_y": "max({})"}
+    of_y = {
+        "mean_y": "avg({})",
+        "var_y": "var_pop({})",
+        "cov": "covar_pop(x, {})",
+        "min_y": "min({})",
+        "max_y": "max({})",
+    }
     parts = aggregate(
         points,
         [*by, "measure", "daypart"],
@@ -141,7 +147,9 @@ def _with_logs(cleaned: DataFrame) -> DataFrame:
 
 
 def _slot_statistics() -> dict[str, str]:
-    return {f"{name}_{user.short}": f"{call}({user.log})" for user in USER_TYPES for name, call in _LOG_STATISTICS.items()}
+    return {
+        f"{name}_{user.short}": f"{call}({user.log})" for user in USER_TYPES for name, call in _LOG_STATISTICS.items()
+    }
 
 
 def slot_log_demand(cleaned: DataFrame, layout: Layout) -> DataFrame:
@@ -181,4 +189,5 @@ def volatility_trends(slots: DataFrame, layout: Layout) -> DataFrame:
     slots = derive(slots, x=f"sum(n * lg_std) {over} / sum(n) {over}", y=f"sum(n * lg_mean) {over} / sum(n) {over}")
     slope = f"""IF(max(lg_std) - min(lg_std) >= {NOISE}D,
         sum(n * (lg_std - x) * (lg_mean - y)) / sum(n * (lg_std - x) * (lg_std - x)), NULL)"""
-    return aggregate(slots, line, n_rows="sum(n)", n_slots="count(*)", slope=slope, intercept=f"max(y) - {slope} * max(x)")
+    intercept = f"max(y) - {slope} * max(x)"
+    return aggregate(slots, line, n_rows="sum(n)", n_slots="count(*)", slope=slope, intercept=intercept)

@@ -49,9 +49,9 @@ def metrics(actual: str, forecast: str) -> dict[str, str]:
 def score_forecasts(forecasts: DataFrame, by: Sequence[str], counts: Sequence[str] = tuple(FORECAST_OF)) -> DataFrame:
     """Score each of the given counts against its forecast, per group and ``user_type``."""
     scores = {name: metrics(name, FORECAST_OF[name]) for name in counts}
-    wide = aggregate(forecasts, by, **{f"{metric}_{name}": call for name in counts for metric, call in scores[name].items()})
+    calls = {f"{metric}_{name}": call for name in counts for metric, call in scores[name].items()}
     cases = ({"user_type": text(name), **{metric: f"{metric}_{name}" for metric in scores[name]}} for name in counts)
-    return fan_out(wide, by, cases)
+    return fan_out(aggregate(forecasts, by, **calls), by, cases)
 
 
 def rank_models(fold_scores: DataFrame, by: Sequence[str]) -> DataFrame:

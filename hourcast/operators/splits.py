@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from hourcast.frames import aggregate, derive, fan_out, pick
 from hourcast.operators.cleaning import collapse_copies
 from hourcast.operators.layout import Layout
-from hourcast.schema import PERIOD, REPORT_ORDER
+from hourcast.schema import DATED_ORDER, PERIOD, REPORT_ORDER
 
 TRAIN_SHARE = 0.8
 BACKTEST_FOLDS = 3
@@ -21,14 +21,15 @@ def split_reports(reports: DataFrame, layout: Layout, train_share: float = TRAIN
     The test side starts one period before the cut, so that its lags are ready at the cut. Equal
     reports stay collapsed: a row stands for ``copies`` reports, the first at position ``first_pos``.
     """
-    rows = layout.look_back(collapse_copies(reports, layout.keys), REPORT_ORDER, totals={"before": "copies"})
-    rows = derive(layout.attach(rows, n="sum(copies)"), cut=f"bigint(rint({train_share}D * n))")
+    rows = collapse_copies(reports, [*layout.keys, "day"])
+    rows = layout.look_back(rows, DATED_ORDER, sums={"before": "copies"}, totals={"n": "copies"})
+    rows = derive(rows, cut=f"bigint(rint({train_share}D * n))")
     sides = [
         {"split": "'train'", "start": "before", "stop": "least(before + copies, cut)"},
         {"split": "'test'", "start": f"greatest(before, cut - {PERIOD})", "stop": "before + copies"},
     ]
-    rows = fan_out(rows, [*layout.keys, *REPORT_ORDER], sides).where("start < stop")
-    return pick(rows, *layout.keys, "split", *REPORT_ORDER, first_pos="start + 1", copies="stop - start")
+    rows = fan_out(rows, [*layout.keys, *DATED_ORDER], sides).where("start < stop")
+    return pick(rows, *layout.keys, "split", *DATED_ORDER, first_pos="start + 1", copies="stop - start")
 
 
 def list_split_rows(split: DataFrame, layout: Layout) -> DataFrame:

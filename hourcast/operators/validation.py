@@ -4,14 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hourcast.frames import aggregate, pick
+from hourcast.frames import aggregate, derive, pick
 from hourcast.functions.calendar import day_number, hour_start, parse_date
 from hourcast.functions.values import finite
-from hourcast.operators.layout import Groups
+from hourcast.operators.layout import Blocked, Groups
 from hourcast.schema import MEASURES, RAW_SCHEMA, SERIES, SOURCE_SCHEMA, VALUES, conform
+from hourcast.settings import max_group_rows
 
 FINITE_VALUES = {name: finite(name) if name in MEASURES else name for name in VALUES}
 
+_SPAN_DAYS = "(max(day) - min(day) + 1)"
+
 
 def judge_rows(raw: DataFrame) -> DataFrame:
     """Add each raw row's ``verdict`` and, where that is 'valid', its ``ts``."""
@@ -42,18 +45,31 @@ def count_verdicts(raw: DataFrame) -> DataFrame:
     return aggregate(judge_rows(raw), [*SERIES, "verdict"], n_rows="count(*)", first_ts="min(ts)", last_ts="max(ts)")
 
 
-def _filled_sizes(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """A bound on each series' rows once its gaps are filled."""
-    days = f"{day_number(f'max({time})')} - {day_number(f'min({time})')} + 1"
-    return aggregate(rows, keys, group_rows=f"count(*) + 24L * ({days})")
+def _dates_fit_a_task(dated: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether each date's reports do so, even with the longest gap that could come before them."""
+    dates = aggregate(dated.where("day IS NOT NULL"), [*keys, "day"], n="count(*)")
+    sizes = aggregate(dates, keys, slice_rows=f"max(n) + 24L * ({_SPAN_DAYS} - count(*) + 2)")
+    return sizes.where(f"slice_rows > {max_group_rows(dated.sparkSession)}").isEmpty()
+
+
+def _lay_out(reports: DataFrame, keys: Sequence[str], dated: DataFrame) -> Groups:
+    """Lay out reports by series, measuring ``dated``: the keys and ``day`` of at least those rows."""
+    series = Groups.of(reports, keys, aggregate(dated, keys, group_rows=f"count(day) + 24L * {_SPAN_DAYS}"))
+    *ordinary, (rows, layout) = series.map(derive, day=day_number("ts")).parts
+    if isinstance(layout, Blocked) and _dates_fit_a_task(layout.own(dated), keys):
+        rows, layout = layout.slice(rows, "day")
+    return Groups((*ordinary, (rows, layout)))
 
 
 def hourly_series(reports: DataFrame, keys: Sequence[str] = SERIES) -> Groups:
-    """Lay out reports by series, allowing for the hours that filling their gaps can add."""
-    return Groups.of(reports, keys, _filled_sizes(reports, keys, "ts"))
+    """Lay out reports by series, allowing for the hours that filling their gaps can add.
+
+    The rows gain ``day``, the number of their date. Oversized series are sliced by it where possible.
+    """
+    return _lay_out(reports, keys, pick(reports, *keys, day=day_number("ts")))
 
 
 def valid_series(raw: DataFrame) -> Groups:
-    """Lay out the valid rows of a raw table by series. A lenient, cheaper parse does for measuring them."""
-    dated = pick(raw, *SERIES, day=f"coalesce(try_cast(rental_date AS DATE), {parse_date('rental_date')})")
-    return Groups.of(valid_reports(raw), SERIES, _filled_sizes(dated, SERIES, "day"))
+    """:func:`hourly_series` for the valid rows of a raw table. A lenient, cheaper parse does for measuring."""
+    date = f"coalesce(try_cast(rental_date AS DATE), {parse_date('rental_date')})"
+    return _lay_out(valid_reports(raw), SERIES, pick(raw, *SERIES, day=day_number(date)))

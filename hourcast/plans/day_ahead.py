@@ -10,7 +10,7 @@ from hourcast.models.features import FeatureStore
 from hourcast.models.forecasters import Forecaster, forecast, load_forecasters
 from hourcast.operators.layout import Groups
 from hourcast.operators.outlook import LAGS, next_hours, outlook_inputs
-from hourcast.schema import PERIOD, SERIES, SERIES_SCHEMA, USER_TYPES
+from hourcast.schema import SERIES, SERIES_SCHEMA, USER_TYPES
 from hourcast.sources.files import Location
 from hourcast.sources.scratch import materialize, scratch_scope
 from hourcast.sources.versions import PartitionedTable, by_days
@@ -38,7 +38,7 @@ class Scorer:
 
     def score(self, inputs: DataFrame) -> DataFrame:
         """Add forecasts to steps that have weather and lags. Nothing is refitted."""
-        features = self.store.statistics.encode(Groups.bounded(inputs, SERIES, PERIOD))
+        features = self.store.statistics.encode(Groups.bounded(inputs, SERIES))
         return forecast(features, self.store.feature_names, self.forecasters)
 
 

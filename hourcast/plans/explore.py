@@ -17,11 +17,11 @@ from hourcast.sources.versions import Versions
 def _tables(history: History) -> dict[str, Callable[[], DataFrame]]:
     """How to compute each table. They are named after the queries that return the same rows."""
     raw, series, cleaned, daily = history.raw, history.series, history.cleaned, history.daily
-    hours = cleaned.rows()
+    hours, slots = cleaned.rows(), cleaned.pipe(relationships.slot_log_demand)
     demand = distributions.tally_demand(raw, CITY)
     return {
         "hourly_rolling_stats": lambda: cleaned.apply(sequences.hourly_rolling),
-        "adf_hourly": lambda: cleaned.pipe(sequences.hourly_sequences).apply(stationarity.unit_root_tests),
+        "adf_hourly": lambda: cleaned.apply(stationarity.hourly_unit_roots),
         "autocorrelation": lambda: cleaned.apply(sequences.demand_autocorrelation),
         "describe_columns": lambda: distributions.describe(raw, CITY, NUMERIC_COLUMNS),
         "demand_box_stats": lambda: distributions.demand_boxes(hours, CITY),
@@ -36,12 +36,12 @@ def _tables(history: History) -> dict[str, Callable[[], DataFrame]]:
         "daypart_weather_means": lambda: relationships.mean_demand(hours, CITY, ["daypart", "weather"]),
         "wind_effect_means": lambda: relationships.mean_demand(hours, CITY, ["wind"]),
         "weather_demand_trends": lambda: relationships.weather_trends(hours, CITY),
-        "mean_volatility_trend": lambda: cleaned.pipe(relationships.slot_log_demand).apply(relationships.volatility_trends),
+        "mean_volatility_trend": lambda: slots.apply(relationships.volatility_trends),
         "cleaning_account": lambda: audits.cleaning_account(raw, series.apply(plan_repairs)),
         "clean_hourly_series": lambda: hours,
         "daily_demand": daily.rows,
         "daily_rolling_stats": lambda: daily.apply(sequences.daily_rolling),
-        "adf_daily": lambda: daily.pipe(sequences.daily_sequences).apply(stationarity.unit_root_tests),
+        "adf_daily": lambda: daily.apply(stationarity.daily_unit_roots),
         "stationarity_verdicts": lambda: daily.apply(stationarity.judge_stationarity),
         "coverage_distribution": lambda: audits.coverage_shares(series.apply(audits.count_daily_reports), CITY),
         "null_audit": lambda: audits.count_missing(raw, CITY, list(SOURCE_SCHEMA)),
@@ -55,8 +55,8 @@ def explore(raw: DataFrame, root: str) -> dict[str, DataFrame]:
 
     The history is cleaned once, and the tables that build on it are written side by side.
     """
-    history = History(raw)
-    with Versions(raw.sparkSession, root).publish() as folder, scratch_scope(), history.cleaned.cached():
+    spark, history = raw.sparkSession, History(raw)
+    with Versions(spark, root).publish() as folder, scratch_scope(), history.cleaned.cached():
         tables = _tables(history)
-        stored = map_concurrently(raw.sparkSession, lambda name: write_table(tables[name](), (folder / name).path), tables)
+        stored = map_concurrently(spark, lambda name: write_table(tables[name](), (folder / name).path), tables)
     return dict(zip(tables, stored))

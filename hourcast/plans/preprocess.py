@@ -40,22 +40,29 @@ def _write_sides(rows: DataFrame, folder: Location) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def _write_features(series: Groups, folder: Location) -> DataFrame:
+    split = series.pipe(split_reports)
+    with split.cached():
+        scales, profile = run_concurrently(
+            series.spark,
+            lambda: write_table(split.apply(fit_scales), (folder / "scales").path),
+            lambda: write_table(split.pipe(fit_profile).map(scale_profile).rows(), (folder / "profile").path),
+        )
+        return _write_sides(SeriesStatistics(scales, profile).encode(split.pipe(_label_and_count)), folder / "rows")
+
+
 def prepare_features(series: Groups, root: str, rejected: DataFrame | None = None, **facts: Any) -> FeatureStore:
     """Split valid reports, fit statistics on the training side, repair both sides and encode them.
 
     The output replaces any earlier one under ``root``. The reports are shuffled once, by series; the
     fits, the cleaning and the joins back all work within that partitioning.
     """
-    spark = series.spark
-    split = series.pipe(split_reports)
-    with Versions(spark, root).publish(**facts) as folder, scratch_scope(), split.cached():
-        scales, profile, _ = run_concurrently(
-            spark,
-            lambda: write_table(split.apply(fit_scales), (folder / "scales").path),
-            lambda: write_table(split.pipe(fit_profile).map(scale_profile).rows(), (folder / "profile").path),
-            lambda: rejected is None or write_table(rejected, (folder / "rejected").path),
+    with Versions(series.spark, root).publish(**facts) as folder, scratch_scope():
+        rows, _ = run_concurrently(
+            series.spark,
+            lambda: _write_features(series, folder),
+            lambda: None if rejected is None else write_table(rejected, (folder / "rejected").path),
         )
-        rows = _write_sides(SeriesStatistics(scales, profile).encode(split.pipe(_label_and_count)), folder / "rows")
         vocabulary = write_table(fit_vocabulary(rows), (folder / "vocabulary").path)
         names = {"features": list_features(vocabulary), "labels": LABELS, "schema": ddl(dict(rows.dtypes))}
         (folder / "names.json").create_json(names)

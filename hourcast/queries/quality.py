@@ -22,7 +22,7 @@ def dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def densify_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the distinct reports on a complete hourly grid, so that missing hours show as empty rows."""
-    grid = History.load(spark, data_dir).series.map(distinct_reports).apply(densify)
+    grid = History.load(spark, data_dir).series.map(distinct_reports, [*SERIES, "day"]).apply(densify)
     return pick(with_calendar(grid), *SERIES, "ts", "rental_date", "hr", *VALUES, "is_gap")
 
 

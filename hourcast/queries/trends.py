@@ -62,12 +62,12 @@ def autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adf_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each station's hourly log demand, and its change over a day, for a unit root."""
-    return History.load(spark, data_dir).cleaned.pipe(sequences.hourly_sequences).apply(stationarity.unit_root_tests)
+    return History.load(spark, data_dir).cleaned.apply(stationarity.hourly_unit_roots)
 
 
 def adf_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each station's daily log demand, and its day-on-day change, for a unit root."""
-    return History.load(spark, data_dir).daily.pipe(sequences.daily_sequences).apply(stationarity.unit_root_tests)
+    return History.load(spark, data_dir).daily.apply(stationarity.daily_unit_roots)
 
 
 def stationarity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ NUMERIC_COLUMNS = ("hr", *MEASURES, *COUNTS)
 # Reports of one hour are ordered by their values, so no result depends on how rows are stored.
 REPORT_ORDER = ("ts", *VALUES)
 
+# The same order for reports that are laid out by series, which carry the number of their date.
+DATED_ORDER = ("day", *REPORT_ORDER)
+
 # Rows in a seasonal cycle: the reach of the lags, the warm-up of a slice and the forecast horizon.
 PERIOD = 24
 

@@ -25,8 +25,10 @@ from hourcast.sources.scratch import materialize
 from hourcast.sources.versions import PartitionedTable, by_days
 from hourcast.streaming.job import LiveJob
 
+_LOG_SCHEMA = {**MESSAGE_SCHEMA, **REPORT_SCHEMA}
 _CITY_DATE_SCHEMA = {"city_id": "bigint", "rental_date": "date"}
-_SLOT_SCHEMA = {"city_id": "bigint", "user_type": "string", "weekday": "int", "hr": "int", "n": "bigint", "mean": "double"}
+_SLOT_SCHEMA = {"city_id": "bigint", "user_type": "string", "weekday": "int", "hr": "int"}
+_MEAN_SCHEMA = {"n": "bigint", "mean": "double"}
 _EXTREMES_SCHEMA = {"min_users": "bigint", "max_users": "bigint"}
 
 
@@ -35,7 +37,7 @@ class FeedIngest(LiveJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.log = PartitionedTable(spark, f"{root}/messages", {**MESSAGE_SCHEMA, **REPORT_SCHEMA}, by_days(spark, "ts"))
+        self.log = PartitionedTable(spark, f"{root}/messages", _LOG_SCHEMA, by_days(spark, "ts"))
         self.quarantine = quarantine_table(spark, f"{root}/quarantine")
 
     def absorb(self, batch):
@@ -151,11 +153,11 @@ class SeasonalProfile(FeedView):
     Statistics are also kept per date, so a correction rereads one date's reports, not every week's.
     """
 
-    schema = {**_SLOT_SCHEMA, "std": "double", **_EXTREMES_SCHEMA}
+    schema = {**_SLOT_SCHEMA, **_MEAN_SCHEMA, "std": "double", **_EXTREMES_SCHEMA}
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        schema = {**_CITY_DATE_SCHEMA, **_SLOT_SCHEMA, "variance": "double", **_EXTREMES_SCHEMA}
+        schema = {**_CITY_DATE_SCHEMA, **_SLOT_SCHEMA, **_MEAN_SCHEMA, "variance": "double", **_EXTREMES_SCHEMA}
         self.moments = PartitionedTable(spark, f"{root}/moments", schema, by_days(spark, "rental_date"))
 
     def partitioning(self):

@@ -7,7 +7,8 @@ from pathlib import Path
 from hourcast.schema import COUNTS, MEASURES, VALUES, WEATHER_SCHEMA
 from tests.support import at, message, report, write_tables
 
-LABELS = ["clear", "Clear", "lear", "cloudy", "CL", "", "snow", "Heavy Snow/Rain", "fog", " fog", "小雨", "a|'b'\\", "9", "10"]
+LABELS = ["clear", "Clear", "lear", "cloudy", "CL", "", "snow", "Heavy Snow/Rain"]
+LABELS += ["fog", " fog", "小雨", "a|'b'\\", "9", "10"]
 BAD_DATES = [None, "", "2023-02-29", "20240431", "2024-1-05", "2024-01-05\n", " 2024-01-05", "0000-01-01", "２０２４０１０５"]
 
 # The hours from the start to the night on which New York's clocks go forward.
@@ -41,14 +42,16 @@ def _history(dice: random.Random) -> list[dict]:
         for day, present in enumerate([23, 24, 22, 21, 0, 0, 24, 3, 5, 24, 0, 10, *[24] * 9, 23, 24, 22]):
             for hour in dice.sample(range(24), present):
                 versions = 1 + (dice.random() < 0.04)
-                rows += [_noisy(dice, start + 24 * day + hour, city_id=city, station_id=station) for _ in range(versions)]
+                for _ in range(versions):
+                    rows.append(_noisy(dice, start + 24 * day + hour, city_id=city, station_id=station))
     rows += [dict(row) for row in dice.sample(rows, 80)]
     # One station is a single report, one never reports pollution, and one starts to do so late.
     rows += [report(5, city_id=3, station_id=1)]
     rows += [_noisy(dice, hour, city_id=4, station_id=5, psi=None) for hour in range(60)]
     rows += [_noisy(dice, hour, city_id=2, station_id=6, psi=None if hour < 330 else 7.0) for hour in range(408)]
     # One is constant and has no guests, and one has a pile of copies that spans the cut.
-    rows += [report(hour, city_id=5, station_id=7, temperature=0.1, guest_users=0, registered_users=7) for hour in range(264)]
+    constant = {"temperature": 0.1, "guest_users": 0, "registered_users": 7}
+    rows += [report(hour, city_id=5, station_id=7, **constant) for hour in range(264)]
     rows += [report(hour, city_id=6, station_id=8) for hour in [*range(72), *[60] * 400]]
     # One hour of one station has hundreds of different reports.
     rows += [_noisy(dice, hour, city_id=6, station_id=9) for hour in [*range(48), *[30] * 300]]
@@ -118,7 +121,7 @@ def quick_grids(alphas: tuple[float, ...] = (0.001, 0.1)) -> list[dict]:
 
 def write_awkward_tables(folder: Path) -> str:
     dice = random.Random(7)
-    cities = [{"city_id": 1, "city_name": "Twin", "market": None}, {"city_id": 2, "city_name": "Twin", "market": "east"}]
+    cities = [{"city_id": city, "city_name": "Twin", "market": market} for city, market in [(1, None), (2, "east")]]
     return write_tables(
         folder,
         rental_hours=_history(dice),

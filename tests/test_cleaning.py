@@ -7,13 +7,15 @@ import pytest
 from hourcast.frames import aggregate, derive
 from hourcast.operators.cleaning import distinct_reports
 from hourcast.operators.inspection import page_reports
+from hourcast.operators.layout import Blocked, Sliced, Whole
 from hourcast.operators.splits import assign_folds, list_split_rows
 from hourcast.operators.targets import with_targets
 from hourcast.plans.history import History
 from hourcast.queries.loading import validate_rental_hours
 from hourcast.schema import SchemaError
+from hourcast.settings import MAX_GROUP_ROWS
 from hourcast.sources.versions import Versions
-from tests.support import assert_same_rows, at, column, raw_table, read_rows, records, report, write_tables
+from tests.support import assert_same_rows, at, column, raw_table, read_rows, records, report, setting, write_tables
 
 
 def history(spark, rows) -> History:
@@ -34,7 +36,8 @@ def test_thin_dates_go_but_empty_dates_are_filled(spark):
 def test_rows_before_a_columns_first_value_are_dropped(spark):
     reports = [report(hour, psi=30.0 if hour == 5 else None) for hour in range(24)]
     rows = records(history(spark, reports).cleaned.rows(), "pos")
-    assert [(row["pos"], row["ts"], row["psi"]) for row in rows] == [(hour - 4, at(hour), 30.0) for hour in range(5, 24)]
+    expected = [(hour - 4, at(hour), 30.0) for hour in range(5, 24)]
+    assert [(row["pos"], row["ts"], row["psi"]) for row in rows] == expected
 
 
 def test_reports_merge_only_if_equal_after_clipping(spark):
@@ -49,10 +52,16 @@ def test_order_repeats_and_other_series_change_nothing(spark, awkward_dir):
     assert_same_rows(disturbed.cleaned.rows().where("station_id = 2"), history(spark, own).cleaned.rows())
 
 
+@pytest.mark.parametrize(("limit", "layouts"), [(10_000, [Whole]), (530, [Whole, Sliced]), (130, [Whole, Blocked])])
+def test_series_get_the_cheapest_layout_that_their_dates_allow(spark, awkward_dir, limit, layouts):
+    with setting(spark, MAX_GROUP_ROWS, limit):
+        assert [type(layout) for _, layout in History.load(spark, awkward_dir).series.parts] == layouts
+
+
 def test_a_gap_of_decades_is_filled_in_blocks(spark):
     last_day = 24 * 365 * 30
     cleaned = history(spark, [report(hour) for hour in [*range(24), *range(last_day, last_day + 24)]]).cleaned
-    assert cleaned.parts[-1][1].max_blocks > 1
+    assert type(cleaned.parts[-1][1]) is Blocked
     (row,) = records(aggregate(cleaned.rows(), [], n="count(*)", hours="count(DISTINCT ts)", last="max_by(ts, pos)"))
     assert row == {"n": last_day + 24, "hours": last_day + 24, "last": at(last_day + 23)}
 

@@ -11,11 +11,11 @@ from hourcast.settings import MAX_GROUP_ROWS
 from tests.support import assert_same_rows, column, setting
 
 SIZES = {"hot": 300, "warm": 90, "cold": 12, "lone": 1}
-SCHEMA = {"key": "string", "pos": "bigint", "value": "bigint"}
+SCHEMA = {"key": "string", "week": "int", "pos": "bigint", "value": "bigint"}
 
 _dice = random.Random(3)
 ROWS = [
-    {"key": key, "pos": pos, "value": _dice.randrange(100) if _dice.random() < 0.1 else None}
+    {"key": key, "week": pos // 7, "pos": pos, "value": _dice.randrange(100) if _dice.random() < 0.1 else None}
     for key, size in SIZES.items()
     for pos in range(1, size + 1)
 ]
@@ -26,19 +26,25 @@ def rows(spark):
     return local_table(spark, random.Random(4).sample(ROWS, len(ROWS)), SCHEMA)
 
 
-@pytest.fixture(params=[Whole(("key",), 300), Blocked(("key",), 300, 7)], ids=["whole", "blocked"])
-def layout(request):
-    return request.param
+@pytest.fixture(params=["whole", "blocked", "sliced"])
+def layout(request, rows):
+    blocked = Blocked(("key",), largest=300, block_rows=7)
+    return {"whole": Whole(("key",)), "blocked": blocked, "sliced": blocked.slice(rows, "week")[1]}[request.param]
 
 
 def values_before(row: dict) -> list:
     return [other["value"] for other in ROWS if other["key"] == row["key"] and other["pos"] < row["pos"]]
 
 
-def test_look_back_carries_across_blocks_without_values(rows, layout):
+@pytest.mark.parametrize("order", [["pos"], ["week", "pos"]])
+def test_look_back_carries_across_blocks_without_values(rows, layout, order):
     known = [[value for value in values_before(row) if value is not None] for row in ROWS]
-    expected = [{**row, "seen": seen[-1] if seen else None, "sum": sum(seen)} for row, seen in zip(ROWS, known)]
-    assert_same_rows(layout.look_back(rows, ["pos"], latest={"seen": "value"}, totals={"sum": "value"}), expected)
+    expected = [
+        {**row, "seen": seen[-1] if seen else None, "sum": sum(seen), "n": SIZES[row["key"]]}
+        for row, seen in zip(ROWS, known)
+    ]
+    actual = layout.look_back(rows, order, latest={"seen": "value"}, sums={"sum": "value"}, totals={"n": "1"})
+    assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("offset", [1, 7, 24])
@@ -51,8 +57,11 @@ def test_attach_gives_every_row_its_groups_aggregate(rows, layout):
     assert_same_rows(layout.attach(rows, n="count(*)"), [{**row, "n": SIZES[row["key"]]} for row in ROWS])
 
 
-def test_lookup_keeps_rows_without_a_match(spark, rows, layout):
-    table = local_table(spark, [{"key": "hot", "mark": 1}, {"key": "other", "mark": 2}], {"key": "string", "mark": "int"})
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100], ids=["salted", "broadcast"])
+def test_lookup_keeps_rows_without_a_match(spark, rows, layout, max_broadcast_rows, monkeypatch):
+    monkeypatch.setattr(layouts, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    marks = [{"key": "hot", "mark": 1}, {"key": "other", "mark": 2}]
+    table = local_table(spark, marks, {"key": "string", "mark": "int"})
     assert_same_rows(layout.lookup(rows, table), [{**row, "mark": 1 if row["key"] == "hot" else None} for row in ROWS])
 
 
@@ -70,7 +79,7 @@ def test_only_oversized_groups_are_blocked_and_no_block_is_oversized(spark, rows
 
 
 def test_too_many_oversized_groups_are_not_listed(spark, rows, monkeypatch):
-    monkeypatch.setattr(layouts, "MAX_LISTED_GROUPS", 1)
+    monkeypatch.setattr(layouts, "MAX_BROADCAST_ROWS", 1)
     with setting(spark, MAX_GROUP_ROWS, 80):
         ((everything, layout),) = Groups.of(rows, ["key"]).parts
     assert isinstance(layout, Blocked)

@@ -43,7 +43,8 @@ def test_trees_forecast_every_scored_row_better_than_no_change(spark, sample_dir
 
 def test_the_backtest_scores_each_fold_on_its_own_rows(spark, sample_dir):
     scores = learning.backtest_models(spark, sample_dir).toPandas()
-    train, folds = feature_table(sample_dir).query("split == 'train'"), run_sql(sample_dir, "expanding_folds").to_pandas()
+    train = feature_table(sample_dir).query("split == 'train'")
+    folds = run_sql(sample_dir, "expanding_folds").to_pandas()
     assert len(scores.drop_duplicates(["fold", "model", "user_type"])) == len(scores) == 18
     for score in scores.itertuples():
         bounds = folds[folds["fold"] == score.fold]

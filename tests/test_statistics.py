@@ -20,7 +20,7 @@ from hourcast.schema import COUNTS, NUMERIC_COLUMNS, SERIES
 from hourcast.settings import MAX_GROUP_ROWS
 from tests.support import assert_same_rows, column, read_rows, records, run_sql, setting
 
-WHOLE = Whole(("key",), 1000)
+WHOLE = Whole(("key",))
 SEQUENCE = (*SERIES, "user_type", "form")
 
 
@@ -81,7 +81,7 @@ def test_unit_root_test_on_known_and_degenerate_sequences(spark, layout):
     noise = np.random.default_rng(1).normal(size=400)
     cases = {"noise": noise, "walk": noise.cumsum(), "explosive": 1.02 ** np.arange(400) + noise, "four": [1, 3, 2, 5]}
     cases |= {"one": [1], "three": [1, 3, 2], "flat": [0.1] * 50, "line": range(50), "cycle": [1, 2, 4] * 20}
-    tests = dickey_fuller(sequences(spark, **cases), layout)
+    tests = dickey_fuller(sequences(spark, **cases), layout, ["value"])
     rows = {row["key"]: row for row in records(tests)}
 
     for key, values in cases.items():
@@ -114,7 +114,8 @@ def test_unit_root_queries_match_direct_regressions(request, spark, folder, quer
 
 
 def test_every_cleaned_series_gets_the_verdict_of_its_p_values(spark, data_dir):
-    p_values = {tuple(row[name] for name in SEQUENCE): row["p_value"] for row in records(trends.adf_daily(spark, data_dir))}
+    tests = records(trends.adf_daily(spark, data_dir))
+    p_values = {tuple(row[name] for name in SEQUENCE): row["p_value"] for row in tests}
     expected = []
     for series in run_sql(data_dir, "daily_demand").group_by(list(SERIES)).aggregate([]).to_pylist():
         for user_type in COUNTS:
@@ -171,7 +172,8 @@ def test_bootstrap_intervals_are_near_the_ideal_and_repeatable(spark, max_group_
     }
     shuffled = {key: random.Random(1).sample(values, len(values)) for key, values in reversed(cases.items())}
     with setting(spark, MAX_GROUP_ROWS, max_group_rows):
-        rows, again = (records(tally(sequences(spark, **xs), ["key"]).apply(bootstrap_means)) for xs in (cases, shuffled))
+        rows = records(tally(sequences(spark, **cases), ["key"]).apply(bootstrap_means))
+        again = records(tally(sequences(spark, **shuffled), ["key"]).apply(bootstrap_means))
     assert_same_rows(rows, again, tolerance=0)
     assert len(rows) == len(cases)
     for row in rows:
@@ -184,8 +186,10 @@ def test_bootstrap_intervals_are_near_the_ideal_and_repeatable(spark, max_group_
 def test_bootstrap_query_has_the_exact_means_and_near_normal_intervals(spark, data_dir):
     group = ["city_id", "user_type", "daypart", "weather"]
     normal = run_sql(data_dir, "daypart_weather_means").sort_by([(name, "ascending") for name in group]).to_pylist()
-    for row, expected in zip(records(exploration.bootstrap_mean_intervals(spark, data_dir), *group), normal, strict=True):
-        assert [row[name] for name in (*group, "n", "mean")] == pytest.approx([expected[name] for name in (*group, "n", "mean")])
+    resampled = records(exploration.bootstrap_mean_intervals(spark, data_dir), *group)
+    exact = [*group, "n", "mean"]
+    for row, expected in zip(resampled, normal, strict=True):
+        assert [row[name] for name in exact] == pytest.approx([expected[name] for name in exact])
         if row["n"] >= 500:
             width = expected["ci_high"] - expected["ci_low"]
             assert row["ci_high"] - row["ci_low"] == pytest.approx(width, rel=0.25)

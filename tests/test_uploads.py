@@ -69,7 +69,7 @@ def read_by_hand(uploads: list[dict]) -> tuple[list[dict], list[dict]]:
     accepted, audits, originals = [], [], {}
     for file in sorted(uploads, key=lambda each: each["file_id"]):
         identity = {name: file[name] for name in ("file_id", *SERIES)}
-        physical = re.split("\r?\n", (file["csv_text"] or "").removeprefix("﻿"))
+        physical = re.split("\r?\n", (file["csv_text"] or "").removeprefix("\ufeff"))
         lines = [(number, line) for number, line in enumerate(physical, start=1) if line]
         header = (split_fields(lines[0][1]) if lines else None) or []
         is_usable = all(header.count(title) == 1 for title in SOURCE_HEADERS.values())
@@ -91,15 +91,18 @@ def read_by_hand(uploads: list[dict]) -> tuple[list[dict], list[dict]]:
 def mangled_uploads() -> list[dict]:
     """Files that are corrupted on purpose; all of them are made up for this test."""
     dice = random.Random(11)
-    cells = ["", "NA", "NaN", '"NA"', '""', '"7"', '"a,""b"""', '""""', '"', 'a"b', '"a"b', " 7", "7 ", "+7", "1e3", ".5"]
-    cells += ["5.", "-0", "007", "24", "9" * 25, "٣", "1,2", "7\r", "20240230", "20240229", "小雨", "$1\\", "nan", " "]
+    cells = ["", "NA", "NaN", '"NA"', '""', '"7"', '"a,""b"""', '""""', '"', 'a"b', '"a"b', " 7", "7 "]
+    cells += ["+7", "1e3", ".5", "5.", "-0", "007", "24", "9" * 25]
+    cells += ["٣", "1,2", "7\r", "20240230", "20240229", "小雨", "$1\\", "nan", " "]
 
     def line() -> str:
         return ",".join(dice.choice(cells) if dice.random() < 0.12 else cell for cell in LINE.split(","))
 
     quoted = ",".join(f'"{title}"' for title in HEADER.split(","))
-    headers = [HEADER, quoted, "﻿" + HEADER, "\n\r\n" + HEADER, HEADER + ",hr", HEADER.upper(), HEADER + ',"', LINE]
-    texts = [None, "", "﻿", "\n\r\n", HEADER, f"{HEADER}\n{LINE}\r", f",{HEADER}\n0,{LINE}\n\n{LINE}", "﻿" * 2]
+    headers = [HEADER, quoted, "\ufeff" + HEADER, "\n\r\n" + HEADER]
+    headers += [HEADER + ",hr", HEADER.upper(), HEADER + ',"', LINE]
+    texts = [None, "", "\ufeff", "\n\r\n", HEADER]
+    texts += [f"{HEADER}\n{LINE}\r", f",{HEADER}\n0,{LINE}\n\n{LINE}", "\ufeff" * 2]
     texts += [dice.choice(["\n", "\r\n"]).join([header, *(line() for _ in range(300))]) for header in headers]
     texts += [f'{HEADER}\n{LINE.replace("clear", chr(34) * 100_000)}']
     return [upload(number, text) for number, text in enumerate(texts + texts[:10])]
@@ -144,7 +147,7 @@ def test_uploads_can_be_files_in_a_folder(spark, tmp_path):
     station.mkdir(parents=True)
     store = UploadStore(spark, f"{tmp_path}/store")
     for name in ("monday.csv", "tuesday.csv"):
-        (station / name).write_text(f"﻿{HEADER}\r\n{LINE}\r\n", encoding="utf-8")
+        (station / name).write_text(f"\ufeff{HEADER}\r\n{LINE}\r\n", encoding="utf-8")
         store.load(read_upload_folder(spark, f"{tmp_path}/inbox"))
     assert column(store.ledger(), "file_name", "file_name") == ["monday.csv", "tuesday.csv"]
     assert [(row["city_id"], row["station_id"]) for row in records(store.accepted())] == [(4, 5_000_000_000)] * 2
