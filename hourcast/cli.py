@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.models.features import FeatureStore
-from hourcast.models.grids import FAMILIES, THOROUGH_GRIDS, Grid, read_grids
+from hourcast.models.grids import FAMILIES, QUICK_GRIDS, THOROUGH_GRIDS, Grid, read_grids
 from hourcast.plans.day_ahead import Scorer, publish_day_ahead
 from hourcast.plans.end_to_end import ForecastProject
 from hourcast.plans.history import History
@@ -21,6 +21,8 @@ from hourcast.sources.uploads import read_upload_folder
 from hourcast.streaming import feed
 from hourcast.streaming.scoring import LiveForecasts
 
+BUILT_IN_GRIDS = {"quick": QUICK_GRIDS, "thorough": THOROUGH_GRIDS}
+
 FEED_JOBS = {
     "messages": feed.FeedIngest,
     "latest-hours": feed.LatestHours,
@@ -34,7 +36,7 @@ _OPTIONS = {
     "name": {"choices": catalogue(), "metavar": "name", "help": "a query, as shown by the list command"},
     "table": {"choices": FEED_JOBS, "help": "the table to keep current"},
     "csv": {"help": "a CSV file with the stations' header"},
-    "--data": {"required": True, "help": "folder with the input tables"},
+    "--data": {"default": "data", "help": "folder with the input tables (default: %(default)s)"},
     "--project": {"required": True, "help": "folder for the uploads, features, models and scores"},
     "--out": {"required": True, "help": "folder for the output"},
     "--keep": {"help": "folder for what the query's job stores, if it stores anything"},
@@ -42,7 +44,7 @@ _OPTIONS = {
     "--uploads": {"help": "folder of CSV files under city_id=N/station_id=N, instead of the uploads table"},
     "--families": {"nargs": "+", "choices": FAMILIES, "default": FAMILIES, "help": "the families to compare"},
     "--family": {"choices": FAMILIES, "help": "use this family's tuned models instead of the winners"},
-    "--thorough": {"action": "store_true", "help": "search the built-in large grids instead of the grids table"},
+    "--grids": {"choices": BUILT_IN_GRIDS, "help": "search built-in grids instead of the grids table"},
     "--narrow": {"action": "store_true", "help": "widen the grids, then narrow them until the settings settle"},
     "--every": {"help": "keep running at this interval, such as '5 minutes', instead of stopping when drained"},
 }
@@ -53,7 +55,7 @@ def _uploads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _grids(spark: SparkSession, args: argparse.Namespace) -> list[Grid]:
-    return THOROUGH_GRIDS if args.thorough else read_grids(read_table(spark, args.data, "search_grids"))
+    return BUILT_IN_GRIDS[args.grids] if args.grids else read_grids(read_table(spark, args.data, "search_grids"))
 
 
 def _models(spark: SparkSession, args: argparse.Namespace) -> tuple[FeatureStore, Location, str | None]:
@@ -135,12 +137,12 @@ def query(spark, args):
 
 
 _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], DataFrame | None], list[str]] = {
-    run: ["--data", "--project", "--uploads", "--thorough", "--families"],
+    run: ["--data", "--project", "--uploads", "--grids", "--families"],
     ingest: ["--data", "--project", "--uploads"],
     import_csv: ["csv", "--data"],
     preprocess: ["--project"],
     preprocess_history: ["--data", "--project"],
-    tune: ["--data", "--project", "--thorough", "--narrow"],
+    tune: ["--data", "--project", "--grids", "--narrow"],
     evaluate: ["--project", "--families"],
     forecast: ["--data", "--project", "--out", "--family"],
     explore: ["--data", "--out"],

@@ -120,26 +120,64 @@ class Grid:
         return Candidate(self.user, self.family, tuple(settings))
 
 
-def _thorough(user: UserType, forest: dict, boosting: dict) -> list[Grid]:
-    trees = {"n_estimators": [500, 600]}
-    return [
-        Grid(user, LASSO, {"alpha": [0.00005, 0.0001, 0.0005]}),
-        Grid(user, FOREST, {**trees, "max_depth": [30], "min_impurity_decrease": [0.0008, 0.001], **forest}),
-        Grid(user, BOOSTING, {**trees, "subsample": [0.7, 0.8], **boosting}),
-    ]
-
+# A search space for a first look: a few shallow trees, the same for both user types.
+QUICK_GRIDS = [
+    Grid(user, family, values)
+    for user in USER_TYPES
+    for family, values in {
+        LASSO: {"alpha": [0.0005, 0.005]},
+        FOREST: {"n_estimators": [20], "max_depth": [6, 8]},
+        BOOSTING: {"n_estimators": [15], "max_depth": [4, 5], "learning_rate": [0.3]},
+    }.items()
+]
 
 # A search space for accuracy rather than speed: hundreds of deep trees, with small learning rates.
 THOROUGH_GRIDS = [
-    *_thorough(
+    Grid(GUEST, LASSO, {"alpha": [0.00005, 0.0001, 0.0005]}),
+    Grid(
         GUEST,
-        {"min_samples_split": [4, 5]},
-        {"learning_rate": [0.03, 0.02], "max_depth": [8, 9], "min_child_weight": [14, 15], "gamma": [0.7, 0.8]},
+        FOREST,
+        {
+            "n_estimators": [500, 600],
+            "max_depth": [30],
+            "min_samples_split": [4, 5],
+            "min_impurity_decrease": [0.0008, 0.001],
+        },
+    ),
+    Grid(
+        GUEST,
+        BOOSTING,
+        {
+            "n_estimators": [500, 600],
+            "max_depth": [8, 9],
+            "learning_rate": [0.03, 0.02],
+            "subsample": [0.7, 0.8],
+            "min_child_weight": [14, 15],
+            "gamma": [0.7, 0.8],
+        },
+    ),
+    Grid(REGISTERED, LASSO, {"alpha": [0.00005, 0.0001, 0.0005]}),
+    Grid(
+        REGISTERED,
+        FOREST,
+        {
+            "n_estimators": [500, 600],
+            "max_depth": [30],
+            "min_samples_split": [5, 6],
+            "min_impurity_decrease": [0.0008, 0.001],
+        },
     ),
-    *_thorough(
+    Grid(
         REGISTERED,
-        {"min_samples_split": [5, 6]},
-        {"learning_rate": [0.01, 0.005], "max_depth": [10, 12], "min_child_weight": [15, 16], "gamma": [0.8, 0.9]},
+        BOOSTING,
+        {
+            "n_estimators": [500, 600],
+            "max_depth": [10, 12],
+            "learning_rate": [0.01, 0.005],
+            "subsample": [0.7, 0.8],
+            "min_child_weight": [15, 16],
+            "gamma": [0.8, 0.9],
+        },
     ),
 ]
 
