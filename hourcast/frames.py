@@ -57,6 +57,11 @@ def fan_out(rows: DataFrame, keep: Sequence[str], cases: Iterable[Mapping[str, s
     return rows.selectExpr(*keep, f"inline(array({', '.join(record(**case) for case in cases)}))")
 
 
+def deal_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Shuffle rows that are few bytes but much work. Spark does not merge a fixed number of partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def map_groups(
     rows: DataFrame, by: Sequence[str], function: Callable[[pa.Table], Iterable[Mapping]], schema: Schema
 ) -> DataFrame:

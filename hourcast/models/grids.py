@@ -21,12 +21,16 @@ class GridError(ValueError):
 
 @dataclass(frozen=True)
 class Domain:
-    """The values that a parameter can take, and by what factor a wide search strays from a guess."""
+    """The values that a parameter can take, and by what factor a wide search strays from a guess.
+
+    ``is_size`` marks a parameter that buys accuracy with fitting time.
+    """
 
     low: float
     high: float = math.inf
     is_whole: bool = False
     wide_factor: float = 1.5
+    is_size: bool = False
 
     def __contains__(self, value: float | None) -> bool:
         if value is None or not math.isfinite(value):
@@ -40,7 +44,10 @@ class Domain:
 
 
 _SHARE = Domain(1e-6, 1)
-_TREES = {"n_estimators": Domain(1, is_whole=True), "max_depth": Domain(1, 30, is_whole=True, wide_factor=1.3)}
+_TREES = {
+    "n_estimators": Domain(1, is_whole=True, is_size=True),
+    "max_depth": Domain(1, 30, is_whole=True, is_size=True),
+}
 
 PARAMETERS: dict[str, dict[str, Domain]] = {
     LASSO: {"alpha": Domain(0, wide_factor=10)},

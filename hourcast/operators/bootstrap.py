@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hourcast.frames import aggregate, derive, reduce_groups
+from hourcast.frames import aggregate, deal_out, derive, reduce_groups
 from hourcast.operators.distributions import by_user_type
 from hourcast.operators.layout import Layout, window
 from hourcast.operators.quantiles import tally
@@ -83,13 +83,8 @@ def bootstrap_means(tallies: DataFrame, layout: Layout, resamples: int = RESAMPL
         shards=f"sort_array(collect_list(array(shard, n)) OVER ({window(keys)}))",
         seed=f"xxhash64({seed}, {', '.join(keys)})",
     )
-    sums = reduce_groups(
-        # The shards are few bytes but much work, so they are dealt out over a fixed number of tasks.
-        shards.repartition(tallies.sparkSession.sparkContext.defaultParallelism, *keys, "shard"),
-        [*keys, "shard"],
-        partial(_resample_shard, resamples=resamples),
-        _SHARD_SCHEMA,
-    )
+    shard, resample = [*keys, "shard"], partial(_resample_shard, resamples=resamples)
+    sums = reduce_groups(deal_out(shards, shard), shard, resample, _SHARD_SCHEMA)
     return reduce_groups(sums, keys, _interval, _INTERVAL_SCHEMA)
 
 

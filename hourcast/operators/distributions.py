@@ -5,7 +5,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from hourcast.frames import aggregate, derive, fan_out, pick, text
+from hourcast.frames import aggregate, deal_out, derive, fan_out, pick, text
 from hourcast.functions.numeric import NOISE, bin_index
 from hourcast.functions.values import clip_negative, finite, gap_class, log_users
 from hourcast.operators.layout import Groups, Layout
@@ -95,6 +95,7 @@ def kernel_density(tallies: DataFrame, layout: Layout, points: int = DENSITY_POI
         width=f"max_value - min_value + {2 * _DENSITY_MARGIN} * bandwidth",
     )
     rows = layout.lookup(tallies, curves).where("bandwidth > 0")
+    rows = deal_out(derive(rows, shard=f"pmod(xxhash64(value), {layout.max_blocks})"), [*layout.keys, "shard"])
     rows = pick(rows, "*", point=f"explode(sequence(0, {points - 1}))")
     rows = derive(rows, x=f"start + width * point / {points - 1}")
     return aggregate(

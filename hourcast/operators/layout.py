@@ -25,7 +25,7 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.frames import aggregate, cached, derive, local_table, pick, union_all
+from hourcast.frames import aggregate, cached, deal_out, derive, local_table, pick, union_all
 from hourcast.settings import max_group_rows
 from hourcast.sources.scratch import materialize
 
@@ -58,11 +58,6 @@ def _repeat_in_place(rows: DataFrame, name: str, first: str, last: str) -> DataF
     return pick(rows, "*", **{name: f"explode(sequence({first}, {last}))"})
 
 
-def _deal_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Shuffle into a fixed number of partitions, which Spark will not merge again for holding few bytes."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
-
-
 @dataclass(frozen=True)
 class Layout(ABC):
     """How the groups named by ``keys`` are spread over tasks."""
@@ -214,13 +209,13 @@ class Blocked(Layout):
 
     def repeat(self, rows, name, first, last):
         runs = pick(rows, "*", _start=f"explode(sequence({first}, {last}, {self.block_rows}))")
-        runs = _deal_out(runs, runs.columns)
+        runs = deal_out(runs, runs.columns)
         return _repeat_in_place(runs, name, "_start", f"least(_start + {self.block_rows - 1}, {last})").drop("_start")
 
     def blocks(self, rows, reach):
         own = f"(pos - 1) div {self.block_rows}"
         rows = _repeat_in_place(rows, "block", own, f"(pos - 1 + {reach}) div {self.block_rows}")
-        return derive(_deal_out(rows, [*self.keys, "block"]), is_overlap=f"block > {own}")
+        return derive(deal_out(rows, [*self.keys, "block"]), is_overlap=f"block > {own}")
 
     def trailing(self, rows, reach, columns):
         rows = derive(self.blocks(rows, reach), **columns(window([*self.keys, "block"], ["pos"])))
@@ -233,7 +228,7 @@ class Blocked(Layout):
     def slice(self, rows: DataFrame, column: str) -> tuple[DataFrame, "Sliced"]:
         """Lay out rows by ``column``, given that a group's rows with one value of it fit a task."""
         cell = (*self.keys, column)
-        return _deal_out(rows, cell), Sliced(self.keys, self.largest, self.block_rows, self.listed, shuffled_by=cell)
+        return deal_out(rows, cell), Sliced(self.keys, self.largest, self.block_rows, self.listed, shuffled_by=cell)
 
 
 @dataclass(frozen=True, kw_only=True)

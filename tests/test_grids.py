@@ -34,9 +34,13 @@ def test_a_cover_starts_with_the_default_and_tries_every_value():
     }
 
 
-def test_grids_widen_within_their_domains_and_narrow_to_a_point():
-    assert widen(GRID).values == {"max_depth": [4, 3, 2, 5], "subsample": [0.9, 0.5, 0.7, 0.333, 1]}
-    assert narrow(GRID.default(), 20).cover() == [GRID.default()]
+def test_grids_widen_within_their_domains_but_not_to_larger_models():
+    assert widen(GRID).values == {"max_depth": [4, 3, 2], "subsample": [0.9, 0.5, 0.7, 0.333, 1]}
+
+
+def test_grids_narrow_within_the_wide_grid_and_down_to_a_point():
+    assert narrow(widen(GRID), GRID.default(), 1).values == {"max_depth": [4, 3], "subsample": [0.9, 0.735, 1]}
+    assert narrow(widen(GRID), GRID.default(), 20).cover() == [GRID.default()]
 
 
 def test_the_thorough_grids_have_their_sizes():
