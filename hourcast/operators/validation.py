@@ -71,5 +71,6 @@ def hourly_series(reports: DataFrame, keys: Sequence[str] = SERIES) -> Groups:
 
 def valid_series(raw: DataFrame) -> Groups:
     """:func:`hourly_series` for the valid rows of a raw table. A lenient, cheaper parse does for measuring."""
-    date = f"coalesce(try_cast(rental_date AS DATE), {parse_date('rental_date')})"
+    looks_dashed = "octet_length(rental_date) = 10 AND rental_date >= '0001'"
+    date = f"IF({looks_dashed}, try_cast(rental_date AS DATE), {parse_date('rental_date')})"
     return _lay_out(valid_reports(raw), SERIES, pick(raw, *SERIES, day=day_number(date)))

@@ -10,6 +10,16 @@ from hourcast.sources.tables import read_table
 from tests.awkward import write_awkward_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--slow", action="store_true", help="also run every query in every scenario")
+
+
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("--slow"):
+        config.hook.pytest_deselected(items=[item for item in items if item.get_closest_marker("slow")])
+        items[:] = [item for item in items if not item.get_closest_marker("slow")]
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (

@@ -103,6 +103,7 @@ def test_the_studys_tables_are_those_of_the_queries(spark, awkward_dir, tmp_path
         assert_same_rows(tables[name], expected)
 
 
+@pytest.mark.slow
 def test_every_query_runs_on_empty_tables(spark, tmp_path):
     data_dir, queries = write_tables(tmp_path, search_grids=quick_grids()), catalogue()
     sizes = map_concurrently(spark, lambda query: len(query(spark, data_dir).collect()), queries.values())
