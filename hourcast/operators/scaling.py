@@ -67,6 +67,7 @@ def with_scaled_inputs(rows: DataFrame, layout: Layout, scales: DataFrame) -> Da
 def fit_profile(split: DataFrame, layout: Layout) -> DataFrame:
     """Seven statistics of each user type's training demand, per series, weekday and hour."""
     train = with_calendar(clip_counts(split.where(IS_TRAIN)))
+    # ``first_pos`` keeps the rows distinct, so that a blocked layout can spread them evenly.
     reports = layout.repeat(pick(train, *layout.keys, *SLOT, *COUNTS, "first_pos", "copies"), "copy", "1L", "copies")
     statistics = {
         f"{user.profile_prefix}_{suffix}": f"{user.name}_{statistic}"
