@@ -32,6 +32,12 @@ def clip_negative(count: str) -> str:
     return f"IF({count} < 0, 0, {count})"
 
 
+def upper_case(label: str) -> str:
+    """The label in capitals by Unicode's rules. Plain ``upper`` follows the JVM's locale beyond ASCII."""
+    by_unicode = f"collate(upper(collate({label}, 'UNICODE')), 'UTF8_BINARY')"
+    return f"IF(octet_length({label}) = length({label}), upper({label}), CAST(binary({by_unicode}) AS STRING))"
+
+
 def weather_class(label: str, classes: Mapping[str, str] = WEATHER_CLASSES) -> str:
     """The class of the first spelling that contains an upper-case label, else the label itself."""
     cases = (f"WHEN contains({text(full)}, {label}) THEN {text(name)}" for full, name in classes.items())
@@ -60,7 +66,11 @@ def log_change(count: str, earlier: str) -> str:
 
 
 def users_after(earlier: str, change: str) -> str:
-    """The whole, non-negative count that a log change leads to; undoes :func:`log_change`."""
+    """The whole, non-negative count that a log change leads to; undoes :func:`log_change`.
+
+    A change that is not finite, or so large that no count can hold the result, is an error.
+    """
     users = f"rint(({earlier} + {LOG_OFFSET}D) * exp({change}) - {LOG_OFFSET}D)"
-    bounded = f"least(greatest({users}, 0D), {_LARGEST_FORECAST}D)"
-    return f"IF({earlier} IS NULL OR {change} IS NULL, NULL, CAST({bounded} AS BIGINT))"
+    return f"""CASE WHEN {earlier} IS NULL OR {change} IS NULL THEN NULL
+        WHEN {change} > double('-inf') AND {users} <= {_LARGEST_FORECAST}D THEN CAST(greatest({users}, 0D) AS BIGINT)
+        ELSE raise_error('A predicted log change of ' || string({change}) || ' leads to no user count') END"""

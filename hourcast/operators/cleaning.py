@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hourcast.frames import aggregate, derive, pick
 from hourcast.functions.calendar import hour_start
-from hourcast.functions.values import WEATHER_CLASSES, clip_negative, weather_class
+from hourcast.functions.values import WEATHER_CLASSES, clip_negative, upper_case, weather_class
 from hourcast.operators.layout import Layout
 from hourcast.schema import COUNTS, DATED_ORDER, REPORT_ORDER, SERIES, VALUES
 
@@ -23,7 +23,7 @@ def clip_counts(rows: DataFrame) -> DataFrame:
 
 def repair_weather(rows: DataFrame, classes: Mapping[str, str] = WEATHER_CLASSES) -> DataFrame:
     """Map mixed-case and cut-off weather labels to their class. Unknown labels are only upper-cased."""
-    return derive(derive(rows, weather="upper(weather)"), weather=weather_class("weather", classes))
+    return derive(derive(rows, weather=upper_case("weather")), weather=weather_class("weather", classes))
 
 
 def collapse_copies(reports: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
