@@ -8,6 +8,11 @@ NOISE = 1e-9
 # Standard errors on either side of a two-sided 95% interval.
 Z_95 = 1.96
 
+# The 97.5th percentile of Student's t for 1 to 10 degrees of freedom, and beyond that the coefficients
+# of its expansion in one over the degrees (Fisher 1925), which is then right to five digits.
+_T_95 = (12.706205, 4.302653, 3.182446, 2.776445, 2.570582, 2.446912, 2.364624, 2.306004, 2.262157, 2.228139)
+_T_95_EXPANSION = (1.959964, 2.372271, 2.822499, 2.555850, 1.589534)
+
 
 def round_half_even(value: str, decimals: int) -> str:
     """Rounding in double precision. Spark's ``bround`` works on decimal digits and can differ."""
@@ -25,6 +30,12 @@ def polynomial(x: str, coefficients: Sequence[float]) -> str:
     return f"({' + '.join(f'{c}D * pow({x}, {power})' for power, c in enumerate(coefficients))})"
 
 
+def student_t_95(degrees: str) -> str:
+    """Standard errors on either side of a 95% interval whose variance is estimated; null without a degree."""
+    listed = f"get(array({', '.join(f'{value}D' for value in _T_95)}), int({degrees}) - 1)"
+    return f"IF({degrees} > {len(_T_95)}, {polynomial(f'1 / ({degrees})', _T_95_EXPANSION)}, {listed})"
+
+
 def varies(value: str) -> str:
     """Aggregate: whether a group holds two different values. A variance cannot tell this exactly."""
     return f"(min({value}) < max({value}))"

@@ -21,6 +21,9 @@ from hourcast.operators.targets import with_calendar
 RESAMPLES = 1000
 SEED = 42
 
+# The distinct values in a shard. The shards seed the draws, so they must follow from a group's own values.
+SHARD_VALUES = 25_000
+
 _INTERVAL_PERCENTILES = (2.5, 97.5)
 _DRAWS_IN_MEMORY = 200_000
 
@@ -69,11 +72,14 @@ def _interval(shards: pa.Table) -> dict:
     return {"n": n, "mean": sum(parts["total"]) / n, "ci_low": low, "ci_high": high}
 
 
-def bootstrap_means(tallies: DataFrame, layout: Layout, resamples: int = RESAMPLES, seed: int = SEED) -> DataFrame:
-    """Each group's mean with a 95% percentile interval. The order of the rows plays no part."""
+def bootstrap_means(
+    tallies: DataFrame, layout: Layout, resamples: int = RESAMPLES, seed: int = SEED, shard_values: int = SHARD_VALUES
+) -> DataFrame:
+    """Each group's mean with a 95% percentile interval. Row order, layout and other groups play no part."""
     keys = list(layout.keys)
+    sized = layout.attach(tallies, n_values="count(*)")
     shards = aggregate(
-        derive(tallies, shard=f"pmod(xxhash64(value), {layout.max_blocks})"),
+        derive(sized, shard=f"pmod(xxhash64(value), ceil(n_values / {shard_values}))"),
         [*keys, "shard"],
         n="sum(weight)",
         tallies="sort_array(collect_list(array(double(value), double(weight))))",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from hourcast.frames import aggregate, derive, fan_out, pick, text
 from hourcast.functions.calendar import daypart
-from hourcast.functions.numeric import NOISE, Z_95, correlation
+from hourcast.functions.numeric import NOISE, Z_95, correlation, student_t_95
 from hourcast.functions.values import finite, log_users, wind_flag
 from hourcast.operators.layout import Layout, window
 from hourcast.operators.targets import SLOT, with_calendar
@@ -129,14 +129,17 @@ def weather_trends(cleaned: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def trend_bands(cleaned: DataFrame, by: Sequence[str], points: int = BAND_POINTS) -> DataFrame:
-    """Each line of :func:`weather_trends` at even steps over its measure's range, with a 95% band."""
-    lines = _trend_lines(cleaned, by).where("residual_variance IS NOT NULL")
+    """Each line of :func:`weather_trends` at even steps over its measure's range, with a 95% band.
+
+    The band uses Student's t. A line through just two rows leaves nothing to estimate it from, so there it is null.
+    """
+    lines = derive(_trend_lines(cleaned, by).where("slope IS NOT NULL"), errors=student_t_95("n - 2"))
     steps = pick(lines, "*", point=f"explode(sequence(0, {points - 1}))")
     steps = derive(steps, x=f"min_x + (max_x - min_x) * point / {points - 1}")
     steps = derive(
         steps,
         fitted="intercept + slope * x",
-        margin=f"{Z_95}D * sqrt(residual_variance * (1 / n + try_divide(pow(x - mean_x, 2), sxx)))",
+        margin="errors * sqrt(residual_variance * (1 / n + try_divide(pow(x - mean_x, 2), sxx)))",
     )
     line = [*by, "user_type", "measure", "daypart"]
     return pick(steps, *line, "point", "x", "fitted", ci_low="fitted - margin", ci_high="fitted + margin")

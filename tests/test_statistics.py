@@ -12,13 +12,14 @@ from hourcast.frames import local_table
 from hourcast.operators.bootstrap import bootstrap_means
 from hourcast.operators.layout import Blocked, Whole
 from hourcast.operators.quantiles import QUARTILES, box_statistics, summarize, tally
+from hourcast.operators.relationships import trend_bands
 from hourcast.operators.scoring import METRICS, rank_models
 from hourcast.operators.sequences import autocorrelate
 from hourcast.operators.stationarity import dickey_fuller
 from hourcast.queries import exploration, trends
-from hourcast.schema import COUNTS, NUMERIC_COLUMNS, SERIES
+from hourcast.schema import COUNTS, NUMERIC_COLUMNS, REPORT_SCHEMA, SERIES
 from hourcast.settings import MAX_GROUP_ROWS
-from tests.support import assert_same_rows, column, read_rows, records, run_sql, setting
+from tests.support import START, assert_same_rows, column, read_rows, records, report, run_sql, setting
 
 WHOLE = Whole(("key",))
 SEQUENCE = (*SERIES, "user_type", "form")
@@ -160,8 +161,34 @@ def test_sketched_profile_keeps_its_error_bound(spark, data_dir):
     assert not groups
 
 
-@pytest.mark.parametrize("max_group_rows", [1000, 40], ids=["whole", "sharded"])
-def test_bootstrap_intervals_are_near_the_ideal_and_repeatable(spark, max_group_rows):
+def student_t_by_integration(degrees: int) -> float:
+    angles = np.linspace(0, np.pi / 2, 2_000_001)
+    mass = np.cumsum(np.cos((angles[1:] + angles[:-1]) / 2) ** (degrees - 1))
+    return math.sqrt(degrees) * math.tan(np.interp(0.95, mass / mass[-1], angles[1:]))
+
+
+def test_every_trend_line_has_its_points_and_a_band_by_students_t(spark):
+    dice, sizes = np.random.default_rng(3), [1, 2, 3, 7, 12, 13, 400]
+    points = {n: (dice.uniform(30, 90, n), dice.integers(0, 500, n)) for n in sizes}
+    rows = [
+        report(0, ts=START, city_id=n, temperature=x, guest_users=y) for n in sizes for x, y in zip(*points[n])
+    ]
+    bands = trend_bands(local_table(spark, rows, REPORT_SCHEMA), ["city_id"]).toPandas()
+    bands = bands.query("user_type == 'guest_users' and measure == 'temperature' and daypart == 'all'")
+    assert bands.groupby("city_id").size().to_dict() == dict.fromkeys(sizes[1:], 21)
+    for n, line in bands.sort_values("point").groupby("city_id"):
+        x, y = points[n]
+        design, steps = np.vander(x, 2), np.vander(np.linspace(x.min(), x.max(), 21), 2)
+        weights = np.linalg.lstsq(design, y)[0]
+        leverage = np.einsum("ij,jk,ik->i", steps, np.linalg.inv(design.T @ design), steps)
+        errors = student_t_by_integration(n - 2) / math.sqrt(n - 2) if n > 2 else math.nan
+        np.testing.assert_allclose(line["fitted"], steps @ weights)
+        for margin in (line["ci_high"] - line["fitted"], line["fitted"] - line["ci_low"]):
+            np.testing.assert_allclose(margin, errors * np.linalg.norm(y - design @ weights) * leverage**0.5, rtol=1e-5)
+
+
+@pytest.mark.parametrize("shard_values", [1000, 10], ids=["whole", "sharded"])
+def test_bootstrap_intervals_are_near_the_ideal_and_the_same_in_any_order_and_layout(spark, shard_values):
     dice = np.random.default_rng(2)
     cases = {
         "skewed": dice.lognormal(3, 1.2, 600).round().tolist(),
@@ -171,9 +198,9 @@ def test_bootstrap_intervals_are_near_the_ideal_and_repeatable(spark, max_group_
         "single": [3.0],
     }
     shuffled = {key: random.Random(1).sample(values, len(values)) for key, values in reversed(cases.items())}
-    with setting(spark, MAX_GROUP_ROWS, max_group_rows):
-        rows = records(tally(sequences(spark, **cases), ["key"]).apply(bootstrap_means))
-        again = records(tally(sequences(spark, **shuffled), ["key"]).apply(bootstrap_means))
+    rows = records(tally(sequences(spark, **cases), ["key"]).apply(bootstrap_means, shard_values=shard_values))
+    with setting(spark, MAX_GROUP_ROWS, 40):
+        again = records(tally(sequences(spark, **shuffled), ["key"]).apply(bootstrap_means, shard_values=shard_values))
     assert_same_rows(rows, again, tolerance=0)
     assert len(rows) == len(cases)
     for row in rows:
