@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.frames import aggregate, derive, pick, text
+from hourcast.functions.values import finite
 from hourcast.operators.layout import Groups
 from hourcast.operators.validation import FINITE_VALUES, judge_rows
 from hourcast.schema import COUNTS, MEASURES, NUMERIC_COLUMNS, SERIES, SOURCE_HEADERS, SOURCE_SCHEMA
@@ -20,7 +21,7 @@ LARGE_FILE_BYTES = 8 * 2**20
 LINE_VERDICTS = ("bad_shape", "bad_number", "bad_time", "accepted")
 
 # Possessive quantifiers keep matching linear in the length of a line.
-_FIELD = r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^",]*+))'
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 _INTEGER = r"-?\d++"
 _DECIMAL = r"-?\d++(?:\.\d++)?+"
 
@@ -44,10 +45,20 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fields(line: str) -> str:
-    """The unquoted fields of a line; null if its quoting is broken. No field can hold a line feed."""
-    separated = rf"""replace(substr(regexp_replace(',' || {line}, r',{_FIELD}', '\n$1$2'), 2), '""', '"')"""
+    """The fields of a line as written; null if its quoting is broken. No field can hold a line feed."""
     return rf"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-        WHEN {line} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z' THEN split({separated}, '\n', -1) END"""
+        WHEN {line} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z' THEN regexp_extract_all(',' || {line}, r',{_FIELD}') END"""
+
+
+def _unquoted(field: str) -> str:
+    """The text of a field. Quotes are special only in a field that starts with one."""
+    inner = f"substr({field}, 2, length({field}) - 2)"
+    return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+
+
+def _fits_double(field: str) -> str:
+    """Whether a plain decimal is absent or within range, as any of under 300 digits is."""
+    return f"(coalesce(octet_length({field}), 0) < 300 OR {finite(f'try_cast({field} AS DOUBLE)')} IS NOT NULL)"
 
 
 def _all_match(fields: Sequence[str], pattern: str) -> str:
@@ -61,7 +72,7 @@ def judge_files(uploads: DataFrame) -> DataFrame:
     files = derive(uploads, lines=rf"split({body}, r'\r?\n', -1)")
     files = derive(files, filled_lines="array_remove(lines, '')")
     files = derive(files, first_line="get(filled_lines, 0)", data_lines="greatest(size(filled_lines) - 1L, 0)")
-    files = derive(files, header=_fields("first_line"))
+    files = derive(files, header=f"transform({_fields('first_line')}, field -> {_unquoted('field')})")
     required = f"array({', '.join(map(text, SOURCE_HEADERS.values()))})"
     return derive(
         files,
@@ -101,11 +112,13 @@ def judge_lines(uploads: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) ->
         well_formed="size(fields) <=> width",
         **{name: f"get(fields, places[{index}])" for index, name in enumerate(SOURCE_HEADERS)},
     )
+    lines = derive(lines, **{name: _unquoted(name) for name in SOURCE_HEADERS})
     lines = derive(lines, **{name: f"IF({name} IN ('', 'NA', 'NaN'), NULL, {name})" for name in SOURCE_HEADERS})
     readable = [
         _all_match(["hr", *COUNTS], _INTEGER),
         _all_match(MEASURES, _DECIMAL),
         *(f"({name} IS NULL OR try_cast({name} AS BIGINT) IS NOT NULL)" for name in COUNTS),
+        *map(_fits_double, MEASURES),
     ]
     typed = derive(
         lines,

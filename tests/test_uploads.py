@@ -1,5 +1,6 @@
 """Upload parsing against a character-by-character reader, and loading each file exactly once."""
 
+import math
 import random
 import re
 from datetime import datetime, timedelta
@@ -35,7 +36,7 @@ def split_fields(line: str) -> list[str] | None:
             state, fields = "start", [*fields, ""]
         elif char == '"' and state != "bare":
             state, fields[-1] = "quoted", fields[-1] + ('"' if state == "closed" else "")
-        elif char == '"' or state == "closed":
+        elif state == "closed":
             return None
         else:
             state, fields[-1] = "bare", fields[-1] + char
@@ -53,7 +54,7 @@ def read_line(header: list[str], line: str) -> tuple[str, dict | None]:
             if not re.fullmatch(r"-?[0-9]+(\.[0-9]+)?" if name in MEASURES else "-?[0-9]+", row[name]):
                 return "bad_number", None
             row[name] = float(row[name]) if name in MEASURES else int(row[name])
-    if any(abs(row[name] or 0) >= 2**63 for name in COUNTS):
+    if any(abs(row[name] or 0) >= 2**63 for name in COUNTS) or any(math.isinf(row[name] or 0) for name in MEASURES):
         return "bad_number", None
     spelling, hr = row.pop("rental_date") or "", row.pop("hr")
     if not re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8}", spelling) or hr not in range(24):
@@ -92,7 +93,7 @@ def mangled_uploads() -> list[dict]:
     """Files that are corrupted on purpose; all of them are made up for this test."""
     dice = random.Random(11)
     cells = ["", "NA", "NaN", '"NA"', '""', '"7"', '"a,""b"""', '""""', '"', 'a"b', '"a"b', " 7", "7 "]
-    cells += ["+7", "1e3", ".5", "5.", "-0", "007", "24", "9" * 25]
+    cells += ["+7", "1e3", ".5", "5.", "-0", "007", "24", "9" * 25, "9" * 301, "-" + "9" * 309, 'a""b', 'a"', ' "a"']
     cells += ["٣", "1,2", "7\r", "20240230", "20240229", "小雨", "$1\\", "nan", " "]
 
     def line() -> str:
