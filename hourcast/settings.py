@@ -1,11 +1,14 @@
 """Session settings that tune how the library spreads its work. None of them changes a result."""
 
+import math
+
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.hourcast.maxGroupRows"
 CONCURRENT_JOBS = "spark.hourcast.concurrentJobs"
 PARTITION_DAYS = "spark.hourcast.partitionDays"
 SERIES_BUCKETS = "spark.hourcast.seriesBuckets"
+KEEP_VERSIONS = "spark.hourcast.keepVersions"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -24,6 +27,16 @@ def partition_days(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITION_DAYS, str(fitting)))
 
 
-def series_buckets(spark: SparkSession) -> int:
-    """Partitions of a new table that is divided by series; by default one per core."""
-    return int(spark.conf.get(SERIES_BUCKETS, str(spark.sparkContext.defaultParallelism)))
+def series_buckets(spark: SparkSession, n_rows: int | None = None) -> int:
+    """Partitions of a new table that is divided by series.
+
+    More of them make a commit record longer and an update smaller, so by default their number grows with
+    the root of the rows. A table whose size is not known gets one per core.
+    """
+    fitting = spark.sparkContext.defaultParallelism if n_rows is None else math.isqrt(n_rows // 500) + 1
+    return int(spark.conf.get(SERIES_BUCKETS, str(fitting)))
+
+
+def keep_versions(spark: SparkSession) -> float:
+    """How many versions of what it wrote a running job keeps: by default all, and at least two."""
+    return max(float(spark.conf.get(KEEP_VERSIONS, "inf")), 2)

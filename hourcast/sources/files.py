@@ -58,17 +58,25 @@ class Location:
             raise FileExistsError(f"{self.path} exists already; is another job writing here?")
 
 
-class TemporaryFolder:
-    """A newly made folder that lasts until it is discarded or the application ends.
+class OwnFolder:
+    """A folder under a new, unique name. These are the only paths that the library ever removes."""
 
-    These are the only paths that the library ever removes.
-    """
+    def __init__(self, parent: Location, prefix: str, digits: int = 32):
+        self.name = f"{prefix}-{uuid.uuid4().hex[:digits]}"
+        self.location = parent / self.name
+
+    def discard(self) -> None:
+        self.location._fs.delete(self.location._path, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A newly made folder that lasts until it is discarded or the application ends."""
 
     def __init__(self, parent: Location):
-        self.location = parent / f"hourcast-{uuid.uuid4().hex}"
+        super().__init__(parent, "hourcast")
         self.location._fs.mkdirs(self.location._path)
         self.location._fs.deleteOnExit(self.location._path)
 
     def discard(self) -> None:
         self.location._fs.cancelDeleteOnExit(self.location._path)
-        self.location._fs.delete(self.location._path, True)
+        super().discard()

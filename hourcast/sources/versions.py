@@ -3,12 +3,14 @@
 A write goes to a new folder, and becomes visible when a numbered record that names the folder is
 added to ``_commits``. A job that stops halfway therefore changes nothing, and readers never see
 half-written output. Superseded folders stay, so running readers are not disturbed;
-:meth:`Versions.unused_folders` lists them for whoever manages retention. Each output has one writer
-at a time.
+:meth:`Versions.unused_folders` lists them for whoever manages retention, and with the setting
+``spark.hourcast.keepVersions`` a long-running job removes those that it wrote itself. Each output has
+one writer at a time.
 """
 
+import math
 import re
-import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
@@ -18,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hourcast.frames import local_table, pick
 from hourcast.functions.calendar import day_number
 from hourcast.schema import SERIES, Schema, conform, ddl
-from hourcast.settings import partition_days, series_buckets
-from hourcast.sources.files import Location
+from hourcast.settings import keep_versions, partition_days, series_buckets
+from hourcast.sources.files import Location, OwnFolder
 
 # A partition that appends have scattered over this many folders is rewritten into one.
 MAX_PARTITION_FOLDERS = 16
@@ -30,21 +32,43 @@ class Versions:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = Location(spark, root)
-        records = [name for name in (self.root / "_commits").names() if name.endswith(".json")]
-        self.number = int(records[-1].removesuffix(".json")) if records else 0
-        self.record: dict[str, Any] = self._record_file(self.number).read_json() if records else {}
+        self.number = self._newest_number()
+        self.record: dict[str, Any] = self._record_file(self.number).read_json() if self.number else {}
+        self._last_used: dict[OwnFolder, int] = {}
 
     def _record_file(self, number: int) -> Location:
         return self.root / f"_commits/{number:09d}.json"
 
+    def _newest_number(self) -> int:
+        """Records are numbered without gaps, so a few probes find the last however many there are."""
+        beyond = 1
+        while self._record_file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self._record_file(n).exists()) - 1
+
     def new_folder_name(self) -> str:
-        return f"v{self.number + 1:06d}-{uuid.uuid4().hex[:8]}"
+        folder = OwnFolder(self.root, f"v{self.number + 1:06d}", digits=8)
+        self._last_used[folder] = self.number + 1
+        return folder.name
 
     def commit(self, folders: Iterable[str], **facts: Any) -> None:
         """Make the given folders, with any facts about them, the current version."""
         record = {"folders": sorted(set(folders)), **facts}
         self._record_file(self.number + 1).create_json(record)
         self.number, self.record = self.number + 1, record
+        self._expire()
+
+    def _expire(self) -> None:
+        """Remove the folders that this object made and that none of the versions to keep uses."""
+        in_use, kept = set(self.record["folders"]), keep_versions(self.root.spark)
+        for folder, last_used in list(self._last_used.items()):
+            if folder.name in in_use:
+                self._last_used[folder] = self.number
+            elif self.number - last_used >= kept:
+                folder.discard()
+                del self._last_used[folder]
+            elif math.isinf(kept):
+                del self._last_used[folder]
 
     @contextmanager
     def publish(self, **facts: Any) -> Iterator[Location]:
@@ -70,9 +94,9 @@ def by_days(spark: SparkSession, ts: str) -> str:
     return f"floor({day_number(ts)} / {partition_days(spark)})"
 
 
-def by_series(spark: SparkSession) -> str:
-    """A partitioning that keeps each series together."""
-    return f"pmod(xxhash64({', '.join(SERIES)}), {series_buckets(spark)})"
+def by_series(spark: SparkSession, n_rows: int | None = None) -> str:
+    """A partitioning that keeps each series together, for a table of about so many rows if that is known."""
+    return f"pmod(xxhash64({', '.join(SERIES)}), {series_buckets(spark, n_rows)})"
 
 
 class PartitionedTable:
@@ -92,17 +116,25 @@ class PartitionedTable:
     def _folders_by_partition(self) -> dict[str, list[str]]:
         return self.versions.record.get("partitions", {})
 
+    @property
+    def is_empty(self) -> bool:
+        return not self._folders_by_partition
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which the given rows or keys belong."""
         return [f"part={row.part}" for row in pick(rows, part=self.partitioning).distinct().collect()]
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows as of now, of all partitions or the given ones. Later commits do not affect them."""
+    def read(self, partitions: Iterable[str] | None = None, written_after: int = 0) -> DataFrame:
+        """The rows as of now, of all partitions or the given ones. Later commits do not affect them.
+
+        ``written_after`` skips the files of the commits up to that number.
+        """
         stored = self._folders_by_partition
         paths = [
             (self.versions.root / folder / partition).path
             for partition in (stored if partitions is None else partitions)
             for folder in stored.get(partition, [])
+            if int(folder[1:].partition("-")[0]) > written_after
         ]
         if not paths:
             return local_table(self.spark, [], self.schema)
@@ -110,7 +142,7 @@ class PartitionedTable:
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions in which the given rows or keys belong."""
-        return self.read(self.partitions_of(rows) if self._folders_by_partition else [])
+        return self.read([] if self.is_empty else self.partitions_of(rows))
 
     def overwrite(self, rows: DataFrame, **facts: Any) -> None:
         self._commit(rows, {}, facts)

@@ -11,10 +11,12 @@ from hourcast.operators.cleaning import apply_repairs, plan_repairs
 from hourcast.operators.revisions import (
     CITY_DATE,
     HOUR,
+    SERIES_DATE,
     city_days,
     city_hour_moments,
     current_reports,
     day_on_day_errors,
+    open_stretches,
     pool_moments,
     repair_messages,
 )
@@ -22,7 +24,7 @@ from hourcast.operators.validation import hourly_series, invalid_rows
 from hourcast.schema import COUNTS, MESSAGE_SCHEMA, REPORT_SCHEMA, SERIES, SERIES_SCHEMA, VALUE_SCHEMA, Schema
 from hourcast.sources.messages import append_unseen, quarantine_table
 from hourcast.sources.scratch import materialize
-from hourcast.sources.versions import PartitionedTable, by_days
+from hourcast.sources.versions import PartitionedTable, by_days, by_series
 from hourcast.streaming.job import LiveJob
 
 _LOG_SCHEMA = {**MESSAGE_SCHEMA, **REPORT_SCHEMA}
@@ -30,6 +32,12 @@ _CITY_DATE_SCHEMA = {"city_id": "bigint", "rental_date": "date"}
 _SLOT_SCHEMA = {"city_id": "bigint", "user_type": "string", "weekday": "int", "hr": "int"}
 _MEAN_SCHEMA = {"n": "bigint", "mean": "double"}
 _EXTREMES_SCHEMA = {"min_users": "bigint", "max_users": "bigint"}
+_INTACT_SCHEMA = {
+    **SERIES_SCHEMA,
+    "rental_date": "date",
+    "first_intact": "timestamp_ntz",
+    "last_intact": "timestamp_ntz",
+}
 
 
 class FeedIngest(LiveJob):
@@ -175,28 +183,39 @@ class SeasonalProfile(FeedView):
 class CleanSeries(FeedView):
     """Every station's gap-filled hourly series.
 
-    Nothing is carried past a stored report that was complete in itself. Cleaning therefore resumes
-    at the last such report before the first date that the batch touches, not at the series' start.
+    A small table notes each series' dates with their first and last complete report. From it alone follows
+    which stretches a batch can change, and only the partitions of those are read from the log and the table.
     """
 
-    schema = {**REPORT_SCHEMA, "is_filled": "boolean", "is_intact": "boolean"}
+    schema = {**REPORT_SCHEMA, "is_filled": "boolean"}
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.dates = PartitionedTable(spark, f"{root}/dates", _INTACT_SCHEMA, by_series(spark))
 
     def partitioning(self):
         return by_days(self.spark, "ts")
 
     def affected(self, messages):
-        return aggregate(messages, SERIES, first_date=date_of("min(ts)"))
+        return pick(messages, *SERIES, rental_date=date_of("ts")).distinct()
 
     def update(self, keys):
-        stored, series = self.table.read(), list(SERIES)
-        settled = stored.where("is_intact").join(keys, series).where(f"{date_of('ts')} < first_date")
-        anchors = materialize(keys.join(aggregate(settled, series, anchor="max(ts)"), series, "left"))
-
-        is_open = "anchor IS NULL OR ts > anchor"
-        messages = self.log.read().join(anchors, series).where(f"anchor IS NULL OR ts >= {date_of('anchor')}")
-        cleaned = hourly_series(materialize(current_reports(messages))).pipe(plan_repairs).pipe(apply_repairs)
-        revised = cleaned.apply(lambda rows, layout: layout.lookup(rows, anchors)).where(is_open)
-        self.table.replace(pick(stored.join(anchors, series).where(is_open), *HOUR), revised)
-
-    def read(self):
-        return self.table.read().drop("is_intact")
+        if self.dates.is_empty and not self.table.is_empty:
+            keys = materialize(self.affected(self.log.read()))
+        known = self.dates.read_near(keys).join(keys, list(SERIES), "left_semi")
+        stretches = materialize(open_stretches(known, keys))
+        stretch, is_inside = [*SERIES, "stretch"], "(after IS NULL OR ts > after) AND (before IS NULL OR ts < before)"
+
+        def within_stretches(table: PartitionedTable) -> DataFrame:
+            rows = derive(table.read_near(pick(stretches, ts="rental_date")), rental_date=date_of("ts"))
+            return rows.join(stretches, list(SERIES_DATE))
+
+        reports = materialize(current_reports(within_stretches(self.log), "stretch"))
+        cleaned = hourly_series(reports, stretch).pipe(plan_repairs).pipe(apply_repairs)
+        bounds = stretches.drop("rental_date").distinct()
+        revised = materialize(cleaned.apply(lambda rows, layout: layout.lookup(rows, bounds)).where(is_inside))
+        self.table.replace(pick(within_stretches(self.table).where(is_inside), *HOUR), revised)
+
+        intact = derive(revised.where("is_intact"), rental_date=date_of("ts"))
+        extent = aggregate(intact, SERIES_DATE, first_intact="min(ts)", last_intact="max(ts)")
+        self.dates.replace(keys, keys.join(extent, list(SERIES_DATE), "left"))

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from hourcast.frames import local_table
 from hourcast.queries.plain_sql import statement
@@ -160,3 +160,16 @@ def stop_at_commit(root: str) -> Iterator[None]:
 
     with patch.object(Versions, "commit", interrupted):
         yield
+
+
+@contextmanager
+def partitions_opened() -> Iterator[set[str]]:
+    """Collect ``<table>/part=<n>`` for every stored partition that a block opens."""
+    opened, parquet = set(), DataFrameReader.parquet
+
+    def watched(reader: DataFrameReader, *paths: str) -> DataFrame:
+        opened.update("/".join(path.split("/")[-3::2]) for path in paths if "/part=" in path)
+        return parquet(reader, *paths)
+
+    with patch.object(DataFrameReader, "parquet", watched):
+        yield opened

@@ -10,8 +10,10 @@ from hourcast.sources.tables import stream_table
 from hourcast.streaming import feed
 from tests.support import (
     assert_same_rows,
+    at,
     column,
     message,
+    partitions_opened,
     read_rows,
     run_sql,
     setting,
@@ -76,3 +78,18 @@ def test_single_late_messages_revise_and_delete_stored_rows(spark, tmp_path, nam
         job.absorb(local_table(spark, batch, TABLE_SCHEMAS["rental_feed"]))
         arrived += batch
         assert_same_rows(job.read(), run_sql(write_tables(tmp_path, rental_feed=arrived), name))
+
+
+def test_corrections_open_only_the_dates_around_them(spark, tmp_path):
+    arrived = [message(hour, 0, hour) for hour in range(24 * 30) if hour // 24 != 11]
+    late = [message(9000, 1, 24 * 11 - 1, guest_users=999), message(9001, 1, 24 * 25, psi=None)]
+    with setting(spark, PARTITION_DAYS, 1):
+        job = feed.CleanSeries(spark, f"{tmp_path}/out")
+    job.absorb(local_table(spark, arrived, TABLE_SCHEMAS["rental_feed"]))
+    with partitions_opened() as opened:
+        job.absorb(local_table(spark, late, TABLE_SCHEMAS["rental_feed"]))
+
+    near = local_table(spark, ({"ts": at(24 * day)} for day in (9, 10, 11, 12, 24, 25, 26)), {"ts": "timestamp_ntz"})
+    by_date = {name.split("/")[1] for name in opened if not name.startswith("dates/")}
+    assert by_date == set(job.table.partitions_of(near))
+    assert_same_rows(job.read(), run_sql(write_tables(tmp_path, rental_feed=arrived + late), "stream_clean_series"))
