@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourcast.operators import distributions, relationships, rollups, sequences, stationarity
+from hourcast.operators import anomalies, distributions, relationships, rollups, sequences, stationarity
 from hourcast.plans.history import History
 from hourcast.schema import SERIES, USER_TYPES
 from hourcast.sources.tables import read_table
@@ -24,6 +24,12 @@ def city_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.city_hours(station_hours, read_table(spark, data_dir, "cities"))
 
 
+def unusual_demand_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the dates on which a city's demand departs from its usual level for the weekday, such as holidays."""
+    station_hours = History.load(spark, data_dir).cleaned.pipe(rollups.last_per_hour)
+    return anomalies.unusual_city_days(station_hours.apply(anomalies.usual_totals))
+
+
 def event_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a raw activity log into gap-free hourly series of active users, labelled for forecasting."""
     return rollups.active_user_hours(read_table(spark, data_dir, "events"))
