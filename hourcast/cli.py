@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.models.features import FeatureStore
 from hourcast.models.grids import FAMILIES, QUICK_GRIDS, THOROUGH_GRIDS, Grid, read_grids
+from hourcast.models.search import SEARCH_DRAWS, SEARCH_FOLDS
+from hourcast.operators.cleaning import clean_hours
+from hourcast.operators.validation import hourly_series
 from hourcast.plans.day_ahead import Scorer, publish_day_ahead
 from hourcast.plans.end_to_end import ForecastProject
 from hourcast.plans.history import History
-from hourcast.queries import catalogue, exploration
+from hourcast.plans.promotion import LiveModels
+from hourcast.queries import catalogue, exploration, learning
 from hourcast.session import session_builder
 from hourcast.sources.files import Location
 from hourcast.sources.snapshot import read_series_csv
@@ -38,13 +42,16 @@ _OPTIONS = {
     "csv": {"help": "a CSV file with the stations' header"},
     "--data": {"default": "data", "help": "folder with the input tables (default: %(default)s)"},
     "--project": {"required": True, "help": "folder for the uploads, features, models and scores"},
+    "--models": {"required": True, "help": "folder for the merged history and the releases of the models"},
     "--out": {"required": True, "help": "folder for the output"},
     "--keep": {"help": "folder for what the query's job stores, if it stores anything"},
     "--save": {"help": "new folder for the result as Parquet"},
     "--uploads": {"help": "folder of CSV files under city_id=N/station_id=N, instead of the uploads table"},
-    "--families": {"nargs": "+", "choices": FAMILIES, "default": FAMILIES, "help": "the families to compare"},
-    "--family": {"choices": FAMILIES, "help": "use this family's tuned models instead of the winners"},
+    "--families": {"nargs": "+", "default": FAMILIES, "help": "the tuned families to compare (default: %(default)s)"},
+    "--family": {"help": "use this family's tuned models instead of the winners"},
     "--grids": {"choices": BUILT_IN_GRIDS, "help": "search built-in grids instead of the grids table"},
+    "--folds": {"type": int, "default": SEARCH_FOLDS, "help": "folds of the search (default: %(default)s)"},
+    "--draws": {"type": int, "default": SEARCH_DRAWS, "help": "settings to try per grid (default: %(default)s)"},
     "--narrow": {"action": "store_true", "help": "widen the grids, then narrow them until the settings settle"},
     "--every": {"help": "keep running at this interval, such as '5 minutes', instead of stopping when drained"},
 }
@@ -65,7 +72,8 @@ def _models(spark: SparkSession, args: argparse.Namespace) -> tuple[FeatureStore
 
 def run(spark, args):
     """Ingest, preprocess, tune and evaluate, skipping the stages that are up to date."""
-    return ForecastProject(spark, args.project).run(_uploads(spark, args), _grids(spark, args), args.families)
+    project, effort = ForecastProject(spark, args.project), {"folds": args.folds, "draws": args.draws}
+    return project.run(_uploads(spark, args), _grids(spark, args), args.families, **effort)
 
 
 def ingest(spark, args):
@@ -90,7 +98,7 @@ def preprocess_history(spark, args):
 
 def tune(spark, args):
     """Search the grids on the project's features, and save the best model of every family."""
-    ForecastProject(spark, args.project).tune(_grids(spark, args), args.narrow)
+    ForecastProject(spark, args.project).tune(_grids(spark, args), args.narrow, args.folds, args.draws)
 
 
 def evaluate(spark, args):
@@ -106,6 +114,17 @@ def forecast(spark, args):
     return publish_day_ahead(cleaned, weather, Scorer.load(*_models(spark, args)), args.out).read()
 
 
+def retrain(spark, args):
+    """Merge the feed, retrain, and make each new model live if it beats the one that is."""
+    return learning.retrain_and_promote(spark, args.data, args.models)
+
+
+def forecast_live(spark, args):
+    """Publish the 24 hours after each station's merged history, using the models that retrain made live."""
+    live, weather = LiveModels(spark, args.models), read_table(spark, args.data, "weather_forecasts")
+    return publish_day_ahead(hourly_series(live.history().read()).pipe(clean_hours), weather, live, args.out).read()
+
+
 def explore(spark, args):
     """Write the exploratory study, and show the account of what cleaning did."""
     return exploration.explore_demand(spark, args.data, args.out)
@@ -137,14 +156,16 @@ def query(spark, args):
 
 
 _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], DataFrame | None], list[str]] = {
-    run: ["--data", "--project", "--uploads", "--grids", "--families"],
+    run: ["--data", "--project", "--uploads", "--grids", "--folds", "--draws", "--families"],
     ingest: ["--data", "--project", "--uploads"],
     import_csv: ["csv", "--data"],
     preprocess: ["--project"],
     preprocess_history: ["--data", "--project"],
-    tune: ["--data", "--project", "--grids", "--narrow"],
+    tune: ["--data", "--project", "--grids", "--folds", "--draws", "--narrow"],
     evaluate: ["--project", "--families"],
     forecast: ["--data", "--project", "--out", "--family"],
+    retrain: ["--data", "--models"],
+    forecast_live: ["--data", "--models", "--out"],
     explore: ["--data", "--out"],
     follow_feed: ["table", "--data", "--out", "--every"],
     follow_weather: ["--data", "--project", "--out", "--family", "--every"],

@@ -35,9 +35,15 @@ class FeatureStore:
     def _names(self) -> dict:
         return (self.folder / "names.json").read_json()
 
-    @property
+    @cached_property
+    def features(self) -> DataFrame:
+        """The ``position`` and ``name`` of every model feature."""
+        return self.spark.read.schema("position bigint, name string").parquet((self.folder / "feature_names").path)
+
+    @cached_property
     def feature_names(self) -> tuple[str, ...]:
-        return tuple(self._names["features"])
+        """The names as a list, for MLlib's vectors and models, which hold something per feature anyway."""
+        return tuple(self.features.toArrow().sort_by("position")["name"].to_pylist())
 
     @property
     def label_names(self) -> tuple[str, ...]:
@@ -67,8 +73,8 @@ class FeatureStore:
 
 def with_feature_vector(rows: DataFrame, feature_names: Sequence[str]) -> DataFrame:
     """Add the MLlib vector ``features``. Baseline and unseen levels, which have no name in it, are all zeros."""
-    columns = list(NUMERIC_FEATURES.values())
-    if indicators := list(feature_names[len(columns) :]):
+    columns = [NUMERIC_FEATURES[name] for name in feature_names if name in NUMERIC_FEATURES]
+    if indicators := [name for name in feature_names if name not in NUMERIC_FEATURES]:
         encoder = CountVectorizerModel.from_vocabulary(indicators, "levels", "one_hot")
         rows = encoder.transform(derive(rows, levels=level_names()))
         columns.append("one_hot")

@@ -1,13 +1,11 @@
-"""The three model families as MLlib estimators, and fitted models that can be saved and reloaded."""
+"""The model families as MLlib estimators, and fitted models that can be saved and reloaded."""
 
 import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
@@ -21,7 +19,7 @@ from pyspark.sql import DataFrame
 from hourcast.concurrency import map_concurrently
 from hourcast.frames import derive
 from hourcast.models.features import with_feature_vector
-from hourcast.models.grids import BOOSTING, FOREST, LASSO, SEED, Candidate, check_families
+from hourcast.models.grids import BOOSTING, FAMILIES, FOREST, LASSO, SEED, Candidate, check_families
 from hourcast.operators.scoring import with_counts
 from hourcast.schema import USER_TYPES, UserType
 from hourcast.sources.files import Location
@@ -44,7 +42,7 @@ def _forest(
     max_depth=7,
     min_samples_split=2,
     min_impurity_decrease=0.0,
-    max_features=None,
+    max_features="sqrt",
     bootstrap=1,
 ) -> Estimator:
     return RandomForestRegressor(
@@ -52,8 +50,12 @@ def _forest(
         maxDepth=int(max_depth),
         # MLlib bounds the two children of a split, not the node that is split.
         minInstancesPerNode=math.ceil(min_samples_split / 2),
+        # The threshold is on a split's gain times its share of the rows, and MLlib bounds each on its own.
+        # A log change has a variance of about 1, so neither factor can be less than their product. The
+        # bound on the share is what keeps a tree from growing with the rows.
         minInfoGain=min_impurity_decrease,
-        featureSubsetStrategy=f"{max_features:f}" if max_features else "sqrt",
+        minWeightFractionPerNode=min(min_impurity_decrease, 0.49),
+        featureSubsetStrategy=max_features if isinstance(max_features, str) else f"{max_features:f}",
         bootstrap=bool(bootstrap),
         seed=SEED,
     )
@@ -67,10 +69,11 @@ def _boosting(
         maxIter=int(n_estimators),
         maxDepth=int(max_depth),
         # The learning rate is a share of the residual, but MLlib fits each tree to twice the residual.
+        # It starts from a first tree at full weight, to which the rate does not apply.
         stepSize=learning_rate / 2,
         subsamplingRate=subsample,
         minInstancesPerNode=max(math.ceil(min_child_weight), 1),
-        # gamma bounds the total gain of a split, and MLlib the gain per row.
+        # gamma bounds the total gain of a split, and MLlib the gain per row; they agree at the root.
         minInfoGain=gamma / n_rows,
         seed=SEED,
     )
@@ -80,6 +83,16 @@ _ESTIMATORS = {LASSO: _lasso, FOREST: _forest, BOOSTING: _boosting}
 _MODEL_CLASSES = {LASSO: LinearRegressionModel, FOREST: RandomForestRegressionModel, BOOSTING: GBTRegressionModel}
 
 
+def _estimator(candidate: Candidate, n_rows: int) -> Estimator:
+    """The candidate's learner, reading ``features`` and its user type's label and writing ``prediction``."""
+    settings, supplied = dict(candidate.settings), candidate.regressor
+    if supplied is None:
+        return _ESTIMATORS[candidate.family](n_rows, **settings).setLabelCol(candidate.user.label)
+    settings |= {"featuresCol": "features", "labelCol": candidate.user.label, "predictionCol": "prediction"}
+    params = {supplied.getParam(name): value for name, value in settings.items()}
+    return supplied.copy({param: param.typeConverter(value) for param, value in params.items()})
+
+
 @dataclass(frozen=True)
 class Forecaster:
     """A fitted model of one user type's log change. Without fitting rows, it predicts no change."""
@@ -98,9 +111,8 @@ class Forecaster:
         # Long boosting runs cut their lineage in the shared checkpoint folder.
         checkpoint_root(rows.sparkSession)
         try:
-            estimator = _ESTIMATORS[candidate.family](n_rows, **dict(candidate.settings))
-            return cls(candidate, tuple(feature_names), estimator.setLabelCol(candidate.user.label).fit(rows))
-        except (Py4JJavaError, PySparkException) as error:
+            return cls(candidate, tuple(feature_names), _estimator(candidate, n_rows).fit(rows))
+        except Exception as error:
             raise ModelError(f"Fitting {name} failed") from error
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
@@ -124,8 +136,12 @@ def save_forecasters(forecasters: Sequence[Forecaster], folder: Location) -> Non
 
     def save(forecaster: Forecaster) -> None:
         home = folder / forecaster.candidate.user.name / forecaster.candidate.family
-        if forecaster.model is not None:
-            forecaster.model.save((home / "model").path)
+        model, supplied = forecaster.model, forecaster.candidate.regressor
+        # A pipeline records the class of its stage, so it can be loaded without knowing that.
+        if supplied is not None:
+            Pipeline(stages=[supplied]).save((home / "regressor").path)
+        if model is not None:
+            (model if supplied is None else PipelineModel([model])).save((home / "model").path)
         (home / "about.json").create_json(
             {
                 "settings": dict(forecaster.candidate.settings),
@@ -146,10 +162,19 @@ def _about(folder: Location, user: UserType, family: str) -> dict:
 
 def saved_candidates(folder: Location, families: Sequence[str] | None = None) -> list[Candidate]:
     """The settings of the saved models of the given families, or of all saved models."""
+
+    def candidate(user: UserType, family: str) -> Candidate:
+        settings = tuple(_about(folder, user, family)["settings"].items())
+        if family in FAMILIES:
+            return Candidate(user, family, settings)
+        (regressor,) = Pipeline.load((folder / user.name / family / "regressor").path).getStages()
+        return Candidate(user, family, settings, regressor)
+
+    saved = {user: (folder / user.name).names() for user in USER_TYPES}
     return [
-        Candidate(user, family, tuple(_about(folder, user, family)["settings"].items()))
-        for user in USER_TYPES
-        for family in ((folder / user.name).names() if families is None else check_families(families))
+        candidate(user, family)
+        for user, names in saved.items()
+        for family in (names if families is None else check_families(families, names))
     ]
 
 
@@ -159,7 +184,7 @@ def load_forecasters(folder: Location, families: Sequence[str] | None = None) ->
     def load(candidate: Candidate) -> Forecaster:
         about = _about(folder, candidate.user, candidate.family)
         path = (folder / candidate.user.name / candidate.family / "model").path
-        model = _MODEL_CLASSES[candidate.family].load(path) if about["is_fitted"] else None
+        model = _MODEL_CLASSES.get(candidate.family, PipelineModel).load(path) if about["is_fitted"] else None
         return Forecaster(candidate, tuple(about["features"]), model)
 
     return map_concurrently(folder.spark, load, saved_candidates(folder, families))
@@ -173,5 +198,10 @@ def forecast(rows: DataFrame, feature_names: Sequence[str], forecasters: Sequenc
     for forecaster in forecasters:
         forecaster.check_features(feature_names)
         rows = forecaster.predict(rows, forecaster.candidate.user.predicted_change)
+    return finish_forecast(rows.drop("features"))
+
+
+def finish_forecast(predicted: DataFrame) -> DataFrame:
+    """Turn both user types' predicted changes into counts and their total. Rows without lags get nulls."""
     changes = {user.predicted_change: f"nvl2({user.lag}, {user.predicted_change}, NULL)" for user in USER_TYPES}
-    return with_counts(derive(rows, **changes)).drop("features")
+    return with_counts(derive(predicted, **changes))

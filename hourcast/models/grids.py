@@ -2,9 +2,12 @@
 
 import math
 import random
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+from numbers import Real
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
 from hourcast.frames import text
@@ -14,28 +17,36 @@ SEED = 42
 
 LASSO, FOREST, BOOSTING = FAMILIES = ("lassor", "rfr", "xgbr")
 
+Value = float | str | bool
+
 
 class GridError(ValueError):
     """A search space, or a choice of families, cannot be used."""
 
 
+def is_number(value: Value | None) -> bool:
+    """Whether a value lies on a scale, unlike a name or a switch."""
+    return isinstance(value, Real) and not isinstance(value, bool)
+
+
+def _shown(value: Value) -> str:
+    return f"{value:.15g}" if is_number(value) else str(value)
+
+
 @dataclass(frozen=True)
 class Domain:
-    """The values that a parameter can take, and by what factor a wide search strays from a guess.
-
-    ``is_size`` marks a parameter that buys accuracy with fitting time.
-    """
+    """The numbers and ``names`` that a parameter can take, and by what factor a wide search strays from a guess."""
 
     low: float
     high: float = math.inf
     is_whole: bool = False
     wide_factor: float = 1.5
-    is_size: bool = False
+    names: tuple[str, ...] = ()
 
-    def __contains__(self, value: float | None) -> bool:
-        if value is None or not math.isfinite(value):
-            return False
-        return self.low <= value <= self.high and (not self.is_whole or value == int(value))
+    def __contains__(self, value: Value | None) -> bool:
+        if not is_number(value):
+            return value in self.names
+        return math.isfinite(value) and self.low <= value <= self.high and (not self.is_whole or value == int(value))
 
     def nearest(self, value: float) -> float:
         """The allowed value closest to the given one, to three significant digits."""
@@ -44,10 +55,7 @@ class Domain:
 
 
 _SHARE = Domain(1e-6, 1)
-_TREES = {
-    "n_estimators": Domain(1, is_whole=True, is_size=True),
-    "max_depth": Domain(1, 30, is_whole=True, is_size=True),
-}
+_TREES = {"n_estimators": Domain(1, is_whole=True), "max_depth": Domain(1, 30, is_whole=True)}
 
 PARAMETERS: dict[str, dict[str, Domain]] = {
     LASSO: {"alpha": Domain(0, wide_factor=10)},
@@ -55,7 +63,7 @@ PARAMETERS: dict[str, dict[str, Domain]] = {
         **_TREES,
         "min_samples_split": Domain(2, is_whole=True, wide_factor=2),
         "min_impurity_decrease": Domain(0, wide_factor=10),
-        "max_features": _SHARE,
+        "max_features": Domain(1e-6, 1, names=("sqrt", "log2", "onethird", "all")),
         "bootstrap": Domain(0, 1, is_whole=True, wide_factor=1),
     },
     BOOSTING: {
@@ -74,33 +82,50 @@ class Candidate:
 
     user: UserType
     family: str
-    settings: tuple[tuple[str, float], ...] = ()
+    settings: tuple[tuple[str, Value], ...] = ()
+    regressor: Estimator | None = field(default=None, compare=False)
 
     def describe(self) -> str:
-        return ", ".join(f"{name}={value:.15g}" for name, value in self.settings)
+        return ", ".join(f"{name}={_shown(value)}" for name, value in self.settings)
 
 
 @dataclass(frozen=True)
 class Grid:
-    """The values to try for one user type and family. Each parameter's first value is its default."""
+    """The values to try for one user type and family. Each parameter's first value is its default.
+
+    A family of one's own is any ``pyspark.ml`` ``regressor`` that can be saved, under a new name. Its
+    parameters are the regressor's own.
+    """
 
     user: UserType
     family: str
-    values: Mapping[str, Sequence[float]]
+    values: Mapping[str, Sequence[Value]]
+    regressor: Estimator | None = field(default=None, compare=False)
 
     def __post_init__(self):
+        if (self.family in FAMILIES) != (self.regressor is None) or not re.fullmatch(r"[A-Za-z][\w-]*", self.family):
+            raise GridError(f"{self.family!r} must be one of {', '.join(FAMILIES)}, or a new name with a regressor")
         for name, options in self.values.items():
-            domain = PARAMETERS[self.family].get(name)
-            if not domain or not options or any(option not in domain for option in options):
+            if not options or not self._accepts(name, options):
                 raise GridError(f"Unusable grid for {self.user.name}, {self.family}: {name} = {options}")
 
+    def domain(self, name: str) -> Domain | None:
+        """What a parameter can take, which is known only for the built-in families."""
+        return PARAMETERS.get(self.family, {}).get(name)
+
+    def _accepts(self, name: str, options: Sequence[Value]) -> bool:
+        if self.regressor is not None:
+            return self.regressor.hasParam(name)
+        return all(option in (self.domain(name) or ()) for option in options)
+
     def default(self) -> Candidate:
-        return self._candidate(0)
+        return self._numbered(0)
 
-    def draw(self, count: int, seed: int = SEED) -> list[Candidate]:
-        """So many distinct combinations, or all there are, without listing the whole grid."""
-        size = math.prod(len(set(options)) for options in self.values.values())
-        return [self._candidate(number) for number in random.Random(seed).sample(range(size), min(count, size))]
+    def draw(self, count: int | None, seed: int = SEED) -> list[Candidate]:
+        """So many distinct combinations without listing the grid, or all there are in the listed order."""
+        numbers = range(math.prod(len(set(options)) for options in self.values.values()))
+        takes_all = count is None or count >= len(numbers)
+        return list(map(self._numbered, numbers if takes_all else random.Random(seed).sample(numbers, count)))
 
     def cover(self, seed: int = SEED) -> list[Candidate]:
         """The default, then a Latin hypercube: as few combinations as try every other value once."""
@@ -111,20 +136,31 @@ class Grid:
             name: [first, *dice.sample([*others, *[first] * count][: count - 1], count - 1)]
             for name, (first, *others) in options.items()
         }
-        rows = (tuple((name, float(column[row])) for name, column in columns.items()) for row in range(count))
-        return [Candidate(self.user, self.family, settings) for settings in rows]
+        return [self._candidate({name: column[row] for name, column in columns.items()}) for row in range(count)]
 
     def describe(self) -> str:
-        listed = ((name, ", ".join(f"{value:.15g}" for value in self.values[name])) for name in sorted(self.values))
-        return ", ".join(f"{name}=[{options}]" for name, options in listed)
+        listed = ", ".join(f"{name}=[{', '.join(map(_shown, self.values[name]))}]" for name in sorted(self.values))
+        return listed + describe_regressor(self.regressor)
 
-    def _candidate(self, number: int) -> Candidate:
-        settings = []
+    def _numbered(self, number: int) -> Candidate:
+        settings = {}
         for name in sorted(self.values):
             options = list(dict.fromkeys(self.values[name]))
             number, choice = divmod(number, len(options))
-            settings.append((name, float(options[choice])))
-        return Candidate(self.user, self.family, tuple(settings))
+            settings[name] = options[choice]
+        return self._candidate(settings)
+
+    def _candidate(self, settings: Mapping[str, Value]) -> Candidate:
+        plain = tuple((name, float(value) if is_number(value) else value) for name, value in settings.items())
+        return Candidate(self.user, self.family, plain, self.regressor)
+
+
+def describe_regressor(regressor: Estimator | None) -> str:
+    """The class of a supplied regressor and what was set on it, so that a change to either is noticed."""
+    if regressor is None:
+        return ""
+    fixed = (f"{param.name}={regressor.getOrDefault(param)}" for param in regressor.params if regressor.isSet(param))
+    return f" on {type(regressor).__name__}({', '.join(fixed)})"
 
 
 # A search space for a first look: a few shallow trees, the same for both user types.
@@ -189,11 +225,17 @@ THOROUGH_GRIDS = [
 ]
 
 
-def check_families(families: Sequence[str]) -> list[str]:
-    """The chosen families in a fixed order."""
-    if not families or not set(families) <= set(FAMILIES):
-        raise GridError(f"Choose one or more of the families {', '.join(FAMILIES)}, not {list(families)}")
-    return [family for family in FAMILIES if family in families]
+def family_order(family: str) -> tuple[int, str]:
+    """Sorts the built-in families from the quickest to the slowest, and then any others by name."""
+    return FAMILIES.index(family) if family in FAMILIES else len(FAMILIES), family
+
+
+def check_families(families: Sequence[str], supplied: Collection[str] = ()) -> list[str]:
+    """The chosen families, which are built in or among the ``supplied`` ones, in a fixed order."""
+    known = sorted({*FAMILIES, *supplied}, key=family_order)
+    if not families or not set(families) <= set(known):
+        raise GridError(f"Choose one or more of the families {', '.join(known)}, not {list(families)}")
+    return [family for family in known if family in families]
 
 
 def read_grids(table: DataFrame) -> list[Grid]:

@@ -11,7 +11,7 @@ from hourcast.concurrency import map_concurrently
 from hourcast.frames import aggregate, cached, derive, pick
 from hourcast.models.features import FeatureStore, with_feature_vector
 from hourcast.models.forecasters import Forecaster
-from hourcast.models.grids import FAMILIES, Candidate
+from hourcast.models.grids import Candidate, family_order
 from hourcast.operators.splits import PAST_WARMUP
 from hourcast.schema import SERIES, USER_TYPES
 
@@ -19,6 +19,9 @@ from hourcast.schema import SERIES, USER_TYPES
 _MIN_TASK_ROWS = 25_000
 _MAX_TASK_ROWS = 1_000_000
 
+# Between those bounds, the number of tasks and their size grow at the same rate.
+_ROWS_PER_TASK_SQUARED = 8_000
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -57,33 +60,40 @@ class TrainingSet:
 
         trials = [(candidate, fold) for candidate in scores for fold in range(1, folds + 1)]
         # The slowest fits start first, so that none of them is left to run alone at the end.
-        trials.sort(key=lambda trial: (FAMILIES.index(trial[0].family), trial[1]), reverse=True)
+        trials.sort(key=lambda trial: (family_order(trial[0].family), trial[1]), reverse=True)
         return dict(zip(trials, map_concurrently(self.rows.sparkSession, run, trials)))
 
 
+def task_count(n_rows: int) -> int:
+    """How many tasks share the rows. MLlib draws per task, so this depends on nothing but their number."""
+    balanced = math.ceil(math.sqrt(n_rows / _ROWS_PER_TASK_SQUARED))
+    return max(min(n_rows // _MIN_TASK_ROWS, balanced), math.ceil(n_rows / _MAX_TASK_ROWS), 1)
+
+
 @contextmanager
-def training_set(store: FeatureStore, folded: DataFrame | None = None) -> Iterator[TrainingSet]:
+def training_set(
+    store: FeatureStore, folded: DataFrame | None = None, feature_names: Sequence[str] | None = None
+) -> Iterator[TrainingSet]:
     """Hold training rows that are placed in folds, by default all fitting rows, for the length of a block.
 
-    Rows are dealt out and ordered by series and position. That balances the tasks whatever the sizes
-    of the series, and the random draws of a fit depend neither on the files nor on a task's retries.
+    Rows are dealt out and ordered by series and position. That balances the tasks whatever the sizes of
+    the series, and the random draws of a fit depend neither on the files, the cluster nor a task's retries.
     """
     rows = derive(store.fitting_rows, fold="0", fold_pos="pos") if folded is None else folded
-    n_rows = rows.count()
-    cores = store.spark.sparkContext.defaultParallelism
-    tasks = max(min(n_rows // _MIN_TASK_ROWS, cores), math.ceil(n_rows / _MAX_TASK_ROWS), 1)
+    names, tasks = tuple(feature_names or store.feature_names), task_count(rows.count())
     dealt = rows.repartition(tasks, *SERIES, "pos").sortWithinPartitions(*SERIES, "pos")
     vectors = pick(
-        with_feature_vector(dealt, store.feature_names),
+        with_feature_vector(dealt, names),
         "features",
         "pos",
         "fold",
         "fold_pos",
+        "daypart",
         *(column for user in USER_TYPES for column in (user.name, user.lag, user.label)),
     )
     with cached(vectors):
         sizes = aggregate(vectors, ["fold"], n=f"count_if({PAST_WARMUP})").collect()
-        yield TrainingSet(vectors, store.feature_names, {row.fold: row.n for row in sizes})
+        yield TrainingSet(vectors, names, {row.fold: row.n for row in sizes})
 
 
 def fit_forecasters(store: FeatureStore, candidates: Sequence[Candidate]) -> list[Forecaster]:

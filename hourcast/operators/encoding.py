@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from hourcast.frames import aggregate, derive, fan_out, pick, text
+from hourcast.frames import aggregate, derive, fan_out, local_table, pick, text
 from hourcast.functions.calendar import daypart
 from hourcast.functions.numeric import NOISE
 from hourcast.functions.values import wind_flag
@@ -35,8 +35,9 @@ NUMERIC_FEATURES = {
     **{name: name for name in INTERACTIONS},
 }
 
-# A model holds something for every feature, so there is a limit to how many it can take.
-MAX_INDICATORS = 100_000
+# Indicators that are features. The calendar bounds some; weather is free text, so nothing bounds the others.
+KEPT_CALENDAR = "status = 'kept' AND variable != 'weather'"
+KEPT_WEATHER = "status = 'kept' AND variable = 'weather'"
 
 # Calendar numbers have at most two digits, so padding makes text order agree with their values.
 _LEVEL_ORDER = "IF(variable IN ('weather', 'daypart'), level, lpad(level, 2, '0'))"
@@ -71,14 +72,20 @@ def fit_vocabulary(hours: DataFrame) -> DataFrame:
     )
 
 
-def list_features(vocabulary: DataFrame) -> list[str]:
-    """The names of the model features in their fixed order: the numeric ones, then the kept indicators."""
-    kept = pick(vocabulary.where("status = 'kept'"), "variable", "indicator", place=_LEVEL_ORDER)
-    indicators = kept.limit(MAX_INDICATORS + 1).collect()
-    if len(indicators) > MAX_INDICATORS:
-        raise ValueError(f"Over {MAX_INDICATORS} indicators; map the weather labels to fewer classes first")
-    indicators.sort(key=lambda row: (list(VARIABLES).index(row.variable), row.place))
-    return [*NUMERIC_FEATURES, *(row.indicator for row in indicators)]
+def number_features(vocabulary: DataFrame) -> DataFrame:
+    """Every model feature's ``name`` and ``position`` from 0: the numeric ones, then the kept indicators."""
+    numeric = [{"name": name, "section": 0, "place": f"{place:03d}"} for place, name in enumerate(NUMERIC_FEATURES)]
+    indicators = pick(
+        vocabulary.where("status = 'kept'"),
+        name="indicator",
+        section=f"array_position(array({', '.join(map(text, VARIABLES))}), variable)",
+        place=_LEVEL_ORDER,
+    )
+    names = local_table(vocabulary.sparkSession, numeric, dict(indicators.dtypes)).unionByName(indicators)
+    ordered = Groups.of(derive(names, list="'features'"), ["list"]).apply(
+        lambda rows, layout: layout.look_back(rows, ["section", "place"], sums={"position": "1"})
+    )
+    return pick(ordered, "position", "name")
 
 
 def with_wind(scaled: DataFrame) -> DataFrame:
@@ -97,9 +104,8 @@ def with_indicator_list(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     The calendar has 48 levels, which go into the plan as constants. Weather labels are free text
     and have no such bound, so they are joined.
     """
-    kept = vocabulary.where("status = 'kept'")
-    calendar = kept.where("variable != 'weather'").collect()
-    weather = pick(kept.where("variable = 'weather'"), weather="level", weather_indicator="indicator")
+    calendar = vocabulary.where(KEPT_CALENDAR).collect()
+    weather = pick(vocabulary.where(KEPT_WEATHER), weather="level", weather_indicator="indicator")
 
     def indicator(variable: str, column: str) -> str:
         if variable == "weather":

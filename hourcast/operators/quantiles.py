@@ -34,8 +34,8 @@ def tally(values: DataFrame, by: Sequence[str]) -> Groups:
     return Groups.of(materialize(aggregate(values, [*by, "value"], weight="count(value)")), by)
 
 
-def _quantile(p: float) -> str:
-    """The value at position p * (n - 1) in sorted order, interpolated between its neighbours."""
+def quantile(p: float) -> str:
+    """An aggregate for :func:`summarize`: the value at position p * (n - 1) in sorted order, interpolated."""
     position = f"{p}D * (total_weight - 1)"
     below, above = (f"max(IF(rank <= {side}({position}), double(value), NULL))" for side in ("floor", "ceil"))
     return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
@@ -53,7 +53,7 @@ def summarize(tallies: DataFrame, layout: Layout, **more: str) -> DataFrame:
         mean="try_divide(max(total), sum(weight))",
         std="IF(sum(weight) > 1, sqrt(sum(weight * deviation * deviation) / (sum(weight) - 1)), NULL)",
         min_value="double(min(value))",
-        **{name: _quantile(p) for name, p in QUARTILES.items()},
+        **{name: quantile(p) for name, p in QUARTILES.items()},
         max_value="double(max(value))",
         **more,
     )

@@ -10,6 +10,7 @@ from hourcast.models.features import FeatureStore
 from hourcast.models.forecasters import Forecaster, forecast, load_forecasters
 from hourcast.operators.layout import Groups
 from hourcast.operators.outlook import LAGS, next_hours, outlook_inputs
+from hourcast.plans.promotion import LiveModels
 from hourcast.schema import SERIES, SERIES_SCHEMA, USER_TYPES
 from hourcast.sources.files import Location
 from hourcast.sources.scratch import materialize, scratch_scope
@@ -47,7 +48,9 @@ def forecast_table(spark: SparkSession, root: str) -> PartitionedTable:
     return PartitionedTable(spark, root, {**STEP_SCHEMA, **PREDICTION_SCHEMA}, by_days(spark, "ts"))
 
 
-def publish_day_ahead(cleaned: Groups, weather_forecasts: DataFrame, scorer: Scorer, root: str) -> PartitionedTable:
+def publish_day_ahead(
+    cleaned: Groups, weather_forecasts: DataFrame, scorer: Scorer | LiveModels, root: str
+) -> PartitionedTable:
     """Forecast the day after each cleaned series ends. Stored forecasts of other hours are left alone."""
     table = forecast_table(weather_forecasts.sparkSession, root)
     with scratch_scope():

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,8 @@ from hourcast.concurrency import run_concurrently
 from hourcast.frames import local_table
 from hourcast.models.features import FeatureStore
 from hourcast.models.forecasters import saved_candidates
-from hourcast.models.grids import FAMILIES, Grid, check_families
-from hourcast.models.search import narrowing_search, random_search
+from hourcast.models.grids import FAMILIES, Grid, check_families, describe_regressor
+from hourcast.models.search import SEARCH_DRAWS, SEARCH_FOLDS, narrowing_search, random_search
 from hourcast.operators.scoring import METRICS
 from hourcast.operators.validation import hourly_series
 from hourcast.plans.evaluate import Evaluation, evaluate
@@ -43,12 +44,14 @@ class ForecastProject:
         self.spark = spark
         self.root = root
 
-    def run(self, uploads: DataFrame, grids: Sequence[Grid], families: Sequence[str] = FAMILIES) -> DataFrame:
-        """Bring every stage up to date, and return the :meth:`outcome`."""
-        check_families(families)
+    def run(
+        self, uploads: DataFrame, grids: Sequence[Grid], families: Sequence[str] = FAMILIES, **search: Any
+    ) -> DataFrame:
+        """Bring every stage up to date, and return the :meth:`outcome`. Further arguments go to :meth:`tune`."""
+        check_families(families, [grid.family for grid in grids])
         self.ingest(uploads)
         self.preprocess()
-        self.tune(grids)
+        self.tune(grids, **search)
         self.evaluate(families)
         return self.outcome()
 
@@ -67,17 +70,22 @@ class ForecastProject:
         """Build features from a raw table instead. This always runs, as a table has no version."""
         preprocess(raw, f"{self.root}/features")
 
-    def tune(self, grids: Sequence[Grid], narrow: bool = False) -> None:
-        """Search the grids on the current features, once or in narrowing passes."""
-        search = narrowing_search if narrow else random_search
+    def tune(
+        self, grids: Sequence[Grid], narrow: bool = False, folds: int = SEARCH_FOLDS, draws: int | None = SEARCH_DRAWS
+    ) -> None:
+        """Search the grids on the current features, by so many random draws or in narrowing passes."""
+        search = narrowing_search if narrow else partial(random_search, draws=draws)
         space = sorted(f"{grid.user.name}/{grid.family}: {grid.describe()}" for grid in grids)
-        made_from = [self._version("features"), search.__name__, space]
-        self._stage("tuned", made_from, lambda **out: tune(self.features(), grids, search=search, **out))
+        made_from = [self._version("features"), "narrowing" if narrow else draws, folds, space]
+        self._stage("tuned", made_from, lambda **out: tune(self.features(), grids, search=search, folds=folds, **out))
 
     def evaluate(self, families: Sequence[str] = FAMILIES) -> None:
         """Compare the given families with their tuned settings."""
         candidates = saved_candidates(self.tuned_models(), families)
-        settings = [f"{each.user.name}/{each.family}: {each.describe()}" for each in candidates]
+        settings = [
+            f"{each.user.name}/{each.family}: {each.describe()}{describe_regressor(each.regressor)}"
+            for each in candidates
+        ]
         made_from = [self._version("features"), settings]
         self._stage("evaluation", made_from, lambda **out: evaluate(self.features(), candidates, **out))
 
@@ -85,9 +93,9 @@ class ForecastProject:
         """One row: how much data each stage kept, which families won, and their holdout scores."""
         uploads, features, evaluation = self.uploads(), self.features(), self.evaluation()
         tables = {"n_files": uploads.ledger(), "n_accepted": uploads.accepted(), "n_fit": features.fitting_rows}
+        tables["n_features"] = features.features
         row = {
             **dict(zip(tables, run_concurrently(self.spark, *(table.count for table in tables.values())))),
-            "n_features": len(features.feature_names),
             "guest_model": evaluation.winners[GUEST.name],
             "registered_model": evaluation.winners[REGISTERED.name],
             **evaluation.holdout,

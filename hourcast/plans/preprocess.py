@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from hourcast.concurrency import map_concurrently, run_concurrently
 from hourcast.frames import pick
 from hourcast.models.features import FeatureStore
-from hourcast.operators.encoding import NUMERIC_FEATURES, VARIABLES, SeriesStatistics, fit_vocabulary, list_features
+from hourcast.operators.encoding import NUMERIC_FEATURES, VARIABLES, SeriesStatistics, fit_vocabulary, number_features
 from hourcast.operators.layout import Groups, Layout
 from hourcast.operators.outlook import LAGS
 from hourcast.operators.scaling import fit_profile, fit_scales, scale_profile
@@ -64,8 +64,8 @@ def prepare_features(series: Groups, root: str, rejected: DataFrame | None = Non
             lambda: None if rejected is None else write_table(rejected, (folder / "rejected").path),
         )
         vocabulary = write_table(fit_vocabulary(rows), (folder / "vocabulary").path)
-        names = {"features": list_features(vocabulary), "labels": LABELS, "schema": ddl(dict(rows.dtypes))}
-        (folder / "names.json").create_json(names)
+        number_features(vocabulary).write.parquet((folder / "feature_names").path)
+        (folder / "names.json").create_json({"labels": LABELS, "schema": ddl(dict(rows.dtypes))})
     return FeatureStore(folder)
 
 

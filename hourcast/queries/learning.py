@@ -1,28 +1,36 @@
 """Fit, tune, compare and apply the learned models."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourcast.concurrency import run_concurrently
 from hourcast.frames import derive, fan_out, pick, text
+from hourcast.models.ablation import ablate
 from hourcast.models.backtest import backtest, backtest_set, forecast_test_rows, score_total, select_winners
 from hourcast.models.diagnostics import compare_reloaded, weather_impact
 from hourcast.models.features import FeatureStore
 from hourcast.models.forecasters import forecast, load_forecasters
 from hourcast.models.grids import BOOSTING, FAMILIES, FOREST, LASSO, Candidate, Grid, default_candidates, read_grids
-from hourcast.models.lasso import city_lassos, list_coefficients, penalty_path, pooled_lassos
-from hourcast.models.search import narrowing_search, search_set
+from hourcast.models.intervals import RANGE_COLUMNS, calibrate, with_ranges
+from hourcast.models.lasso import city_lassos, list_all_coefficients, list_coefficients, penalty_path, pooled_lassos
+from hourcast.models.ridge import RIDGE_ALPHAS, Ridge
+from hourcast.models.search import SEARCH_DRAWS, SEARCH_FOLDS, narrowing_search, random_search, search_set
 from hourcast.models.training import fit_forecasters
 from hourcast.operators.outlook import LAGS
 from hourcast.operators.scoring import PREDICTIONS
+from hourcast.operators.splits import BACKTEST_FOLDS
+from hourcast.plans.custom_model import assess_family
 from hourcast.plans.day_ahead import Scorer, publish_day_ahead
 from hourcast.plans.end_to_end import ForecastProject
 from hourcast.plans.evaluate import evaluate
 from hourcast.plans.history import History
 from hourcast.plans.preprocess import prepare_features
+from hourcast.plans.promotion import LiveModels
 from hourcast.plans.tune import publish_models, tune
 from hourcast.schema import CITY, COUNTS, GUEST, REGISTERED, SERIES, USER_TYPES
-from hourcast.sources.scratch import materialize, scratch_path
+from hourcast.sources.scratch import scratch_path
 from hourcast.sources.tables import read_table, use_all_cores
 from hourcast.sources.versions import Versions
 
@@ -39,12 +47,12 @@ def _defaults(spark: SparkSession, data_dir: str, families: Sequence[str] = FAMI
     return default_candidates(_grids(spark, data_dir), families)
 
 
-def _family_forecast(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
-    candidates, store = _defaults(spark, data_dir, [family]), _features(spark, data_dir)
+def _forecast_by_user_type(candidates: Sequence[Candidate], store: FeatureStore) -> DataFrame:
     cases = (
         {
             "user_type": text(user.name),
             "ts": "ts",
+            "daypart": "daypart",
             "users": user.name,
             "users_lag": user.lag,
             "label": user.label,
@@ -57,11 +65,14 @@ def _family_forecast(spark: SparkSession, data_dir: str, family: str) -> DataFra
     return fan_out(forecasts, [*SERIES, "pos"], cases)
 
 
+def _family_forecast(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
+    return _forecast_by_user_type(_defaults(spark, data_dir, [family]), _features(spark, data_dir)).drop("daypart")
+
+
 def lasso_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one lasso per user type over all stations, to show which features it keeps."""
     store = _features(spark, data_dir)
-    terms = list_coefficients(pooled_lassos(store), store.feature_names, "user_type", "n_fit", "objective")
-    return pick(terms, "user_type", "term", "coefficient", "n_fit", "objective")
+    return list_all_coefficients(pooled_lassos(store), store)
 
 
 def lasso_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +81,13 @@ def lasso_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lasso_per_city(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Fit and test a lasso for every city and user type, and write their coefficients to a table."""
-    store = _features(spark, data_dir)
-    lassos = materialize(city_lassos(store))
+    """Fit and test a lasso for every city and user type, and write their coefficients to a table.
+
+    A weather indicator that the table does not list for a city has the coefficient 0 there.
+    """
+    lassos = city_lassos(_features(spark, data_dir))
     with Versions(spark, out or scratch_path(spark)).publish() as folder:
-        list_coefficients(lassos, store.feature_names, "city_id", "user_type").write.parquet(folder.path)
+        list_coefficients(lassos, "city_id", "user_type", "is_converged").write.parquet(folder.path)
     return pick(
         lassos, "city_id", "user_type", "n_fit", "objective", "n_nonzero", "n_held_out AS n_scored", "mse", "zero_mse"
     )
@@ -90,6 +103,21 @@ def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _family_forecast(spark, data_dir, BOOSTING)
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put a 95% range around every boosted forecast, from backtest errors in the same part of the day."""
+    candidates, store = _defaults(spark, data_dir, [BOOSTING]), _features(spark, data_dir)
+    forecasts, calibration = run_concurrently(
+        spark, lambda: _forecast_by_user_type(candidates, store), lambda: calibrate(store, candidates)
+    )
+    return pick(with_ranges(forecasts, calibration), *forecasts.columns, *RANGE_COLUMNS)
+
+
+def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what each group of features is worth, by refitting the lasso and the boosted trees without it."""
+    candidates = _defaults(spark, data_dir, [LASSO, BOOSTING])
+    return ablate(_features(spark, data_dir), candidates)
+
+
 def backtest_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit and score all three families on three expanding folds, in user counts."""
     candidates = _defaults(spark, data_dir)
@@ -112,10 +140,12 @@ def holdout_city_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_total(forecast_test_rows(store, fit_forecasters(store, candidates)), CITY)
 
 
-def tune_models(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def tune_models(
+    spark: SparkSession, data_dir: str, out: str | None = None, folds: int = SEARCH_FOLDS, draws: int = SEARCH_DRAWS
+) -> DataFrame:
     """Try random settings of every family on time-ordered folds, and save the best model of each."""
-    grids = _grids(spark, data_dir)
-    return tune(_features(spark, data_dir), grids, out or scratch_path(spark))
+    grids, search = _grids(spark, data_dir), partial(random_search, draws=draws)
+    return tune(_features(spark, data_dir), grids, out or scratch_path(spark), search, folds)
 
 
 def narrow_search_grids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +167,28 @@ def evaluate_models(
     return evaluate(_features(spark, data_dir), candidates, out or scratch_path(spark)).summary()
 
 
+def evaluate_custom_model(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    grids: Sequence[Grid] | None = None,
+    folds: int = BACKTEST_FOLDS,
+    draws: int | None = None,
+) -> DataFrame:
+    """Tune, backtest, save, reload and score a regressor of your own, by default ridge regression.
+
+    ``grids`` holds the regressor, its name and the values to try, once per user type.
+    """
+    grids = grids or [Grid(user, "ridge", {"alpha": RIDGE_ALPHAS}, Ridge()) for user in USER_TYPES]
+    return assess_family(_features(spark, data_dir), grids, out or scratch_path(spark), folds, draws)
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Retrain the boosted trees with the feed merged in, and make each live only if it beats the saved one."""
+    raw, feed = (read_table(spark, data_dir, name) for name in ("rental_hours", "rental_feed"))
+    return LiveModels(spark, out or scratch_path(spark)).retrain(raw, feed, _defaults(spark, data_dir, [BOOSTING]))
+
+
 def reload_models_predict(
     spark: SparkSession, data_dir: str, out: str | None = None, families: Sequence[str] = (LASSO, BOOSTING)
 ) -> DataFrame:
@@ -155,10 +207,11 @@ def forecast_weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_ahead_forecast(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Train and save boosted trees, then forecast and publish each station's next 24 hours with them."""
-    candidates, store = _defaults(spark, data_dir, [BOOSTING]), _features(spark, data_dir)
+    candidates, history = _defaults(spark, data_dir, [BOOSTING]), History.load(spark, data_dir)
+    store = prepare_features(history.series, scratch_path(spark))
     saved = publish_models(spark, fit_forecasters(store, candidates), scratch_path(spark))
-    cleaned, weather = History.load(spark, data_dir).cleaned, read_table(spark, data_dir, "weather_forecasts")
-    return publish_day_ahead(cleaned, weather, Scorer.load(store, saved), out or scratch_path(spark)).read()
+    weather = read_table(spark, data_dir, "weather_forecasts")
+    return publish_day_ahead(history.cleaned, weather, Scorer.load(store, saved), out or scratch_path(spark)).read()
 
 
 def forecast_end_to_end(

@@ -9,6 +9,14 @@ from hourcast.session import session_builder
 from hourcast.sources.tables import read_table
 from tests.awkward import write_awkward_tables
 
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g"
+
+
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
 
 def pytest_addoption(parser):
     parser.addoption("--slow", action="store_true", help="also run every query in every scenario")
@@ -27,6 +35,8 @@ def spark():
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        # Thousands of tiny jobs fill the default code cache, and gain nothing from a concurrent collector.
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving, on which no result may depend.
         .config("spark.sql.session.timeZone", "America/New_York")
@@ -38,12 +48,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -9,8 +9,9 @@ from hourcast.operators.targets import LABELS
 from hourcast.plans.preprocess import preprocess
 from hourcast.queries.features import feature_matrix
 from hourcast.schema import SERIES
+from hourcast.settings import MAX_GROUP_ROWS
 from tests.by_hand import feature_table, matrix
-from tests.support import assert_same_rows, column, raw_table, report
+from tests.support import assert_same_rows, column, raw_table, records, report, setting
 
 
 def test_each_side_is_read_from_its_own_files_and_invalid_rows_are_kept(spark, awkward_features):
@@ -44,7 +45,10 @@ def test_a_year_with_three_kinds_of_weather_has_eighty_features_and_no_leak(spar
     assert FeatureStore.open(spark, str(tmp_path)).folder == altered.folder
 
 
-def test_a_runaway_vocabulary_is_refused(awkward_features, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_INDICATORS", 10)
-    with pytest.raises(ValueError, match="indicators"):
-        encoding.list_features(awkward_features.vocabulary)
+def test_a_vocabulary_of_any_size_is_numbered_in_order(spark):
+    levels = spark.range(120_000).selectExpr("'weather' AS variable", "'R' || id AS level", "'kept' AS status")
+    with setting(spark, MAX_GROUP_ROWS, 50_000):
+        features = encoding.number_features(levels.selectExpr("*", "'weather_' || level AS indicator"))
+        rows = records(features, "position")
+    expected = [*encoding.NUMERIC_FEATURES, *sorted(f"weather_R{number}" for number in range(120_000))]
+    assert [(row["position"], row["name"]) for row in rows] == list(enumerate(expected))

@@ -34,12 +34,22 @@ def test_a_cover_starts_with_the_default_and_tries_every_value():
     }
 
 
-def test_grids_widen_within_their_domains_but_not_to_larger_models():
-    assert widen(GRID).values == {"max_depth": [4, 3, 2], "subsample": [0.9, 0.5, 0.7, 0.333, 1]}
+def test_grids_widen_both_ways_within_their_domains_unless_the_caller_sets_a_ceiling():
+    assert widen(GRID).values == {"max_depth": [4, 3, 2, 6], "subsample": [0.9, 0.5, 0.7, 0.333, 1]}
+    assert widen(GRID, {"max_depth": 5}).values["max_depth"] == [4, 3, 2, 5]
+    assert widen(Grid(GUEST, FOREST, {"n_estimators": [10, 12]})).values == {"n_estimators": [10, 12, 7, 18]}
+
+
+def test_features_per_split_can_be_named():
+    grid = widen(Grid(GUEST, FOREST, {"max_features": ["log2", "sqrt", 0.3]}))
+    assert grid.describe() == "max_features=[log2, sqrt, 0.3, 0.2, 0.45]"
+    assert narrow(grid, grid.default(), 1).values == {"max_features": ["log2"]}
+    with pytest.raises(GridError, match="max_features"):
+        Grid(GUEST, FOREST, {"max_features": ["most"]})
 
 
 def test_grids_narrow_within_the_wide_grid_and_down_to_a_point():
-    assert narrow(widen(GRID), GRID.default(), 1).values == {"max_depth": [4, 3], "subsample": [0.9, 0.735, 1]}
+    assert narrow(widen(GRID), GRID.default(), 1).values == {"max_depth": [4, 3, 5], "subsample": [0.9, 0.735, 1]}
     assert narrow(widen(GRID), GRID.default(), 20).cover() == [GRID.default()]
 
 

@@ -8,8 +8,9 @@ from hourcast import cli
 from hourcast.concurrency import map_concurrently
 from hourcast.models.grids import LASSO
 from hourcast.plans.explore import explore
+from hourcast.plans.promotion import LiveModels
 from hourcast.queries import catalogue
-from hourcast.queries.learning import forecast_end_to_end
+from hourcast.queries.learning import forecast_end_to_end, retrain_and_promote
 from hourcast.queries.plain_sql import has_statement
 from hourcast.schema import SOURCE_HEADERS
 from hourcast.sources.tables import read_table
@@ -80,7 +81,7 @@ def test_the_command_line_leads_from_one_csv_file_to_a_forecast(spark, tmp_path,
     with pytest.raises(FileNotFoundError, match="No finished output"):
         cli.main(["tune", *data, *project])
     cli.main(["preprocess-history", *data, *project])
-    cli.main(["tune", *data, *project, "--narrow"])
+    cli.main(["tune", *data, *project, "--narrow", "--folds", "1"])
     cli.main(["evaluate", *project, "--families", LASSO])
     cli.main(["forecast", *data, *project, "--out", f"{tmp_path}/forecasts"])
     assert "2024-01-16 00:00:00" in capsys.readouterr().out
@@ -89,6 +90,32 @@ def test_the_command_line_leads_from_one_csv_file_to_a_forecast(spark, tmp_path,
     assert records(spark.read.parquet(f"{tmp_path}/extent"))[0]["n_dates"] == 15
 
 
+def test_retraining_promotes_only_the_better_model_and_survives_a_stop(spark, tmp_path, capsys):
+    rows, out = rainy_spells(60), f"{tmp_path}/out"
+    # From day 20 on, rain drives guests away altogether, while the registered users never vary.
+    rows = [row | {"registered_users": 5} for row in rows]
+    later = [row | {"guest_users": 1} if row["weather"] == "rain" else row for row in rows[480:]]
+    feed = [{"message_id": number, "sent_at": START, **row} for number, row in enumerate(later)]
+    data_dir = write_tables(tmp_path, rental_hours=rows[:480], rental_feed=feed, search_grids=quick_grids())
+
+    with stop_at_commit(f"{out}/history/pending"), pytest.raises(InterruptedError):
+        retrain_and_promote(spark, data_dir, out)
+    (old,) = set(LiveModels(spark, out).releases().values())
+    assert len(old.forecasters) == 2
+
+    scores = records(retrain_and_promote(spark, data_dir, out), "user_type", "version")
+    sizes = [(row["version"], row["n_fit"], row["n_compared"]) for row in scores]
+    assert sizes == [("new", 1128, 288), ("old", 360, 288)] * 2
+    assert [row["is_live"] for row in scores] == [True, False, False, True]
+    assert scores[0]["mse"] < scores[1]["mse"] < scores[1]["zero_mse"]
+    assert [release == old for release in LiveModels(spark, out).releases().values()] == [False, True]
+
+    assert records(retrain_and_promote(spark, data_dir, out), "user_type", "version") == scores
+    assert Versions(spark, f"{out}/releases").number == 2
+    cli.main(["forecast-live", "--data", data_dir, "--models", out, "--out", f"{tmp_path}/forecasts"])
+    assert "2024-03-01 00:00:00" in capsys.readouterr().out
+
+
 def test_the_command_line_lists_every_query_with_its_purpose(capsys):
     cli.main(["list"])
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(catalogue())
@@ -116,4 +143,5 @@ def test_every_query_runs_on_empty_tables(spark, tmp_path):
         "reload_models_predict": 4,
         "forecast_weather_impact": 2,
         "forecast_end_to_end": 1,
+        "retrain_and_promote": 4,
     }

@@ -1,21 +1,29 @@
 """Learned forecasts: held-out accuracy, folds, search, selection, and saving and loading."""
 
 import csv
+import re
 from pathlib import Path
+from unittest.mock import PropertyMock, patch
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.regression import DecisionTreeRegressor
 
+from hourcast.models.backtest import backtest_set
 from hourcast.models.forecasters import ModelError, forecast, load_forecasters, saved_candidates
-from hourcast.models.grids import BOOSTING, FAMILIES, FOREST, LASSO, THOROUGH_GRIDS, Candidate
-from hourcast.models.search import SETTLING_MARGIN
+from hourcast.models.grids import BOOSTING, FAMILIES, FOREST, LASSO, THOROUGH_GRIDS, Candidate, Grid, GridError
+from hourcast.models.intervals import calibrate
+from hourcast.models.ridge import RIDGE_ALPHAS
+from hourcast.models.search import SETTLING_MARGIN, narrowing_search, search_set
 from hourcast.models.training import fit_forecasters
+from hourcast.plans.evaluate import evaluate
 from hourcast.plans.tune import publish_models
 from hourcast.queries import learning
 from hourcast.schema import COUNTS, GUEST, SERIES, USER_TYPES
 from hourcast.sources.versions import Versions
-from tests.by_hand import counts_from, feature_table, rmse
-from tests.support import assert_same_rows, records, run_sql
+from tests.by_hand import counts_from, feature_table, lasso_objective, matrix, rmse, solve_lasso
+from tests.support import assert_same_rows, records, run_sql, setting
 
 
 @pytest.fixture(autouse=True)
@@ -170,3 +178,133 @@ def test_forecast_weather_costs_little_accuracy(spark, sample_dir):
     for user, row in zip(USER_TYPES, records(learning.forecast_weather_impact(spark, sample_dir), "user_type")):
         assert (row["n_scored"], row["zero_mse"]) == (len(hours), pytest.approx(np.mean(hours[user.label] ** 2)))
         assert row["observed_mse"] < row["forecast_mse"] < row["zero_mse"]
+
+
+def test_narrowing_finds_a_depth_above_the_listed_ones(sample_features):
+    grid = Grid(GUEST, BOOSTING, {"max_depth": [2], "n_estimators": [1]})
+    with search_set(sample_features, 1) as training:
+        (settled,), _ = narrowing_search(training, [grid], 1, ceilings={"n_estimators": 1})
+    assert dict(settled.settings) == {"max_depth": 3, "n_estimators": 1}
+
+
+def test_the_caller_chooses_the_folds_and_draws(spark, awkward_dir):
+    trials = learning.tune_models(spark, awkward_dir, folds=1, draws=1).toPandas()
+    assert len(trials) == 6 and set(trials["fold"]) == set(trials["trial"]) == {1}
+
+
+def test_a_forest_is_the_same_whatever_parallelism_the_cluster_reports(spark, sample_features):
+    candidate = Candidate(GUEST, FOREST, (("n_estimators", 3), ("max_depth", 3), ("max_features", "log2")))
+
+    def splits(cores: int) -> list[str]:
+        reported = patch.object(SparkContext, "defaultParallelism", PropertyMock(return_value=cores))
+        with reported, setting(spark, "spark.sql.shuffle.partitions", cores):
+            (forest,) = fit_forecasters(sample_features, [candidate])
+        return [line for line in forest.model.toDebugString.splitlines() if "If" in line]
+
+    with patch("hourcast.models.training._MIN_TASK_ROWS", 5000):
+        assert splits(1) == splits(16)
+
+
+def test_the_impurity_threshold_keeps_deep_trees_from_growing_with_the_rows(sample_features):
+    thorough = next(grid for grid in THOROUGH_GRIDS if grid.family == FOREST).default()
+    settings = dict(thorough.settings) | {"n_estimators": 1}
+    with backtest_set(sample_features) as training:
+        candidate = Candidate(GUEST, FOREST, tuple(settings.items()))
+        quarter, whole = (training.fit(candidate, fold).model.totalNumNodes for fold in (1, None))
+    assert whole < 2 * quarter and whole < 2 / settings["min_impurity_decrease"]
+
+
+def test_ridge_is_chosen_and_scored_as_its_exact_solution_would_be(spark, sample_dir, sample_features):
+    rows, names = feature_table(sample_dir), sample_features.feature_names
+    fitting, test = rows.query("split == 'train' and pos > 24"), rows.query("split == 'test'")
+    from_the_end, block = fitting["n"] - fitting["pos"], (fitting["n"] - 24) // 4
+    result = learning.evaluate_custom_model(spark, sample_dir).toPandas()
+
+    def predict(fit, held_out, label: str, alpha: float):
+        x = matrix(fit, names)
+        centred = x - x.mean(axis=0)
+        weights = np.linalg.solve(centred.T @ centred + alpha * len(x) * np.eye(len(names)), centred.T @ fit[label])
+        return fit[label].mean() + (matrix(held_out, names) - x.mean(axis=0)) @ weights
+
+    def search_error(label: str, alpha: float) -> float:
+        folds = ((from_the_end >= k * block, (k - 1) * block <= from_the_end) for k in (1, 2, 3))
+        pairs = [(fitting[earlier], fitting[reached & ~earlier]) for earlier, reached in folds]
+        return np.mean([np.mean((predict(fit, val, label, alpha) - val[label]) ** 2) for fit, val in pairs])
+
+    for user in USER_TYPES:
+        own = result[result["user_type"] == user.name].set_index("stage")
+        error, alpha = min((search_error(user.label, alpha), alpha) for alpha in RIDGE_ALPHAS)
+        lag = test.groupby(list(SERIES))[user.name].shift(24)
+        expected = rmse(test[user.name], counts_from(lag, predict(fitting, test, user.label, alpha)))
+        assert sorted(own.index) == ["fold_1", "fold_2", "fold_3", "holdout"] and set(own["alpha"]) == {alpha}
+        assert own["search_mse"].iloc[0] == pytest.approx(error, rel=1e-6)
+        holdout = own.loc["holdout"]
+        assert (holdout.n_fit, holdout.n_scored, holdout.rmse) == (len(fitting), lag.count(), round(expected, 2))
+
+
+def test_any_mllib_regressor_is_tuned_saved_and_ranked_beside_the_built_in_ones(
+    spark, awkward_dir, awkward_features, tmp_path
+):
+    grids = [Grid(user, "tree", {"maxDepth": [1, 2, 3]}, DecisionTreeRegressor(maxBins=8)) for user in USER_TYPES]
+    assert learning.evaluate_custom_model(spark, awkward_dir, str(tmp_path), grids, folds=1, draws=2).count() == 4
+    saved = saved_candidates(Versions(spark, str(tmp_path)).current(), ["tree"])
+    assert [candidate.regressor.getMaxBins() for candidate in saved] == [8, 8]
+
+    candidates = [*saved, *(Candidate(user, LASSO, (("alpha", 100),)) for user in USER_TYPES)]
+    evaluation = evaluate(awkward_features, candidates, f"{tmp_path}/evaluation")
+    assert {row["model"] for row in evaluation.backtest} == {"tree", LASSO}
+    assert [each.candidate.family for each in load_forecasters(evaluation.folder)] == [
+        evaluation.winners[user.name] for user in USER_TYPES
+    ]
+    with pytest.raises(GridError, match="depth"):
+        Grid(GUEST, "tree", {"depth": [1]}, DecisionTreeRegressor())
+    with pytest.raises(ModelError, match=r"tree for guest_users \(maxDepth=-1\)"):
+        fit_forecasters(awkward_features, [Grid(GUEST, "tree", {"maxDepth": [-1]}, DecisionTreeRegressor()).default()])
+
+
+def test_calibration_takes_exact_percentiles_of_the_scored_residuals(awkward_dir, awkward_features):
+    # So heavy a penalty leaves only the intercept, which makes each fold's residuals easy to work out.
+    pools = calibrate(awkward_features, [Candidate(GUEST, LASSO, (("alpha", 1000),))]).toPandas()
+    train = awkward_features.rows.where("split = 'train'").toPandas()
+    label, block, residuals = train[GUEST.label], train["n_rows"] // 4, []
+    for start in (train["n_rows"] - k * block for k in (1, 2, 3)):
+        mean = label[train["pos"].between(25, start)].mean()
+        residuals += [(label - mean)[train["pos"].between(start + 25, start + block)]]
+    assert len(pools) == 5
+    for pool in pools.itertuples():
+        own = np.concatenate([part[train["daypart"] == pool.daypart] for part in residuals])
+        assert pool.n_residuals == len(own)
+        assert [pool.q_low, pool.q_high] == pytest.approx(np.percentile(own, [2.5, 97.5]))
+
+
+def test_forecast_ranges_cover_about_as_many_hours_as_they_promise(spark, sample_dir):
+    rows = learning.forecast_intervals(spark, sample_dir).toPandas()
+    assert len(rows) == 2 * len(feature_table(sample_dir).query("split == 'test' and pos > 24"))
+    for end in ("low", "high"):
+        assert (rows[f"{end}_users"] == counts_from(rows["users_lag"], rows["pred_diff"] + rows[f"q_{end}"])).all()
+    assert (rows["is_covered"] == rows["users"].between(rows["low_users"], rows["high_users"])).all()
+    inside = (rows["label"] - rows["pred_diff"]).between(rows["q_low"], rows["q_high"])
+    assert inside.groupby(rows["user_type"]).mean().between(0.88, 0.99).all()
+
+
+def test_ablation_refits_without_exactly_each_group(spark, awkward_dir, awkward_features):
+    groups = {
+        "none": "$^",
+        "profile": "^guest_|^register_",
+        "lags": "_lag$",
+        "weather": "^weather_|temperature|humidity|^wind|^psi|_humd$|_temp$",
+        "calendar": "^(hr|day|month|daypart)_",
+        "interactions": "^daypart_.*_",
+    }
+    fitting = feature_table(awkward_dir).query("split == 'train' and pos > 24")
+    result = learning.feature_group_ablation(spark, awkward_dir).toPandas()
+    with_all = result.query("dropped == 'none'").set_index(["user_type", "model"])["mse"]
+    assert len(result.drop_duplicates(["user_type", "model", "dropped"])) == len(result) == 24
+    for row in result.itertuples():
+        names = [name for name in awkward_features.feature_names if not re.search(groups[row.dropped], name)]
+        assert (row.n_features, row.n_fit) == (len(names), len(fitting))
+        assert row.mse_change == row.mse - with_all[row.user_type, row.model]
+        if row.model == LASSO:
+            (label,) = (user.label for user in USER_TYPES if user.name == row.user_type)
+            x, y = matrix(fitting, names), fitting[label].to_numpy()
+            assert row.objective == pytest.approx(lasso_objective(x, y, *solve_lasso(x, y, 0.001), 0.001), rel=1e-3)
