@@ -23,7 +23,7 @@ DISCOUNT = 0.75
 THRESHOLD = 0.3
 
 # Before any evidence, the odds against an expression being toxic grow by this factor with each of its words.
-_ODDS_AGAINST = 100
+_ODDS_AGAINST = 1000
 
 # The word before the start of a text. UTF-8 never uses its byte.
 _START = b"\xff "
@@ -123,16 +123,17 @@ def fit_class_models(sample: DataFrame, order: int = 2, discount: float = DISCOU
     toxic_share = sample.selectExpr("(count_if(label) + 0.5D) / (count(*) + 1)").first()[0]
     levels, specific = [], None
     for size, table in enumerate(tables, 1):
-        counts = table["seen"]
+        counts, shared = table["seen"], table["seen"].sum(axis=1)
         if size < order:
-            longer = tables[size]
-            counts = _sum_by(np.searchsorted(table["gram"], longer["ending"]), longer["seen"] > 0)
+            # A shorter n-gram counts once for each different word that it follows.
+            extends = np.searchsorted(table["gram"], tables[size]["ending"])
+            counts, shared = _sum_by(extends, tables[size]["seen"] > 0), np.bincount(extends)
         inherited = specific[np.searchsorted(levels[-1].grams, table["ending"])] if levels else 0
         specific = np.maximum(_specificity(table["docs"], toxic_share, size), inherited)
 
         # A class's own counts are scaled up to the size of the shared ones.
-        own = counts * (counts.sum() / np.maximum(counts.sum(axis=0), 1))
-        blended = specific[:, None] * own + ((1 - specific) * counts.sum(axis=1))[:, None]
+        own = counts * (shared.sum() / np.maximum(counts.sum(axis=0), 1))
+        blended = specific[:, None] * own + ((1 - specific) * shared)[:, None]
         contexts, node = np.unique(table["context"], return_inverse=True)
         discounted = np.maximum(blended - discount, 0) / np.maximum(_sum_by(node, blended), discount)[node]
         backoff = 1 - _sum_by(node, discounted)
@@ -217,11 +218,14 @@ def fit_toxicity(
     return ToxicityModel(fit_class_models(sample.rows, order), Calibration.fit(ratios, labels == 1, prior))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text"):
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text"
+) -> DataFrame:
     """Add ``score``, the chance that a text is toxic, its ``log_likelihood_ratio`` per word, and ``predicted``.
 
     ``predicted`` is 1 from ``threshold`` upwards and otherwise 0. A text without words scores 0 and has no ratio.
     """
     shared = share(docs.sparkSession, model)
     scores = map_texts(lambda texts: shared.value.score(texts), "score double, log_likelihood_ratio double", utf8(text))
-    return with_fields(with_fields(docs, scores), F.struct((F.col("score") >= threshold).cast("int").alias("predicted")))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return with_fields(with_fields(docs, scores), F.struct(predicted))
