@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hourcast.frames import aggregate, derive, local_table, pick, union_all
+from hourcast.frames import aggregate, derive, pick, union_all
 from hourcast.llm.columns import named, unused_name, utf8
 from hourcast.llm.components import LINK_SCHEMA, connected_components, stars
 from hourcast.llm.joins import salted_join
@@ -31,7 +31,6 @@ BUCKET_SIZE = 2048
 
 _BLOCK = 65_535
 _BUCKET = ["ring", "start", "shared"]
-_CHAIN_SCHEMA = {"ring": "bigint", "start": "int", "open": "bigint"}
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
@@ -90,7 +89,9 @@ def _link_buckets(buckets: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
     return stars(np.concatenate(left).view(np.int64), np.concatenate(right).view(np.int64))
 
 
-def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE):
+def link_fingerprints(
+    distinct: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE
+) -> DataFrame:
     """Links that connect the values of ``fingerprint`` exactly as all pairs within ``max_distance`` would.
 
     The members of a crowded bucket differ only in the bits that its key leaves open, so those bits form a
@@ -101,8 +102,10 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, buc
     budgets = chain_budgets(max_distance)
     segments, key_length = len(budgets), budgets.count(0)
 
-    def open_bits(ring: int, start: int) -> int:
-        return ring & ~int(chain_masks(ring, start, segments).view(np.int64)[key_length - 1])
+    def open_bits(ring: int) -> str:
+        """For each start, the bits of the ring that the key leaves open."""
+        keys = (chain_masks(ring, start, segments).view(np.int64)[key_length - 1] for start in range(segments))
+        return f"array({', '.join(f'{ring & ~int(key)}L' for key in keys)})"
 
     def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -111,8 +114,8 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, buc
 
     pending, rings, links = pick(distinct, "fingerprint", ring="-1L"), [-1], []
     while rings:
-        chains = [{"ring": r, "start": s, "open": open_bits(r, s)} for r in rings for s in range(segments)]
-        keyed = pending.join(F.broadcast(local_table(distinct.sparkSession, chains, _CHAIN_SCHEMA)), "ring")
+        by_ring = ", ".join(f"{ring}L, {open_bits(ring)}" for ring in rings)
+        keyed = pick(pending, "*", f"posexplode(map({by_ring})[ring]) AS (start, open)")
         keyed = derive(keyed, shared="fingerprint & ~open")
         sizes = aggregate(keyed, [*_BUCKET, "open"], size="count(*)")
         crowded = materialize(sizes.where(f"size > {bucket_size} AND bit_count(open) >= {segments}"))
@@ -126,13 +129,13 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, buc
     return union_all(links)
 
 
-def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE):
+def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Add ``first`` to rows of ``(member, fingerprint)``: the least member that a path of links reaches.
 
     Equal fingerprints are merged beforehand, so a flood of copies costs no more than one document.
     """
     classes = materialize(aggregate(prints, ["fingerprint"], first="min(member)"))
-    roots = connected_components(link_fingerprints(classes, max_distance, bucket_size))
+    roots = connected_components(link_fingerprints(classes, max_distance))
     roots = roots.unionByName(pick(roots, "root", node="root").distinct()).withColumnRenamed("node", "fingerprint")
     firsts = aggregate(roots.join(classes, "fingerprint"), ["root"], first="min(first)")
     reached = salted_join(roots, materialize(firsts), ["root"]).drop("root")

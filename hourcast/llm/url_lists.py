@@ -101,11 +101,11 @@ def judge_captures(
     intervals = materialize(derive(levelled, cell=cells))
 
     # A capture tries only the depths of host and path, and the lengths of cell, that the lists use.
-    shapes = [list(shape) for shape in intervals.select(*_SHAPE).distinct().collect()]
+    shapes = ", ".join(f"array{tuple(shape)}" for shape in intervals.select(*_SHAPE).distinct().collect())
     visit, decided = unused_name("visit"), unused_name("decided")
     parts = {**_address(named(url)), "at": _instant(captures, fetched_at)}
     keyed = captures.withColumn(visit, F.struct(*(column.alias(name) for name, column in parts.items())))
-    tries = keyed.select(visit, f"{visit}.*", F.explode(F.from_json(F.lit(str(shapes)), "array<array<int>>")).alias("shape"))
+    tries = pick(keyed, visit, f"{visit}.*", shape=f"explode(CAST(array({shapes}) AS array<array<int>>))")
     tries = tries.where("shape[0] <= size(labels) AND shape[1] <= size(segments) AND at IS NOT NULL")
     probes = pick(
         tries, visit, "at", rule=_rule("shape[0]", "shape[1]"), level="shape[2]", cell="shiftright(at, 4 * shape[2])"
