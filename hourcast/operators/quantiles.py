@@ -34,18 +34,29 @@ def tally(values: DataFrame, by: Sequence[str]) -> Groups:
     return Groups.of(materialize(aggregate(values, [*by, "value"], weight="count(value)")), by)
 
 
+def _position(p: float) -> str:
+    return f"{p}D * (total_weight - 1)"
+
+
+def _neighbours(p: float) -> list[str]:
+    """Aggregates: the values on either side of position p * (n - 1) in sorted order."""
+    return [f"max(IF(rank <= {side}({_position(p)}), double(value), NULL))" for side in ("floor", "ceil")]
+
+
 def quantile(p: float) -> str:
     """An aggregate for :func:`summarize`: the value at position p * (n - 1) in sorted order, interpolated."""
-    position = f"{p}D * (total_weight - 1)"
-    below, above = (f"max(IF(rank <= {side}({position}), double(value), NULL))" for side in ("floor", "ceil"))
-    return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
+    below, above = _neighbours(p)
+    return f"{below} + ({above} - {below}) * max({_position(p)} % 1)"
+
+
+def _ranked(tallies: DataFrame, layout: Layout) -> DataFrame:
+    totals = {"total_weight": "weight", "total": "weight * double(value)"}
+    return layout.look_back(tallies, ["value"], sums={"rank": "weight"}, totals=totals)
 
 
 def summarize(tallies: DataFrame, layout: Layout, **more: str) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles per group, and any further aggregates."""
-    totals = {"total_weight": "weight", "total": "weight * double(value)"}
-    rows = layout.look_back(tallies, ["value"], sums={"rank": "weight"}, totals=totals)
-    rows = derive(rows, deviation="value - try_divide(total, total_weight)")
+    rows = derive(_ranked(tallies, layout), deviation="value - try_divide(total, total_weight)")
     return aggregate(
         rows,
         layout.keys,
@@ -78,15 +89,26 @@ def summarize_columns(rows: DataFrame, layout: Layout, columns: Sequence[str]) -
     return aggregate(summarize(tallies, by_column, n_rows="sum(n_rows)"), layout.keys, n_rows="max(n_rows)", **picks)
 
 
+def _with_fences(quartiles: DataFrame) -> DataFrame:
+    reach = f"{FENCE_RANGES}D * (q3 - q1)"
+    return derive(quartiles, fence_low=f"q1 - {reach}", fence_high=f"q3 + {reach}")
+
+
 def fences(tallies: DataFrame, layout: Layout) -> DataFrame:
     """:func:`summarize`, with the bounds beyond which a value is an outlier."""
-    reach = f"{FENCE_RANGES}D * (q3 - q1)"
-    return derive(summarize(tallies, layout), fence_low=f"q1 - {reach}", fence_high=f"q3 + {reach}")
+    return _with_fences(summarize(tallies, layout))
 
 
 def box_statistics(tallies: DataFrame, layout: Layout) -> DataFrame:
     """The numbers behind a box plot. Whiskers end at the furthest values inside the fences."""
-    rows = layout.lookup(tallies, fences(tallies, layout))
+    around = {f"{name}_{side}": call for name, p in QUARTILES.items() for side, call in enumerate(_neighbours(p))}
+    rows = derive(
+        layout.attach(_ranked(tallies, layout), **around),
+        n="total_weight",
+        mean="try_divide(total, total_weight)",
+        **{name: f"{name}_0 + ({name}_1 - {name}_0) * ({_position(p)} % 1)" for name, p in QUARTILES.items()},
+    )
+    rows = _with_fences(rows)
     rows = derive(rows, inside=f"value >= fence_low - {NOISE}D AND value <= fence_high + {NOISE}D")
     return aggregate(
         rows,
