@@ -20,7 +20,7 @@ from hourcast.queries import catalogue, exploration, learning
 from hourcast.session import session_builder
 from hourcast.sources.files import Location
 from hourcast.sources.snapshot import read_series_csv
-from hourcast.sources.tables import read_table, stream_table
+from hourcast.sources.tables import only_series, read_table, stream_table
 from hourcast.sources.uploads import read_upload_folder
 from hourcast.streaming import feed
 from hourcast.streaming.scoring import LiveForecasts
@@ -44,6 +44,7 @@ _OPTIONS = {
     "--project": {"required": True, "help": "folder for the uploads, features, models and scores"},
     "--models": {"required": True, "help": "folder for the merged history and the releases of the models"},
     "--out": {"required": True, "help": "folder for the output"},
+    "--series": {"help": "read only the series that meet a condition, such as 'city_id = 7'"},
     "--keep": {"help": "folder for what the query's job stores, if it stores anything"},
     "--save": {"help": "new folder for the result as Parquet"},
     "--uploads": {"help": "folder of CSV files under city_id=N/station_id=N, instead of the uploads table"},
@@ -151,7 +152,8 @@ def query(spark, args):
     function = catalogue()[args.name]
     if args.keep and "out" not in inspect.signature(function).parameters:
         raise SystemExit(f"{args.name} stores nothing of its own; use --save to keep its result")
-    result = function(spark, args.data, **({"out": args.keep} if args.keep else {}))
+    with only_series(args.series):
+        result = function(spark, args.data, **({"out": args.keep} if args.keep else {}))
     return result.write.parquet(args.save) if args.save else result
 
 
@@ -169,7 +171,7 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], DataFrame | None],
     explore: ["--data", "--out"],
     follow_feed: ["table", "--data", "--out", "--every"],
     follow_weather: ["--data", "--project", "--out", "--family", "--every"],
-    query: ["name", "--data", "--keep", "--save"],
+    query: ["name", "--data", "--series", "--keep", "--save"],
 }
 
 

@@ -1,14 +1,38 @@
 """Plain Parquet tables. The inputs are files or folders named ``<table>.parquet`` in one data folder."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hourcast.schema import TABLE_SCHEMAS, conform, ddl
+from hourcast.schema import SERIES, TABLE_SCHEMAS, conform, ddl
 from hourcast.sources.files import Location
 
+_SERIES_CONDITION: ContextVar[str | None] = ContextVar("series_condition", default=None)
+
+
+@contextmanager
+def only_series(condition: str | None) -> Iterator[None]:
+    """Within a block, read only the series that meet a condition on ``city_id`` and ``station_id``.
+
+    Unlike a filter on a query's result, this also reaches the scans that measure groups and fit models.
+    """
+    token = _SERIES_CONDITION.set(condition)
+    try:
+        yield
+    finally:
+        _SERIES_CONDITION.reset(token)
+
+
+def _wanted(table: DataFrame) -> DataFrame:
+    condition = _SERIES_CONDITION.get()
+    return table.where(condition) if condition and set(SERIES) <= set(table.columns) else table
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, checking it against its declared schema."""
-    return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), TABLE_SCHEMAS[name], name)
+    return _wanted(conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), TABLE_SCHEMAS[name], name))
 
 
 def stream_table(
@@ -20,7 +44,7 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern, so a lone file is named by a pattern.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if table.is_file() else table.path)
+    return _wanted(reader.parquet(f"{data_dir}/{{{name}.parquet}}" if table.is_file() else table.path))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

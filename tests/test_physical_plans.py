@@ -4,7 +4,12 @@ import re
 
 import pytest
 
+from hourcast.operators.layout import Whole
+from hourcast.plans.history import History
 from hourcast.queries import catalogue
+from hourcast.settings import MAX_GROUP_ROWS
+from hourcast.sources.tables import only_series
+from tests.support import setting
 
 SHUFFLES = {
     "clean_hourly_series": 1,
@@ -47,5 +52,11 @@ def test_cleaning_sorts_once_and_a_filter_on_series_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(city_id,101\)", plan)
 
 
+def test_a_choice_of_series_also_reaches_the_scan_that_measures_them(spark, awkward_dir):
+    with setting(spark, MAX_GROUP_ROWS, 130), only_series("city_id = 3"):
+        ((reports, layout),) = History.load(spark, awkward_dir).series.parts
+    assert isinstance(layout, Whole) and reports.count() == 1
+
+
 def test_only_the_needed_columns_are_read(plan_of):
     assert "ReadSchema: struct<city_id:bigint,station_id:bigint,rental_date:string,hr:int>" in plan_of("gap_runs")
