@@ -1,26 +1,10 @@
-"""Features, lassos and scores worked out with pandas and numpy, to hold the models against."""
+"""Lassos and scores worked out with pandas and numpy, to hold the models against."""
 
 from collections.abc import Sequence
-from functools import cache
 
 import numpy as np
 import pandas as pd
 
-from hourcast.schema import SERIES
-from tests.support import run_sql
-
-
-@cache
-def feature_table(data_dir: str) -> pd.DataFrame:
-    """The features as SQL states them, with a 0/1 column per indicator and each side's length ``n``."""
-    rows = run_sql(data_dir, "preprocess_features").to_pandas()
-    vocabulary = run_sql(data_dir, "indicator_vocabulary").to_pandas()
-    listed = "|" + rows["indicators"] + "|"
-    kept = vocabulary.query("status == 'kept'")["indicator"]
-    one_hot = pd.DataFrame({name: listed.str.contains(f"|{name}|", regex=False).astype(float) for name in kept})
-    rows["n"] = rows.groupby([*SERIES, "split"])["pos"].transform("size")
-    return pd.concat([rows, one_hot], axis=1).sort_values([*SERIES, "split", "pos"], ignore_index=True)
-
 
 def matrix(rows: pd.DataFrame, names: Sequence[str]) -> np.ndarray:
     return rows[list(names)].to_numpy(float)

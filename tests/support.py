@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from functools import cache
 from pathlib import Path
 from unittest.mock import patch
 
@@ -14,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from hourcast.frames import local_table
+from hourcast.queries import catalogue
 from hourcast.queries.plain_sql import statement
 from hourcast.schema import RAW_SCHEMA, TABLE_SCHEMAS
 from hourcast.sources.versions import Versions
@@ -102,6 +104,12 @@ def run_sql(data_dir: str, name: str) -> pa.Table:
         return pa.table(database.sql(statement(name)))
 
 
+@cache
+def query_result(spark: SparkSession, data_dir: str, name: str) -> pa.Table:
+    """The rows of a query, computed once for all the tests that look at them."""
+    return catalogue()[name](spark, data_dir).toArrow()
+
+
 def _as_table(rows: Rows) -> pa.Table:
     if isinstance(rows, DataFrame):
         return rows.toArrow()

@@ -10,7 +10,8 @@ from hourcast.plans.preprocess import preprocess
 from hourcast.queries.features import feature_matrix
 from hourcast.schema import SERIES
 from hourcast.settings import MAX_GROUP_ROWS
-from tests.by_hand import feature_table, matrix
+from tests.by_hand import matrix
+from tests.in_pandas import feature_table
 from tests.support import assert_same_rows, column, raw_table, records, report, setting
 
 

@@ -22,7 +22,8 @@ from hourcast.plans.tune import publish_models
 from hourcast.queries import learning
 from hourcast.schema import COUNTS, GUEST, SERIES, USER_TYPES
 from hourcast.sources.versions import Versions
-from tests.by_hand import counts_from, feature_table, lasso_objective, matrix, rmse, solve_lasso
+from tests.by_hand import counts_from, lasso_objective, matrix, rmse, solve_lasso
+from tests.in_pandas import feature_table
 from tests.support import assert_same_rows, records, run_sql, setting
 
 
