@@ -18,6 +18,9 @@ MAX_BROADCAST_BYTES = "spark.hourcast.maxBroadcastBytes"
 # A key outside this many heaviest holds at most that fraction of the rows, which one task can take.
 _HEAVIEST_KEYS = 100_000
 
+# Where in a hash the numbers of its bits in a filter lie.
+_BIT_SHIFTS = (40, 46, 52)
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table, written as JSON, is within the broadcast limit of by default 32 MB."""
@@ -58,7 +61,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 @dataclass(frozen=True)
 class HashFilter:
-    """A bit set of at most 32 MB that passes every hash it was built from, and few others."""
+    """A Bloom filter of at most 32 MB that passes every hash it was built from, and few others.
+
+    A hash sets three bits of one word, so a test reads memory once.
+    """
 
     bits: np.ndarray
 
@@ -66,11 +72,17 @@ class HashFilter:
     def of(cls, rows: DataFrame) -> "HashFilter":
         """The filter for the ``hash`` column of a table of any size."""
         length = 1 << min(max(rows.count().bit_length(), 14), 22)
-        places = pick(rows, place=f"shiftright(hash, 6) & {length - 1}", bit="shiftleft(1L, int(hash & 63))")
-        used = aggregate(places, ["place"], bits="bit_or(bit)").toArrow()
+        own_bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in _BIT_SHIFTS)
+        places = pick(rows, place=f"hash & {length - 1}", bits=own_bits)
+        used = aggregate(places, ["place"], bits="bit_or(bits)").toArrow()
         bits = np.zeros(length, np.int64)
         bits[used["place"].to_numpy()] = used["bits"].to_numpy()
         return cls(bits)
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
-        return (self.bits[(hashes >> 6) & (len(self.bits) - 1)] >> (hashes & 63)) & 1 == 1
+        words = self.bits[hashes & (len(self.bits) - 1)]
+        passing = (words >> (hashes >> _BIT_SHIFTS[0] & 63)) & 1 == 1
+        few = np.flatnonzero(passing)
+        for shift in _BIT_SHIFTS[1:]:
+            passing[few] &= (words[few] >> (hashes[few] >> shift & 63)) & 1 == 1
+        return passing

@@ -7,10 +7,12 @@ becomes known. That uncovers identifiers of no known format, wherever else in th
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from hourcast.frames import aggregate, derive, pick
 from hourcast.llm.columns import named, unused_name, utf8, with_fields
 from hourcast.llm.identifiers import KINDS, Span, candidate_spans, evident_spans, form_of, mask, may_hold_identifier
 from hourcast.llm.joins import HashFilter, lookup
-from hourcast.llm.tasks import map_texts, share, tally_texts
+from hourcast.llm.tasks import map_texts, share, text_slices
 from hourcast.llm.words import ALPHANUMERIC, Words
 from hourcast.sources.scratch import materialize
 
@@ -26,6 +28,9 @@ from hourcast.sources.scratch import materialize
 _CONTEXT_CHARS = 80
 _TO_SPACES = bytes(byte if ALPHANUMERIC[byte] else ord(" ") for byte in range(256))
 
+# A task sends its counts on when it holds so many phrases.
+_PHRASES_IN_MEMORY = 500_000
+
 _PATTERN = ["side", "phrase", "form"]
 _MENTIONS = (
     "array<struct<start: bigint, end: bigint, value: string, form: string, evident_kind: string, "
@@ -91,14 +96,22 @@ def _count_phrases(texts: DataFrame, wanted: DataFrame, longest: int) -> DataFra
     """How often the phrases with the wanted hashes occur in all texts."""
     shared = share(texts.sparkSession, HashFilter.of(wanted))
 
-    def tally(chunk: list[bytes]) -> Iterator[dict]:
-        words = Words([text.lower() for text in chunk], ALPHANUMERIC)
-        for size, hashes in words.gram_hashes(longest):
-            passing = hashes[shared.value.passes(hashes) & words.completes(size)]
-            yield dict(zip(("hash", "seen"), np.unique(passing, return_counts=True)))
+    def as_batch(seen: Counter) -> pa.RecordBatch:
+        return pa.record_batch({"hash": np.fromiter(seen, np.int64), "seen": np.fromiter(seen.values(), np.int64)})
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter()
+        for chunk in (batch["text"][part] for batch in batches for part in text_slices(batch["text"])):
+            words = Words([text.lower() for text in chunk.to_pylist()], ALPHANUMERIC)
+            for size, hashes in words.gram_hashes(longest):
+                passing = np.unique_counts(hashes[shared.value.passes(hashes) & words.completes(size)])
+                seen.update(dict(zip(passing.values.tolist(), passing.counts.tolist())))
+            if len(seen) > _PHRASES_IN_MEMORY:
+                yield as_batch(seen)
+                seen.clear()
+        yield as_batch(seen)
 
-    tallies = tally_texts(derive(texts, label="0"), tally, "hash bigint, seen bigint")
-    return aggregate(tallies, ["hash"], occurrences="sum(seen)")
+    return aggregate(texts.mapInArrow(tally, "hash bigint, seen bigint"), ["hash"], occurrences="sum(seen)")
 
 
 def _pattern_graph(texts: DataFrame, mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
@@ -138,8 +151,8 @@ def bootstrap(
     """
     if settings.iterations < 1 or not 0 < settings.min_confidence < 1:
         raise ValueError("Bootstrapping needs an iteration, and a min_confidence between 0 and 1")
-    texts = docs.select(utf8(text).alias("text"))
-    found = map_texts(lambda chunk: [list(_mentions(t, settings.context_words)) for t in chunk], _MENTIONS, F.col("text"))
+    texts, reach = docs.select(utf8(text).alias("text")), settings.context_words
+    found = map_texts(lambda chunk: [list(_mentions(one, reach)) for one in chunk], _MENTIONS, F.col("text"))
     listed = texts.select(F.md5("text").alias("content"), F.inline(found)).withColumn("instance", _instance("value"))
     details = ["content", "start", "end", "instance", "form", "evident_kind", "contexts"]
     mentions = materialize(aggregate(listed, details, copies="count(*)"))
