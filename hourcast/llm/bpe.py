@@ -25,6 +25,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The ranks are broadcast. Published rank files are a few megabytes.
 MAX_RANK_FILE_BYTES = 64 << 20
 
+_PACKED_ID = "<u4"
+
 # Places that no match of the pattern spans or looks across: where spaces begin, and where a run of ASCII
 # letters, kana or common Han, or a run of digits, meets a sign of another class.
 _SAFE_BOUNDARY = re.compile(
@@ -94,28 +96,54 @@ class Codec:
             return None
 
 
-def encode(docs: DataFrame, codec: Codec, text: str = "text") -> DataFrame:
-    """Add ``token_ids``, an array of ints that is empty for a null or empty text.
+def _ids_type(packed: bool) -> str:
+    return "binary" if packed else "array<int>"
+
+
+def _stored(ids: np.ndarray, packed: bool) -> np.ndarray | bytes:
+    return ids.astype(_PACKED_ID).tobytes() if packed else ids
+
 
-    The spelling of a special token is ordinary text. Bytes that are not UTF-8 are read as U+FFFD.
+def encode(docs: DataFrame, codec: Codec, packed: bool = False, text: str = "text") -> DataFrame:
+    """Add ``token_ids``: an array of ints or, if ``packed``, their bytes as little-endian 32-bit numbers.
+
+    A null or empty text has no tokens. The spelling of a special token is ordinary text. Bytes that are not
+    UTF-8 are read as U+FFFD.
     """
     shared = share(docs.sparkSession, codec)
-    ids = map_texts(lambda texts: list(map(shared.value.encode, texts)), "array<int>", utf8(text))
-    return with_fields(docs, F.struct(ids.alias("token_ids")))
+
+    def ids_of(texts: list[bytes]) -> list[tuple]:
+        return [(_stored(ids, packed),) for ids in map(shared.value.encode, texts)]
+
+    return with_fields(docs, map_texts(ids_of, f"token_ids {_ids_type(packed)}", utf8(text)))
 
 
 def decode(rows: DataFrame, codec: Codec, ids: str = "token_ids") -> DataFrame:
     """Add ``decoded``: raw bytes, since a slice of tokens may end within a character.
 
-    It is null if the array is null, or holds a null or an id that is not in the vocabulary.
+    The ids may be packed or not. The result is null if they are null, or hold a null or an unknown id.
     """
     shared = share(rows.sparkSession, codec)
 
-    @F.arrow_udf("binary")
-    def token_bytes(lists: pa.Array) -> pa.Array:
-        def decode_one(own: pa.Array | None) -> bytes | None:
-            return None if own is None or own.null_count else shared.value.decode(own.to_numpy())
+    def decode_row(row: pa.Scalar) -> bytes | None:
+        if not row.is_valid:
+            return None
+        if isinstance(row, pa.BinaryScalar):
+            return shared.value.decode(np.frombuffer(row.as_py(), _PACKED_ID))
+        return None if row.values.null_count else shared.value.decode(row.values.to_numpy())
 
-        return pa.array((decode_one(row.values) for row in lists), pa.binary(), size=len(lists))
+    @F.arrow_udf("binary")
+    def token_bytes(column: pa.Array) -> pa.Array:
+        return pa.array(list(map(decode_row, column)), pa.binary())
 
     return with_fields(rows, F.struct(token_bytes(named(ids)).alias("decoded")))
+
+
+def encode_and_decode(docs: DataFrame, codec: Codec, packed: bool = False, text: str = "text") -> DataFrame:
+    """:func:`encode` and :func:`decode` in one pass. Chained, Spark would encode again for each use of the ids."""
+    shared = share(docs.sparkSession, codec)
+
+    def both(texts: list[bytes]) -> list[tuple]:
+        return [(_stored(ids, packed), shared.value.decode(ids)) for ids in map(shared.value.encode, texts)]
+
+    return with_fields(docs, map_texts(both, f"token_ids {_ids_type(packed)}, decoded binary", utf8(text)))

@@ -4,9 +4,6 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 for some of them, and the evaluation items in ``benchmark`` (item_id, text).
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,18 +108,13 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Per document, its number of tokens, and digests of their ids and of the bytes that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-    codec = bpe.Codec.from_file(rank_file)
-    decoded = bpe.decode(bpe.encode(read_corpus_table(spark, data_dir), codec), codec)
-    return decoded.select(
+    coded = bpe.encode_and_decode(read_corpus_table(spark, data_dir), bpe.Codec.from_file(rank_file), packed=True)
+    return pick(
+        coded,
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        n_tokens="length(token_ids) div 4",
+        ids_sha256="sha2(token_ids, 256)",
+        decoded_sha256="sha2(decoded, 256)",
     )
 
 
