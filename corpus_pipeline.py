@@ -45,8 +45,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and whether decoding them is ``lossless``. A null text has no tokens."""
-    codec = bpe.Codec.from_file()
-    decoded = bpe.decode(bpe.encode(docs, codec), codec)
+    decoded = bpe.encode_and_decode(docs, bpe.Codec.from_file())
     checks = {"n_tokens": F.size("token_ids").cast("bigint"), "lossless": F.col("decoded") == utf8("text")}
     return decoded.withColumns(checks).drop("decoded")
 
