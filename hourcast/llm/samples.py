@@ -46,11 +46,17 @@ def sample_texts(docs: DataFrame, label: str, text: str, sample_bytes: int) -> S
         raise ValueError(f"{label} has over {MAX_LABELS} distinct values; it cannot be a class label")
     part = sample_bytes // max(len(labels), 1)
 
-    # Only a few times the wanted number of texts get as far as the shuffle.
-    rates = [{"label": row.label, "rate": (2 * part / row.mean + 100) / row.texts} for row in labels]
-    rated = rows.join(F.broadcast(local_table(spark, rates, {"label": rows.dtypes[0][1], "rate": "double"})), "label")
-    drawn = rated.withColumn("draw", uniform(F.col("text"), F.lit("sample"))).where("draw < rate")
-    so_far = f"OVER (PARTITION BY label ORDER BY size > {part}, draw ROWS UNBOUNDED PRECEDING)"
-    filled = derive(drawn.dropDuplicates(["label", "draw"]), used=f"sum(size) {so_far}")
-    taken = filled.where(f"used <= {part} OR used = size").select("label", "text")
-    return Sample(materialize(taken.repartition(sample_bytes // CHUNK_BYTES + 1)), {r.label: r.texts for r in labels})
+    def up_to(texts: DataFrame, column: str, limits: dict) -> DataFrame:
+        records = ({"label": name, "bound": bound} for name, bound in limits.items())
+        bounds = local_table(spark, records, {"label": dict(rows.dtypes)["label"], "bound": "double"})
+        return texts.join(F.broadcast(bounds), "label").where(f"{column} <= bound").drop("bound")
+
+    # About twice the wanted number of texts are drawn, and their sizes alone decide where each label's part ends.
+    rates = {row.label: (2 * part / row.mean + 100) / row.texts for row in labels}
+    drawn = up_to(rows.withColumn("draw", uniform(F.col("text"), F.lit("sample"))), "draw", rates)
+    drawn = materialize(derive(drawn.dropDuplicates(["label", "draw"]), place=f"draw + int(size > {part})"))
+    queue = drawn.select("label", "place", "size").toArrow().to_pandas().sort_values("place")
+    used = queue["size"].astype("int64").groupby(queue["label"]).cumsum()
+    ends = queue[(used <= part) | (used == queue["size"])].groupby("label")["place"].max().to_dict()
+    taken = up_to(drawn, "place", ends).select("label", "text").repartition(sample_bytes // CHUNK_BYTES + 1)
+    return Sample(materialize(taken), {row.label: row.texts for row in labels})
