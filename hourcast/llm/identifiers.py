@@ -80,6 +80,18 @@ def evident_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda span: span.start)
 
 
+def run_together(text: str, start: int, end: int) -> list[Span]:
+    """The identifiers that make up a stretch of text with single spaces between them; none if it is anything else.
+
+    A phone number just before a card number is one overlong match, so neither of them is evident.
+    """
+    for cut in (at for at in range(start + MIN_CHARS, end + 1) if at == end or text[at] == " "):
+        for kind, *whole in evident_spans(text[start:cut]):
+            if whole == [0, cut - start] and ((rest := run_together(text, cut + 1, end)) or cut == end):
+                return [Span(kind, start, cut), *rest]
+    return []
+
+
 def form_of(kind: str) -> str:
     """The form of the candidates that an evident kind resembles."""
     return "code" if kind == "email" else "number"

@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 
 from hourcast.frames import aggregate, derive, pick
 from hourcast.llm.columns import named, unused_name, utf8, with_fields
-from hourcast.llm.identifiers import KINDS, Span, candidate_spans, evident_spans, form_of, mask, may_hold_identifier
+from hourcast.llm.identifiers import (
+    KINDS,
+    Span,
+    candidate_spans,
+    evident_spans,
+    form_of,
+    mask,
+    may_hold_identifier,
+    run_together,
+)
 from hourcast.llm.joins import HashFilter, lookup
 from hourcast.llm.tasks import map_texts, share, text_slices
 from hourcast.llm.words import ALPHANUMERIC, Words
@@ -33,7 +42,7 @@ _PHRASES_IN_MEMORY = 500_000
 
 _PATTERN = ["side", "phrase", "form"]
 _MENTIONS = (
-    "array<struct<start: bigint, end: bigint, value: string, form: string, evident_kind: string, "
+    "array<struct<start: bigint, end: bigint, value: string, form: string, seed_kind: string, evident: boolean, "
     "contexts: array<struct<side: string, phrase: string>>>>"
 )
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, confidence: double, evident: boolean>>"
@@ -69,14 +78,17 @@ def _mentions(data: bytes, context_words: int) -> Iterator[tuple]:
     """Every evident or possible identifier of a text, with the phrases on either side."""
     text = data.decode(errors="replace") if may_hold_identifier(data) else ""
     evident = evident_spans(text)
-    spans = [(span, form_of(span.kind), span.kind) for span in evident]
-    for (_, start, end), form, kind in [*spans, *((span, span.kind, None) for span in candidate_spans(text, evident))]:
+    found = [(span, form_of(span.kind), span.kind, True) for span in evident]
+    for candidate in candidate_spans(text, evident):
+        parts = [(span, form_of(span.kind), span.kind, False) for span in run_together(text, *candidate[1:])]
+        found += parts or [(candidate, candidate.kind, None, False)]
+    for (_, start, end), *about in found:
         sides = (text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + _CONTEXT_CHARS])
         before, after = (side.encode().lower().translate(_TO_SPACES).split() for side in sides)
         sizes = range(1, context_words + 1)
         contexts = [("before", b" ".join(before[-size:])) for size in sizes if size <= len(before)]
         contexts += [("after", b" ".join(after[:size])) for size in sizes if size <= len(after)]
-        yield start, end, text[start:end], form, kind, contexts
+        yield start, end, text[start:end], *about, contexts
 
 
 def _instance(value: str) -> Column:
@@ -154,10 +166,10 @@ def bootstrap(
     texts, reach = docs.select(utf8(text).alias("text")), settings.context_words
     found = map_texts(lambda chunk: [list(_mentions(one, reach)) for one in chunk], _MENTIONS, F.col("text"))
     listed = texts.select(F.md5("text").alias("content"), F.inline(found)).withColumn("instance", _instance("value"))
-    details = ["content", "start", "end", "instance", "form", "evident_kind", "contexts"]
+    details = ["content", "start", "end", "instance", "form", "seed_kind", "evident", "contexts"]
     mentions = materialize(aggregate(listed, details, copies="count(*)"))
 
-    claims = pick(mentions, "instance", kind="evident_kind")
+    claims = pick(mentions, "instance", kind="seed_kind")
     if seeds is not None:
         claims = claims.unionByName(seeds.dropna().select(_instance("value").alias("instance"), "kind"))
     known = materialize(_strongest(derive(claims.dropna(), confidence="1D")))
@@ -169,7 +181,7 @@ def bootstrap(
         if known.count() == earlier.count():
             break
 
-    confirmed = lookup(mentions.where("evident_kind IS NULL"), known, ["instance"], "inner")
+    confirmed = lookup(mentions.where("NOT evident"), known, ["instance"], "inner")
     spans = "collect_list(struct(kind, start, end, confidence, false AS evident))"
     return Extraction(patterns, materialize(aggregate(confirmed, ["content"], spans=spans)))
 

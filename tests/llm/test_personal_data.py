@@ -82,7 +82,8 @@ SENTENCES = {
     "gateway 10.9.9.9": "gateway <IP>",
     "gateway 31415926": "gateway 31415926",
     "please ring B52-bells": "please ring B52-bells",
-    # Masking the address reveals the card number that ran together with it.
+    # Identifiers that run together are all masked.
+    "paid +1 (555) 010-9999 5555 5555 5555 4444": "paid <PHONE> <CARD>",
     "from 10.1.1.173 4111111111111111": "from <IP> <CARD>",
 }
 
