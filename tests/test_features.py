@@ -1,7 +1,6 @@
 """The stored feature table: its layout, its names, and that nothing leaks from the test side."""
 
 import numpy as np
-import pytest
 
 from hourcast.models.features import FeatureStore
 from hourcast.operators import encoding
