@@ -176,9 +176,10 @@ def drop_near_duplicates(
         named(key).isNull().alias("keyless"), named(key).alias("key"), F.xxhash64(named(text)).alias("content")
     )
     prints = materialize(docs.select(identity.alias("member"), fingerprint(text, shingle_words).alias("fingerprint")))
-    keepers = group_fingerprints(prints, max_distance).where("member = first").select(F.col("member").alias(member))
+    keepers = group_fingerprints(prints, max_distance).where("member = first").select(F.to_json("member").alias(member))
     details = F.to_json(F.struct(*(named(name) for name in docs.columns if name != text)))
-    ranked = docs.withColumn(member, identity).withColumn(
+    ranked = docs.withColumn(member, F.to_json(identity)).withColumn(
         rank, F.row_number().over(Window.partitionBy(member).orderBy(details))
     )
-    return ranked.where(F.col(rank) == 1).join(keepers.distinct(), member, "left_semi").drop(member, rank)
+    # An inner join on a string reuses the window's shuffle, where a struct would be cast and shuffled again.
+    return ranked.where(F.col(rank) == 1).join(keepers.distinct(), member).drop(member, rank)
