@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from hourcast.frames import aggregate, deal_out, derive, fan_out, pick, text
 from hourcast.functions.numeric import NOISE, bin_index
 from hourcast.functions.values import clip_negative, finite, gap_class, log_users
+from hourcast.operators.joins import lookup
 from hourcast.operators.layout import Groups, Layout
 from hourcast.operators.quantiles import box_statistics, fences, summarize, tally
 from hourcast.operators.targets import with_calendar
@@ -132,10 +133,9 @@ def outlying_hours(cleaned: DataFrame, by: Sequence[str]) -> DataFrame:
     identity = [*SERIES, "pos", "ts", "is_filled"]
     values = by_user_type(materialize(pick(cleaned, *identity, *COUNTS)), [*identity, "hour(ts) AS hr"])
     group = [*by, "user_type", "hr"]
-    # Both sides are stored tables, so Spark knows the size of the fences and can split a skewed join.
     bounds = materialize(pick(tally(values, group).apply(fences), *group, "fence_low", "fence_high"))
     return pick(
-        values.join(bounds, group).where("value < fence_low OR value > fence_high"),
+        lookup(values, bounds, group, "inner").where("value < fence_low OR value > fence_high"),
         *SERIES,
         "pos",
         "user_type",
@@ -183,7 +183,7 @@ def pair_cells(cleaned: DataFrame, by: Sequence[str], bins: int = WEATHER_BINS)
         **{f"high_{name}": f"max({name})" for name in PAIRED_MEASURES},
     )
     binned = derive(
-        weather.join(materialize(ranges), list(by)),
+        lookup(weather, materialize(ranges), by, "inner"),
         **{name: bin_index(name, f"low_{name}", f"high_{name}", bins) for name in PAIRED_MEASURES},
     )
     # Counting the joint cells first means that the ten pairs multiply cells, not hours.

@@ -8,6 +8,7 @@ from hourcast.frames import aggregate, derive, fan_out, local_table, pick, text
 from hourcast.functions.calendar import daypart
 from hourcast.functions.numeric import NOISE
 from hourcast.functions.values import wind_flag
+from hourcast.operators.joins import lookup
 from hourcast.operators.layout import Groups
 from hourcast.operators.scaling import PROFILE_COLUMNS, SCALED_BY, with_profile, with_scaled_inputs
 from hourcast.operators.splits import IS_TEST, IS_TRAIN
@@ -102,7 +103,7 @@ def with_indicator_list(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add ``indicators``: the kept indicators that are 1 for the row, separated by '|'.
 
     The calendar has 48 levels, which go into the plan as constants. Weather labels are free text
-    and have no such bound, so they are joined.
+    and have no such bound, so they are joined, with care for the one label that most rows have.
     """
     calendar = vocabulary.where(KEPT_CALENDAR).collect()
     weather = pick(vocabulary.where(KEPT_WEATHER), weather="level", weather_indicator="indicator")
@@ -114,7 +115,7 @@ def with_indicator_list(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
         return f"IF(string({column}) IN ({levels or 'NULL'}), {text(variable + SEPARATOR)} || {column}, NULL)"
 
     matches = ", ".join(indicator(variable, column) for variable, column in VARIABLES.items())
-    return pick(rows.join(weather, "weather", "left"), *rows.columns, indicators=f"concat_ws('|', {matches})")
+    return pick(lookup(rows, weather, ["weather"]), *rows.columns, indicators=f"concat_ws('|', {matches})")
 
 
 def with_interactions(scaled: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.hourcast.maxGroupRows"
+MAX_BROADCAST_BYTES = "spark.hourcast.maxBroadcastBytes"
 CONCURRENT_JOBS = "spark.hourcast.concurrentJobs"
 PARTITION_DAYS = "spark.hourcast.partitionDays"
 SERIES_BUCKETS = "spark.hourcast.seriesBuckets"
@@ -16,6 +17,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "200000"))
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The largest table that a lookup sends to every executor; by default 32 MB."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 << 20)))
+
+
 def concurrent_jobs(spark: SparkSession) -> int:
     """How many independent fits or writes are submitted at a time."""
     return int(spark.conf.get(CONCURRENT_JOBS, "8"))
