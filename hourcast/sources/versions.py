@@ -94,6 +94,11 @@ def by_days(spark: SparkSession, ts: str) -> str:
     return f"floor({day_number(ts)} / {partition_days(spark)})"
 
 
+def by_weekdays(spark: SparkSession, ts: str) -> str:
+    """Like :func:`by_days`, but the days of a partition share a weekday, which is its number modulo 7."""
+    return f"7 * floor({day_number(ts)} / {7 * partition_days(spark)}) + weekday({ts})"
+
+
 def by_series(spark: SparkSession, n_rows: int | None = None) -> str:
     """A partitioning that keeps each series together, for a table of about so many rows if that is known."""
     return f"pmod(xxhash64({', '.join(SERIES)}), {series_buckets(spark, n_rows)})"
@@ -124,6 +129,15 @@ class PartitionedTable:
         """The partitions in which the given rows or keys belong."""
         return [f"part={row.part}" for row in pick(rows, part=self.partitioning).distinct().collect()]
 
+    def partitions_in_phase(self, rows: DataFrame, cycle: int) -> list[str]:
+        """The stored partitions whose number, modulo ``cycle``, is that of one in which the given rows belong."""
+
+        def phase(partition: str) -> int:
+            return int(partition.removeprefix("part=")) % cycle
+
+        phases = set(map(phase, self.partitions_of(rows)))
+        return [partition for partition in self._folders_by_partition if phase(partition) in phases]
+
     def read(self, partitions: Iterable[str] | None = None, written_after: int = 0) -> DataFrame:
         """The rows as of now, of all partitions or the given ones. Later commits do not affect them.
 

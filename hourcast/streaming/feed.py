@@ -24,7 +24,7 @@ from hourcast.operators.validation import hourly_series, invalid_rows
 from hourcast.schema import COUNTS, MESSAGE_SCHEMA, REPORT_SCHEMA, SERIES, SERIES_SCHEMA, VALUE_SCHEMA, Schema
 from hourcast.sources.messages import append_unseen, quarantine_table
 from hourcast.sources.scratch import materialize
-from hourcast.sources.versions import PartitionedTable, by_days, by_series
+from hourcast.sources.versions import PartitionedTable, by_days, by_series, by_weekdays
 from hourcast.streaming.job import LiveJob
 
 _LOG_SCHEMA = {**MESSAGE_SCHEMA, **REPORT_SCHEMA}
@@ -158,7 +158,8 @@ class ForecastErrors(FeedView):
 class SeasonalProfile(FeedView):
     """Each city's demand by weekday and hour.
 
-    Statistics are also kept per date, so a correction rereads one date's reports, not every week's.
+    Statistics are also kept per date, so a correction rereads one date's reports, not every week's, and
+    then only the statistics of that weekday.
     """
 
     schema = {**_SLOT_SCHEMA, **_MEAN_SCHEMA, "std": "double", **_EXTREMES_SCHEMA}
@@ -166,7 +167,7 @@ class SeasonalProfile(FeedView):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         schema = {**_CITY_DATE_SCHEMA, **_SLOT_SCHEMA, **_MEAN_SCHEMA, "variance": "double", **_EXTREMES_SCHEMA}
-        self.moments = PartitionedTable(spark, f"{root}/moments", schema, by_days(spark, "rental_date"))
+        self.moments = PartitionedTable(spark, f"{root}/weekday_moments", schema, by_weekdays(spark, "rental_date"))
 
     def partitioning(self):
         return "weekday"
@@ -175,9 +176,12 @@ class SeasonalProfile(FeedView):
         return _city_dates(messages, "ts", 0)
 
     def update(self, keys):
+        if self.moments.is_empty and not self.table.is_empty:
+            keys = materialize(self.affected(self.log.read()))
         self.moments.replace(keys, city_hour_moments(self.reports_on(keys)))
         weekdays = pick(keys, "city_id", weekday="weekday(rental_date)").distinct()
-        self.table.replace(weekdays, pool_moments(self.moments.read().join(weekdays, weekdays.columns, "left_semi")))
+        moments = self.moments.read(self.moments.partitions_in_phase(keys, 7))
+        self.table.replace(weekdays, pool_moments(moments.join(weekdays, weekdays.columns, "left_semi")))
 
 
 class CleanSeries(FeedView):

@@ -93,3 +93,18 @@ def test_corrections_open_only_the_dates_around_them(spark, tmp_path):
     by_date = {name.split("/")[1] for name in opened if not name.startswith("dates/")}
     assert by_date == set(job.table.partitions_of(near))
     assert_same_rows(job.read(), run_sql(write_tables(tmp_path, rental_feed=arrived + late), "stream_clean_series"))
+
+
+def test_a_correction_rereads_only_the_moments_of_its_weekday(spark, tmp_path):
+    arrived = [message(day, 0, 24 * day, guest_users=day) for day in range(21)]
+    late = [message(9000, 1, 24 * 9, guest_users=999)]
+    with setting(spark, PARTITION_DAYS, 1):
+        job = feed.SeasonalProfile(spark, f"{tmp_path}/out")
+    job.absorb(local_table(spark, arrived, TABLE_SCHEMAS["rental_feed"]))
+    with partitions_opened() as opened:
+        job.absorb(local_table(spark, late, TABLE_SCHEMAS["rental_feed"]))
+
+    alike = local_table(spark, ({"rental_date": at(24 * day).date()} for day in (2, 9, 16)), {"rental_date": "date"})
+    moments = {name.split("/")[1] for name in opened if name.startswith("weekday_moments/")}
+    assert moments == set(job.moments.partitions_of(alike)) and len(moments) == 3
+    assert_same_rows(job.read(), run_sql(write_tables(tmp_path, rental_feed=arrived + late), "stream_seasonal_profile"))
