@@ -13,6 +13,8 @@ ACCEPTED_SCHEMA = {**_LINE_ID, **REPORT_SCHEMA}
 REJECTED_LINE_SCHEMA = {**_LINE_ID, **SERIES_SCHEMA, "reason": "string", "line": "string"}
 LEDGER_SCHEMA = {**TABLE_SCHEMAS["rental_files"], "status": "string"}
 
+_LEDGER, _ACCEPTED, _REJECTED = _TABLES = ("files", "lines/accepted=true", "lines/accepted=false")
+
 
 class UploadStore:
     """Accepted lines, quarantined lines and a ledger of the files seen.
@@ -52,18 +54,19 @@ class UploadStore:
         folder = self.versions.root / name
         run_concurrently(
             self.spark,
-            lambda: files.write.parquet((folder / "files").path),
+            lambda: files.write.parquet((folder / _LEDGER).path),
             lambda: lines.write.partitionBy("accepted").parquet((folder / "lines").path),
         )
-        self.versions.commit([*self.loads, name])
+        earlier, added = self._loads_by_table(), self._find_tables([name])
+        self.versions.commit([*self.loads, name], tables={table: earlier[table] + added[table] for table in _TABLES})
 
     def accepted(self) -> DataFrame:
         """One typed row per accepted line."""
-        return self._read("lines/accepted=true", ACCEPTED_SCHEMA)
+        return self._read(_ACCEPTED, ACCEPTED_SCHEMA)
 
     def rejected_lines(self) -> DataFrame:
         """The refused lines of usable files, with their text and reason."""
-        return self._read("lines/accepted=false", REJECTED_LINE_SCHEMA)
+        return self._read(_REJECTED, REJECTED_LINE_SCHEMA)
 
     def rejected_files(self) -> DataFrame:
         """The files that were refused whole, with their text and status."""
@@ -71,9 +74,15 @@ class UploadStore:
 
     def ledger(self) -> DataFrame:
         """Every file seen so far."""
-        return self._read("files", LEDGER_SCHEMA)
+        return self._read(_LEDGER, LEDGER_SCHEMA)
+
+    def _find_tables(self, loads: list[str]) -> dict[str, list[str]]:
+        return {table: [load for load in loads if (self.versions.root / load / table).exists()] for table in _TABLES}
+
+    def _loads_by_table(self) -> dict[str, list[str]]:
+        """The loads that wrote to each table. Commits note them, so that readers need not probe every load."""
+        return self.versions.record.get("tables") or self._find_tables(self.loads)
 
     def _read(self, table: str, schema: Schema) -> DataFrame:
-        folders = (self.versions.root / load / table for load in self.loads)
-        paths = [folder.path for folder in folders if folder.exists()]
+        paths = [(self.versions.root / load / table).path for load in self._loads_by_table()[table]]
         return self.spark.read.schema(ddl(schema)).parquet(*paths) if paths else local_table(self.spark, [], schema)

@@ -11,6 +11,7 @@ from hourcast.frames import local_table, pick
 from hourcast.plans.ingest import ACCEPTED_SCHEMA, UploadStore
 from hourcast.queries.loading import file_quality_audit, ingest_rental_files
 from hourcast.schema import COUNTS, MEASURES, SERIES, SOURCE_HEADERS, TABLE_SCHEMAS
+from hourcast.sources.files import Location
 from hourcast.sources.uploads import LINE_VERDICTS, judge_lines, read_upload_folder
 from tests.support import START, assert_same_rows, column, read_rows, records, stop_at_commit, write_tables
 
@@ -143,6 +144,14 @@ def test_no_file_is_loaded_twice_and_rejects_keep_their_text(spark, tmp_path):
     assert (file["file_id"], file["status"], file["csv_text"]) == (2, "bad_header", "<html>")
 
 
+def test_reading_probes_no_load_even_if_some_had_no_rejects(spark, tmp_path, monkeypatch):
+    store = UploadStore(spark, str(tmp_path))
+    for file_id, line in enumerate([LINE, "cut,short"]):
+        store.load(uploads_table(spark, [upload(file_id, f"{HEADER}\n{line}")]))
+    monkeypatch.delattr(Location, "exists")
+    assert (column(store.accepted(), "file_id"), column(store.rejected_lines(), "file_id")) == ([0], [1])
+
+
 def test_uploads_can_be_files_in_a_folder(spark, tmp_path):
     station = tmp_path / "inbox" / "city_id=4" / "station_id=5000000000"
     station.mkdir(parents=True)
