@@ -7,8 +7,9 @@ the last return the columns that they were given. Empty input gives empty output
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.frames import unused_name
 from hourcast.llm import bpe
-from hourcast.llm.columns import unused_name, utf8
+from hourcast.llm.columns import utf8
 from hourcast.llm.decontamination import drop_contaminated
 from hourcast.llm.language import fit_languages, keep_identified
 from hourcast.llm.personal_data import redact_personal_data

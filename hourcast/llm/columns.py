@@ -1,14 +1,9 @@
 """Column helpers that leave a caller's own columns alone, whatever they are called."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def unused_name(purpose: str) -> str:
-    """A name for a working column that no input can have."""
-    return f"{purpose}_{uuid.uuid4().hex}"
+from hourcast.frames import unused_name
 
 
 def named(name: str) -> Column:

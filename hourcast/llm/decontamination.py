@@ -14,11 +14,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.frames import aggregate
-from hourcast.llm.columns import named, unused_name, utf8, with_fields
-from hourcast.llm.joins import HashFilter, fits_broadcast, lookup
+from hourcast.frames import aggregate, unused_name
+from hourcast.llm.columns import named, utf8, with_fields
+from hourcast.llm.hash_filter import HashFilter
 from hourcast.llm.tasks import map_texts, share
 from hourcast.llm.words import ALPHANUMERIC, Words
+from hourcast.operators.joins import fits_broadcast, lookup
 from hourcast.sources.scratch import materialize
 
 WINDOW_WORDS = 10

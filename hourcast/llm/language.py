@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.frames import aggregate
-from hourcast.llm.columns import named, unused_name, utf8, with_fields
+from hourcast.frames import aggregate, unused_name
+from hourcast.llm.columns import named, utf8, with_fields
 from hourcast.llm.samples import sample_texts
 from hourcast.llm.tasks import CHUNK_BYTES, chunk_slices, map_texts, share, tally_texts
 from hourcast.llm.words import find_sorted

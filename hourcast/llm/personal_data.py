@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.frames import aggregate, derive, pick
-from hourcast.llm.columns import named, unused_name, utf8, with_fields
+from hourcast.frames import aggregate, derive, pick, unused_name
+from hourcast.llm.columns import named, utf8, with_fields
+from hourcast.llm.hash_filter import HashFilter
 from hourcast.llm.identifiers import (
     KINDS,
     Span,
@@ -28,9 +29,9 @@ from hourcast.llm.identifiers import (
     may_hold_identifier,
     run_together,
 )
-from hourcast.llm.joins import HashFilter, lookup
 from hourcast.llm.tasks import map_texts, share, text_slices
 from hourcast.llm.words import ALPHANUMERIC, Words
+from hourcast.operators.joins import lookup
 from hourcast.sources.scratch import materialize
 
 # How far from an identifier its context is looked for.

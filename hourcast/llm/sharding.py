@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.llm.columns import named, unused_name, utf8, with_fields
+from hourcast.frames import unused_name
+from hourcast.llm.columns import named, utf8, with_fields
 from hourcast.llm.splitters import Goal, KeyHistogram, Splitter, sort_key
 from hourcast.llm.tasks import map_texts, share
 

@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hourcast.frames import aggregate, derive, pick, union_all
-from hourcast.llm.columns import named, unused_name, utf8
+from hourcast.frames import aggregate, derive, pick, union_all, unused_name
+from hourcast.llm.columns import named, utf8
 from hourcast.llm.components import LINK_SCHEMA, connected_components, stars
-from hourcast.llm.joins import salted_join
 from hourcast.llm.tasks import chunk_slices, map_texts
+from hourcast.operators.joins import salted_join
 from hourcast.sources.scratch import materialize
 
 SHINGLE_WORDS = 3

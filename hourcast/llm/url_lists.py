@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from hourcast.frames import aggregate, derive, pick
-from hourcast.llm.columns import named, unused_name, with_fields
-from hourcast.llm.joins import lookup
+from hourcast.frames import aggregate, derive, pick, unused_name
+from hourcast.llm.columns import named, with_fields
+from hourcast.operators.joins import lookup
 from hourcast.sources.scratch import materialize
 
 # What an entry can say. Of several entries at one instant, the later in this order prevails.

@@ -5,10 +5,10 @@ import pytest
 
 from hourcast.frames import local_table
 from hourcast.llm.decontamination import cut_contaminated_spans, drop_contaminated
-from hourcast.llm.joins import MAX_BROADCAST_BYTES, HashFilter
+from hourcast.llm.hash_filter import HashFilter
 from hourcast.llm.plain_sql import BENCHMARK_OVERLAP
 from hourcast.llm.queries import benchmark_overlap
-from hourcast.settings import MAX_GROUP_ROWS
+from hourcast.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tests.llm.corpus import ODD_TEXTS, document_rows, documents, prose, run_statement, write_corpus
 from tests.support import assert_same_rows, column, setting
 
