@@ -1,11 +1,21 @@
-"""Quality rules that reject text which compresses far better or far worse than prose of its length."""
+"""Quality rules that reject text which compresses far better or far worse than prose of its length.
 
+The fixed bands are meant for prose in any language, and so catch only gross junk. :func:`fit_floors` raises
+their lower limits to what a corpus itself shows, without labels, which also catches menus and padded words.
+The upper limits stay: prose that compresses a little worse than usual merely holds names, numbers or quotes.
+"""
+
+import math
 import string
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hourcast.llm.columns import utf8, with_fields
 from hourcast.llm.tasks import map_texts
@@ -23,8 +33,15 @@ PROSE_BANDS = (
     (1_048_576, 0.12, 0.60),
 )
 
+# The resolution of a corpus' histogram, which alone bounds its size: in length, and in ratio.
+_CLASSES_PER_DOUBLING, _RATIO_DIGITS = 4, 3
+
+# The standard deviation of a normal distribution over its median absolute deviation.
+_NORMAL_SCALE = 1.4826
+
 _SYMBOLS = b"#*$%&|<>"
-_SPACES_AND_CONTINUATIONS = string.whitespace.encode() + bytes(range(0x80, 0xC0))
+_CONTINUATIONS = bytes(range(0x80, 0xC0))
+_SPACES_AND_CONTINUATIONS = string.whitespace.encode() + _CONTINUATIONS
 _VERDICT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "base_failed boolean, kept boolean, reject_reason string, "
@@ -32,9 +49,24 @@ _VERDICT = (
 )
 
 
+class Stratum(NamedTuple):
+    """Texts that should compress alike: of about one length, in scripts with as many bytes per character."""
+
+    char_bytes: int
+    length_class: int
+
+    @classmethod
+    def of(cls, text: bytes) -> "Stratum":
+        n_bytes, n_chars = max(len(text), 1), max(len(text.translate(None, _CONTINUATIONS)), 1)
+        return cls(min(round(n_bytes / n_chars), 4), int(_CLASSES_PER_DOUBLING * math.log2(n_bytes)))
+
+    def vicinity(self) -> list["Stratum"]:
+        return [self._replace(length_class=self.length_class + step) for step in (-1, 0, 1)]
+
+
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits. They are fixed, so a document's verdict does not depend on the rest of the corpus."""
+    """The limits. ``bands`` hold for whole texts and chunks, and any fitted ``floors`` for whole texts besides."""
 
     min_words: int = 10
     repeat_window: int = 5
@@ -43,6 +75,7 @@ class QualityRules:
     level: int = 3
     chunk_bytes: int = 1024
     max_outlying_share: float = 0.25
+    floors: Mapping[Stratum, float] = field(default_factory=dict)
 
     def band(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and highest ratio at each length, interpolated on a log scale and level beyond the ends."""
@@ -85,6 +118,45 @@ def _compress(pieces: list[bytes], rules: QualityRules) -> tuple[np.ndarray, ...
     return lengths, ratios, ratios < lowest, ratios > highest
 
 
+def _lowest_usual(cells: pd.DataFrame, deviations: float, min_margin: float) -> float:
+    """The ratio that lies so many robust standard deviations below the median of a histogram."""
+    ratios = cells["ratio"].to_numpy()
+    halfway = {"q": 0.5, "weights": cells["count"].to_numpy(), "method": "inverted_cdf"}
+    median = np.quantile(ratios, **halfway)
+    spread = _NORMAL_SCALE * np.quantile(np.abs(ratios - median), **halfway)
+    return float(median - max(deviations * spread, min_margin * median))
+
+
+def fit_floors(
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    deviations: float = 3.0,
+    min_margin: float = 0.05,
+    min_texts: int = 20,
+    text: str = "text",
+) -> QualityRules:
+    """The rules with a lower limit per stratum, from an exact histogram of the ratios of all distinct texts.
+
+    A floor lies so many robust standard ``deviations`` below the median, and at least ``min_margin`` of it. It is
+    no higher than those of the next shorter and longer texts, so a flood of near copies cannot raise it. Where any
+    of the three strata has fewer than ``min_texts``, as in an empty table, only the fixed bands apply.
+    """
+
+    def cells(texts: list[bytes]) -> list[tuple]:
+        ratios = _compress(texts, rules)[1].round(_RATIO_DIGITS)
+        return [(*Stratum.of(one), ratio) for one, ratio in zip(texts, ratios)]
+
+    cell = map_texts(cells, "char_bytes int, length_class int, ratio double", utf8(text))
+    measured = docs.select(F.xxhash64(utf8(text)).alias("content"), cell.alias("cell")).select("content", "cell.*")
+    histogram = measured.distinct().groupBy(*Stratum._fields, "ratio").count().toArrow().to_pandas()
+    own = {
+        Stratum(*map(int, stratum)): _lowest_usual(counts, deviations, min_margin)
+        for stratum, counts in histogram.groupby(list(Stratum._fields))
+        if counts["count"].sum() >= min_texts
+    }
+    return replace(rules, floors={stratum: min(own.get(near, 0.0) for near in stratum.vicinity()) for stratum in own})
+
+
 def _judge(texts: list[bytes], rules: QualityRules) -> list[tuple]:
     words = Words(texts, BETWEEN_SPACES)
     repeated = repeated_words(words, rules.repeat_window)
@@ -102,6 +174,7 @@ def _judge(texts: list[bytes], rules: QualityRules) -> list[tuple]:
         "incompressible": too_high,
         "repetitive_chunks": low_share > rules.max_outlying_share,
         "incompressible_chunks": high_share > rules.max_outlying_share,
+        "repetitive_for_corpus": ratios < [rules.floors.get(Stratum.of(text), 0.0) for text in texts],
     }
     base_failed = (failures["too_few_words"] | failures["repeated_words"]).tolist()
     reasons = np.select(list(failures.values()), list(failures), "").tolist()
@@ -118,7 +191,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text: s
     ``base_failed`` marks too few words, or too many of them in repeated windows. Beyond that a text is
     rejected if its ``compression_ratio`` is outside the band for its length, or if too large a share of its
     bytes lies in fixed chunks that are below (``repetitive_share``) or above (``incompressible_share``)
-    theirs. The chunks catch junk that prose around it would average away. A null or empty text has counts
-    of 0 and no ratio, and fails for having too few words.
+    theirs. The chunks catch junk that prose around it would average away. Rules from :func:`fit_floors` also
+    reject a ratio that is unusually low for the corpus. A ratio at a limit is inside it. A null or empty text
+    has counts of 0 and no ratio, and fails for having too few words.
     """
     return with_fields(docs, map_texts(lambda texts: _judge(texts, rules), _VERDICT, utf8(text)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hourcast.frames import derive, pick
 from hourcast.llm import bpe
 from hourcast.llm.columns import utf8
-from hourcast.llm.compression import judge_quality
+from hourcast.llm.compression import fit_floors, judge_quality
 from hourcast.llm.decontamination import find_contamination
 from hourcast.llm.identifiers import KINDS
 from hourcast.llm.importance import resample
@@ -119,5 +119,6 @@ def token_digests(spark: SparkSession, data_dir: str, rank_file: str | None = No
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its word statistics and compression ratios, and whether the quality rules keep it."""
-    return judge_quality(read_corpus_table(spark, data_dir).select("doc_id", "text")).drop("text")
+    """Per document, its word statistics and compression ratios, and whether rules fitted to the corpus keep it."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return judge_quality(docs, fit_floors(docs)).drop("text")

@@ -2,11 +2,13 @@
 
 import base64
 import random
+from collections import defaultdict
+from statistics import median_low
 
 import pytest
 import zstandard
 
-from hourcast.llm.compression import QualityRules, judge_quality
+from hourcast.llm.compression import QualityRules, Stratum, fit_floors, judge_quality
 from hourcast.llm.plain_sql import WORD_STATISTICS
 from hourcast.llm.queries import quality_verdicts
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, document_rows, documents, prose, run_statement, write_corpus
@@ -17,6 +19,11 @@ def noise(n_bytes: int) -> str:
     return base64.encodebytes(random.Random(0).randbytes(n_bytes)).decode()
 
 
+@pytest.fixture(scope="module")
+def articles() -> list[str]:
+    return [prose(number, 100 + number) for number in range(700)]
+
+
 def test_word_statistics_agree_with_their_statement(spark, tiny_dir, tmp_path):
     dice = random.Random(4)
     stutters = [" ".join(dice.choices("abA", k=size)) for size in range(0, 120, 3)]
@@ -52,3 +59,32 @@ def test_each_kind_of_junk_gets_its_reason(spark):
 def test_the_limits_follow_the_length():
     lowest, highest = QualityRules(bands=((100, 0.5, 1.0), (10_000, 0.1, 0.6))).band([0, 100, 1000, 10**9])
     assert (list(lowest), list(highest)) == (pytest.approx([0.5, 0.5, 0.3, 0.1]), pytest.approx([1, 1, 0.8, 0.6]))
+
+
+def test_floors_follow_from_the_medians_of_all_distinct_texts(spark, articles):
+    ratios, compressor = defaultdict(list), zstandard.ZstdCompressor(level=3, write_content_size=False)
+    for data in map(str.encode, articles):
+        ratios[Stratum.of(data).length_class].append(len(compressor.compress(data)) / len(data))
+
+    def lowest(own: list[float]) -> float:
+        if len(own) < 20:
+            return 0
+        middle = median_low(own)
+        return middle - max(3 * 1.4826 * median_low(abs(ratio - middle) for ratio in own), 0.05 * middle)
+
+    filled = [length for length, own in ratios.items() if len(own) >= 20]
+    expected = {(1, length): min(lowest(ratios[length + step]) for step in (-1, 0, 1)) for length in filled}
+    floors = fit_floors(documents(spark, [*articles, *articles[:3] * 200, None, ""])).floors
+    assert floors == pytest.approx(expected, abs=0.005) and sum(map(bool, floors.values())) >= 8
+    assert fit_floors(documents(spark, articles).repartition(5)).floors == floors
+
+
+def test_floors_catch_menus_and_spare_prose_despite_a_flood_and_other_scripts(spark, articles):
+    flood = [f"{noise(1500)} {number}" for number in range(400)]
+    foreign = [prose(number, 200, "east") for number in range(10)]
+    menus = [" | ".join(prose(("menu", size), size).split()) for size in (150, 400)]
+    docs = documents(spark, [*menus, *articles, *foreign])
+    rules = fit_floors(docs.unionByName(documents(spark, flood)))
+    fixed, fitted = (column(judge_quality(docs, own), "reject_reason", "doc_id") for own in (QualityRules(), rules))
+    assert (fixed[:2], fitted[:2]) == ([None] * 2, ["repetitive_for_corpus"] * 2)
+    assert fitted[2:] == fixed[2:]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hourcast.concurrency import map_concurrently
 from hourcast.llm import bpe
-from hourcast.llm.compression import judge_quality
+from hourcast.llm.compression import fit_floors, judge_quality
 from hourcast.llm.decontamination import cut_contaminated_spans, find_contamination
 from hourcast.llm.importance import fit_importance, gumbel_top_k, weigh
 from hourcast.llm.language import fit_languages, identify_language
@@ -33,7 +33,7 @@ OPERATORS = {
     "shards": lambda docs: assign_shards(docs, 3),
     "importance": lambda docs: gumbel_top_k(weigh(docs, fit_importance(docs, docs.where("toxic = 0"))), 3),
     "tokens": lambda docs: bpe.encode_and_decode(docs, bpe.Codec.from_file()),
-    "compression": judge_quality,
+    "compression": lambda docs: judge_quality(docs, fit_floors(docs)),
 }
 
 
