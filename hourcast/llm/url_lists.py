@@ -4,6 +4,9 @@ A rule is a host, which also covers its subdomains, and optionally a path, which
 The dated entries of a rule become intervals of validity, and an as-of join finds the interval that holds
 each fetch time. It is an equi-join on the rule and a cell of time about as long as the interval, so a
 capture meets only a few intervals of a rule however long its history is.
+
+Rules and captures are compared without scheme, user, port, query, percent-encoding and dot segments. A host
+in Unicode and its Punycode form count as different, so a list should name both.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +24,9 @@ ACTIONS = ("remove", "allow", "block")
 # An optional scheme and user, then the host, an optional port and the path.
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
 
+# The full stops that divide the labels of a host (RFC 3490).
+_DOTS = "[.\u3002\uff0e\uff61]"
+
 # Times are microseconds since about 72,000 BC, so that none is negative. Cells are 16**level of them long.
 _EPOCH, _FOREVER, _HOUR = 2**61, 2**62, 3_600_000_000
 _SHAPE = ["n_labels", "n_segments", "level"]
@@ -36,12 +42,26 @@ def _instant(rows: DataFrame, name: str) -> Column:
     return minutes * 60_000_000 + (F.date_part(F.lit("second"), local) * 1_000_000).cast("bigint") + _EPOCH
 
 
+def _unescaped(part: Column) -> Column:
+    """Undo percent-encoding, but for that of slashes, which divide nothing. A stray percent sign is text."""
+    for literal, escaped in (("%(?![0-9A-Fa-f]{2})", "%25"), ("%2[Ff]", "%252F"), (r"\+", "%2B")):
+        part = F.regexp_replace(part, literal, escaped)
+    return F.url_decode(part)
+
+
+def _follow(trail: Column, segment: Column) -> Column:
+    """Take one step along a path. The trail lists the segments so far, last first, each followed by a slash."""
+    parent = F.substr(trail, F.instr(trail, "/") + 1)
+    child = F.concat(segment, F.lit("/"), trail)
+    return F.when(segment == "..", parent).when(segment.isin("", "."), trail).otherwise(child)
+
+
 def _address(url: Column) -> dict[str, Column]:
-    """The labels of the lower-cased host, and the segments of the path."""
-    plain = F.translate(url, "\\", "/")
-    host = F.collate(F.lower(F.collate(F.regexp_extract(plain, _URL, 1), "UNICODE")), "UTF8_BINARY")
-    path = F.regexp_extract(plain, _URL, 2)
-    return {"labels": F.array_remove(F.split(host, r"\."), ""), "segments": F.array_remove(F.split(path, "/"), "")}
+    """The labels of the lower-cased host, and the segments of the path that the URL leads to."""
+    host, path = (_unescaped(F.regexp_extract(F.translate(url, "\\", "/"), _URL, group)) for group in (1, 2))
+    labels = F.split(F.collate(F.lower(F.collate(host, "UNICODE")), "UTF8_BINARY"), _DOTS)
+    trail = F.aggregate(F.split(path, "/"), F.lit(""), _follow)
+    return {"labels": F.array_remove(labels, ""), "segments": F.reverse(F.array_remove(F.split(trail, "/"), ""))}
 
 
 def _rule(n_labels: str, n_segments: str) -> str:

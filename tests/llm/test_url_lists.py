@@ -97,3 +97,20 @@ def test_spellings_of_an_address_do_not_evade_a_rule(spark):
     judged = judge_captures(derive(captures, fetched_at="timestamp(fetched_at)"), dated)
     assert column(judged, "verdict", "n") == [*verdicts.values(), "invalid"]
     assert column(judged.where("kept"), "n", "n") == [5, 6]
+
+
+def test_escapes_and_dot_segments_neither_evade_a_block_nor_borrow_an_exemption(spark):
+    verdicts = {
+        "https://a.test/open/../closed": "block",
+        "https://a.test/open/%2e%2E/closed": "block",
+        "https://%41\u3002test/": "block",
+        "https://a.test/open%2Fx": "block",
+        "https://a.test/c++": "block",
+        "https://a.test/../x/y/../.././%6Fpen/100%": "allow",
+        "https://a.test/caf%C3%A9/%zz%FF": "allow",
+        "https://a.test/c%20%20": "allow",
+    }
+    exempt = [("exempt", f"a.test/{path}", "allow", at(0)) for path in ("open", "café", "c%20%20")]
+    entries = entries_table(spark, [("spam", "a.test", "block", at(0)), *exempt])
+    judged = judge_captures(captures_table(spark, [(url, at(1)) for url in verdicts]), entries)
+    assert column(judged, "verdict", "n") == list(verdicts.values())
