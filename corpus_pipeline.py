@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 the last return the columns that they were given. Empty input gives empty output at every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from hourcast.llm.language import fit_languages, keep_identified
 from hourcast.llm.personal_data import redact_personal_data
 from hourcast.llm.queries import read_corpus_table
 from hourcast.llm.simhash import drop_near_duplicates
-from hourcast.sources.scratch import materialize
+from hourcast.session import session_builder
+from hourcast.sources.scratch import scratch_path, scratch_scope
+from hourcast.sources.versions import Versions
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +64,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def _file_digest(table: DataFrame) -> int | None:
+    """A hash of the names, sizes and dates of the files that hold a table's rows. No column is read."""
+    about = table.metadataColumn("_metadata")
+    files = table.select(F.xxhash64(about.file_path, about.file_size, about.file_modification_time).alias("file"))
+    return files.distinct().select(F.bit_xor("file")).first()[0]
+
+
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next.
+
+    With ``out`` the results are kept there, in a folder per stage, and a later call continues after the last
+    finished stage unless the input files have changed. Without it they last as long as the application.
+    """
+    docs, root = read_corpus_table(spark, sf_dir), out or scratch_path(spark)
+    source = [_file_digest(docs), _file_digest(read_corpus_table(spark, sf_dir, "benchmark"))] if out else sf_dir
+    for name, stage in STAGES:
+        results = Versions(spark, f"{root}/{name}")
+        if results.record.get("source") != source:
+            with results.publish(source=source) as folder, scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(folder.path)
+        docs, source = spark.read.parquet(results.current().path), results.record["folders"]
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token sequences for training.")
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--out", required=True, help="the folder for the result of each stage")
+    options = parser.parse_args()
+    tokens = run(session_builder("corpus-pipeline").getOrCreate(), options.data, options.out)
+    tokens.selectExpr("count(*) AS documents", "coalesce(sum(n_tokens), 0) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
