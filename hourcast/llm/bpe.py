@@ -1,6 +1,7 @@
 """Byte-level byte-pair encoding and decoding with tiktoken and a local rank file."""
 
 import base64
+import hashlib
 import os
 import re
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The ranks are broadcast. Published rank files are a few megabytes.
 MAX_RANK_FILE_BYTES = 64 << 20
 
-_PACKED_ID = "<u4"
+_PACKED_ID = np.dtype("<u4")
 
 # Places that no match of the pattern spans or looks across: where spaces begin, and where a run of ASCII
 # letters, kana or common Han, or a run of digits, meets a sign of another class.
@@ -65,6 +66,11 @@ class Codec:
             raise ValueError(f"{file} is not a byte-level vocabulary: it lacks some single bytes")
         return cls(ranks)
 
+    @property
+    def digest(self) -> str:
+        """A hash that tells vocabularies apart, wherever their files lie."""
+        return hashlib.sha256(repr(sorted(self.ranks.items())).encode()).hexdigest()
+
     @cached_property
     def _splitting(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("splitting", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
@@ -121,7 +127,7 @@ def encode(docs: DataFrame, codec: Codec, packed: bool = False, text: str = "tex
 def decode(rows: DataFrame, codec: Codec, ids: str = "token_ids") -> DataFrame:
     """Add ``decoded``: raw bytes, since a slice of tokens may end within a character.
 
-    The ids may be packed or not. The result is null if they are null, or hold a null or an unknown id.
+    The ids may be packed or not. The result is null if they are null, or hold a null, unknown or cut-off id.
     """
     shared = share(rows.sparkSession, codec)
 
@@ -129,7 +135,8 @@ def decode(rows: DataFrame, codec: Codec, ids: str = "token_ids") -> DataFrame:
         if not row.is_valid:
             return None
         if isinstance(row, pa.BinaryScalar):
-            return shared.value.decode(np.frombuffer(row.as_py(), _PACKED_ID))
+            data = row.as_py()
+            return None if len(data) % _PACKED_ID.itemsize else shared.value.decode(np.frombuffer(data, _PACKED_ID))
         return None if row.values.null_count else shared.value.decode(row.values.to_numpy())
 
     @F.arrow_udf("binary")

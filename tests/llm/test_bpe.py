@@ -65,6 +65,18 @@ def test_part_of_a_character_stays_raw_and_unknown_ids_give_null(spark, codec, w
     assert column(decoded, "decoded", "n") == ["😀".encode()[:3], b"", None, None, None, None]
 
 
+def test_packed_ids_that_are_cut_off_give_null(spark, codec, whole_text_ids):
+    packed = struct.pack("<2I", *whole_text_ids("two words"))
+    rows = ({"n": n, "token_ids": packed[:n]} for n in (0, 3, 4, 7, 8))
+    decoded = bpe.decode(spark.createDataFrame(rows, "n int, token_ids binary").coalesce(1), codec)
+    assert column(decoded, "decoded", "n") == [b"", None, b"two", None, b"two words"]
+
+
+def test_the_digest_follows_the_ranks_and_not_their_order():
+    listed, reordered, swapped = map(bpe.Codec, [{b"a": 0, b"b": 1}, {b"b": 1, b"a": 0}, {b"a": 1, b"b": 0}])
+    assert listed.digest == reordered.digest != swapped.digest
+
+
 def test_a_vocabulary_without_all_bytes_is_refused(tmp_path):
     (tmp_path / "ranks").write_text("YQ== 0\n")
     with pytest.raises(ValueError, match="byte-level"):
