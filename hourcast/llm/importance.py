@@ -89,15 +89,19 @@ def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0, key: str = "doc_id"
     """Add ``perturbed``, the ``log_weight`` plus Gumbel noise, and mark its ``k`` highest rows as ``selected``.
 
     The noise depends on the seed and the key alone, and ties go to the lesser key. Rows with the same key and
-    weight are selected together or not at all, whichever comes closer to ``k``. A null weight ranks last. The
-    cut-off is found by exact counting, so ``k`` may be of any size.
+    weight are selected together or not at all, whichever comes closer to ``k``. A log weight of minus infinity
+    ranks below all finite ones, and null or NaN last. The cut-off is found by exact counting, so ``k`` may be of
+    any size.
     """
     noise = -F.log(-F.log(uniform(F.lit(seed), named(key))))
-    steps = F.floor((F.col("log_weight") + noise) * _KEY_RESOLUTION)
-    order = sort_key(weighted, [F.coalesce(-steps, F.lit(2**63 - 1)), named(key)])
+    noisy = F.nanvl(F.col("log_weight") + noise, F.lit(None))
+    # The floor saturates at the ends of a bigint, where a complement reverses the order but a negation overflows.
+    steps = F.floor(noisy * _KEY_RESOLUTION)
+    order = sort_key(weighted, [steps.isNull().cast("int"), F.bitwise_not(steps), named(key)])
     histogram = KeyHistogram(weighted, order, F.lit(1))
     (cut_off,) = histogram.splitters([Goal(min(max(k, 0), histogram.rows), 0)])
-    fields = F.struct((steps / _KEY_RESOLUTION).alias("perturbed"), (order < cut_off.key).alias("selected"))
+    perturbed = F.when(F.abs(noisy) < 2**63 / _KEY_RESOLUTION, steps / _KEY_RESOLUTION).otherwise(noisy)
+    fields = F.struct(perturbed.alias("perturbed"), (order < cut_off.key).alias("selected"))
     return with_fields(weighted, fields)
 
 

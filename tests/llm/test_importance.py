@@ -54,6 +54,14 @@ def test_repeated_rows_go_together_and_null_weights_last(spark, k):
     assert Counter(column(drawn.where("selected"), "log_weight")) == Counter([900, 900, -900, None][:k])
 
 
+@pytest.mark.parametrize("k", [1, 2, 3])
+def test_infinite_weights_rank_at_the_ends_and_nan_last(spark, k):
+    weighted = derive(spark.range(4).toDF("doc_id"), log_weight="double(array('nan', '-inf', '-900', 'inf')[doc_id])")
+    rows = records(gumbel_top_k(weighted, k), "doc_id")
+    assert [row["selected"] for row in rows] == [False] * (4 - k) + [True] * k
+    assert [row["perturbed"] for row in rows] == [None, -math.inf, pytest.approx(-900, abs=40), math.inf]
+
+
 def test_good_documents_are_drawn_and_junk_is_not(spark, sample_dir):
     selected = {row["doc_id"]: row["selected"] for row in records(quality_sample(spark, sample_dir))}
     labels = read_rows(sample_dir, "labels")
