@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 from hourcast.frames import unused_name
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(_quoted(name))
+
+
+def all_but(name: str) -> Column:
+    """A struct of the other columns, even if several of them share a name."""
+    return F.expr(f"struct(* EXCEPT ({_quoted(name)}))")
 
 
 def utf8(name: str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from hourcast.frames import aggregate, derive, pick, union_all, unused_name
-from hourcast.llm.columns import named, utf8
+from hourcast.llm.columns import all_but, named, utf8
 from hourcast.llm.components import LINK_SCHEMA, connected_components, stars
 from hourcast.llm.tasks import chunk_slices, map_texts
 from hourcast.operators.joins import salted_join
@@ -171,15 +171,13 @@ def drop_near_duplicates(
 
     Null keys rank last, and rows that share a key are told apart by their content. The texts are shuffled once.
     """
-    member, rank = unused_name("member"), unused_name("rank")
+    member, details, rank = map(unused_name, ("member", "details", "rank"))
     identity = F.struct(
         named(key).isNull().alias("keyless"), named(key).alias("key"), F.xxhash64(named(text)).alias("content")
     )
     prints = materialize(docs.select(identity.alias("member"), fingerprint(text, shingle_words).alias("fingerprint")))
     keepers = group_fingerprints(prints, max_distance).where("member = first").select(F.to_json("member").alias(member))
-    details = F.to_json(F.struct(*(named(name) for name in docs.columns if name != text)))
-    ranked = docs.withColumn(member, F.to_json(identity)).withColumn(
-        rank, F.row_number().over(Window.partitionBy(member).orderBy(details))
-    )
+    keyed = docs.select("*", F.to_json(identity).alias(member), F.to_json(all_but(text)).alias(details))
+    ranked = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(member).orderBy(details))).drop(details)
     # An inner join on a string reuses the window's shuffle, where a struct would be cast and shuffled again.
     return ranked.where(F.col(rank) == 1).join(keepers.distinct(), member).drop(member, rank)
