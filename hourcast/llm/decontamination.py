@@ -24,6 +24,9 @@ from hourcast.sources.scratch import materialize
 
 WINDOW_WORDS = 10
 
+# What stands in place of a cut. The ellipsis counts as a word, so the words on either side do not become neighbours.
+OMISSION = "[…]"
+
 _REPORT = "n_words bigint, n_hit bigint, item_ids array<string>, hit_spans array<struct<start: bigint, end: bigint>>"
 _HIT = "struct<first: bigint, last: bigint, start: bigint, end: bigint>"
 
@@ -166,13 +169,16 @@ def drop_contaminated(
 
 
 def cut_contaminated_spans(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, text: str = "text"
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, text: str = "text", gap: str = OMISSION
 ) -> DataFrame:
-    """All rows, with a line break in place of each contaminated span. Other texts, and nulls, are unchanged."""
+    """All rows, with ``gap`` in place of each contaminated span. Other texts, and nulls, are unchanged.
+
+    A gap without a word, such as a line break, lets what surrounds a cut join up, possibly into another window.
+    """
 
     def cut(whole: bytes, spans: list[dict]) -> bytes:
         starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(whole)]
-        return b"\n".join(whole[start:end] for start, end in zip(starts, ends))
+        return gap.encode().join(whole[start:end] for start, end in zip(starts, ends))
 
     is_hit = F.col("n_hit") > 0
     sent = F.when(is_hit, utf8("text")).otherwise(F.lit(b""))

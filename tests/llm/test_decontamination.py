@@ -56,5 +56,11 @@ def test_spans_or_whole_documents_are_removed(spark):
     filler = "ka ri to " * 300_000
     docs = documents(spark, [f"Été: {QUESTION}? Nile. TWO, words!", "clean", None, filler + QUESTION])
     assert column(drop_contaminated(docs, benchmark), "text", "doc_id") == ["clean", None]
-    cut = column(cut_contaminated_spans(docs, benchmark), "text", "doc_id")
+    cut = column(cut_contaminated_spans(docs, benchmark, gap="\n"), "text", "doc_id")
     assert cut == ["Été: \n? Nile. \n!", "clean", None, filler + "\n"]
+
+
+def test_a_cut_does_not_join_its_surroundings_into_a_new_passage(spark):
+    benchmark = local_table(spark, BENCHMARK[:3], {"item_id": "bigint", "text": "string"})
+    cut = cut_contaminated_spans(documents(spark, [QUESTION.replace("old", "old two words")]), benchmark)
+    assert column(drop_contaminated(cut, benchmark), "text") == [QUESTION.replace("old", "old […]")]
