@@ -5,13 +5,14 @@ The dated entries of a rule become intervals of validity, and an as-of join find
 each fetch time. It is an equi-join on the rule and a cell of time about as long as the interval, so a
 capture meets only a few intervals of a rule however long its history is.
 
-Rules and captures are compared without scheme, user, port, query, percent-encoding and dot segments. A host
-in Unicode and its Punycode form count as different, so a list should name both.
+Rules and captures are compared without scheme, user, port, query, percent-encoding and dot segments, and
+without the tabs and line breaks that browsers ignore. A host in Unicode and its Punycode form count as
+different, so a list should name both.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StringType, TimestampType
 
 from hourcast.frames import aggregate, derive, pick, unused_name
 from hourcast.llm.columns import named, with_fields
@@ -27,6 +28,9 @@ _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\
 # The full stops that divide the labels of a host (RFC 3490).
 _DOTS = "[.\u3002\uff0e\uff61]"
 
+# In a time written as text, whatever follows the minutes or seconds names a zone.
+_ZONED = r":\d+(?:\.\d*)?\s*[A-Za-z+-]"
+
 # Times are microseconds since about 72,000 BC, so that none is negative. Cells are 16**level of them long.
 _EPOCH, _FOREVER, _HOUR = 2**61, 2**62, 3_600_000_000
 _SHAPE = ["n_labels", "n_segments", "level"]
@@ -35,11 +39,15 @@ _RULE = ["list_name", "rule"]
 
 def _instant(rows: DataFrame, name: str) -> Column:
     """A date or time as a number. Times without a zone are read as UTC, whatever the session's zone."""
-    if isinstance(rows.schema[name].dataType, TimestampType):
-        return F.unix_micros(named(name)) + _EPOCH
-    local = named(name).try_cast("timestamp_ntz")
+    time, kind = named(name), rows.schema[name].dataType
+    if isinstance(kind, TimestampType):
+        return F.unix_micros(time) + _EPOCH
+    local = time.try_cast("timestamp_ntz")
     minutes = (F.unix_date(local.cast("date")).cast("bigint") * 24 + F.hour(local)) * 60 + F.minute(local)
-    return minutes * 60_000_000 + (F.date_part(F.lit("second"), local) * 1_000_000).cast("bigint") + _EPOCH
+    micros = minutes * 60_000_000 + (F.date_part(F.lit("second"), local) * 1_000_000).cast("bigint")
+    if isinstance(kind, StringType):
+        micros = F.when(time.rlike(_ZONED), F.unix_micros(time.try_cast("timestamp_ltz"))).otherwise(micros)
+    return micros + _EPOCH
 
 
 def _unescaped(part: Column) -> Column:
@@ -58,7 +66,8 @@ def _follow(trail: Column, segment: Column) -> Column:
 
 def _address(url: Column) -> dict[str, Column]:
     """The labels of the lower-cased host, and the segments of the path that the URL leads to."""
-    host, path = (_unescaped(F.regexp_extract(F.translate(url, "\\", "/"), _URL, group)) for group in (1, 2))
+    as_browsed = F.translate(url, "\\\t\n\r", "/")
+    host, path = (_unescaped(F.regexp_extract(as_browsed, _URL, group)) for group in (1, 2))
     labels = F.split(F.collate(F.lower(F.collate(host, "UNICODE")), "UTF8_BINARY"), _DOTS)
     trail = F.aggregate(F.split(path, "/"), F.lit(""), _follow)
     return {"labels": F.array_remove(labels, ""), "segments": F.reverse(F.array_remove(F.split(trail, "/"), ""))}

@@ -114,3 +114,22 @@ def test_escapes_and_dot_segments_neither_evade_a_block_nor_borrow_an_exemption(
     entries = entries_table(spark, [("spam", "a.test", "block", at(0)), *exempt])
     judged = judge_captures(captures_table(spark, [(url, at(1)) for url in verdicts]), entries)
     assert column(judged, "verdict", "n") == list(verdicts.values())
+
+
+def test_tabs_and_line_breaks_do_not_hide_a_host(spark):
+    captures = captures_table(spark, [("https://a.te\tst/", at(1)), ("ht\ntps://www\r\n.a.test/", at(1))])
+    judged = judge_captures(captures, entries_table(spark, [("spam", "a.test", "block", at(0))]))
+    assert column(judged, "verdict") == ["block", "block"]
+
+
+def test_times_written_as_text_keep_their_zone(spark):
+    in_utc = {
+        "2024-03-09T20:30:00-06:00": datetime(2024, 3, 10, 2, 30),
+        "2024-03-10T02:30:00.25Z": datetime(2024, 3, 10, 2, 30, 0, 250_000),
+        "2024-03-10 03:30:00 Europe/Paris": datetime(2024, 3, 10, 2, 30),
+        "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30),
+        "2024-03-10": datetime(2024, 3, 10),
+    }
+    dated = local_table(spark, [{"dated_at": time} for time in [*in_utc, "9:30 soon"]], {"dated_at": "string"})
+    intervals = validity_intervals(derive(dated, list_name="dated_at", rule="'a.test'", action="'block'"))
+    assert {row["list_name"]: row["valid_from"] for row in records(intervals)} == in_utc
