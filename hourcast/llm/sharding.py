@@ -21,12 +21,12 @@ def shuffled_order(seed: int = 0, key: str = "doc_id", text: str = "text") -> li
     return [F.xxhash64(F.lit(seed), named(key), named(text)), named(key).cast("string")]
 
 
-def content_order(key: str = "doc_id", text: str = "text") -> list[Column]:
+def content_order(text: str = "text") -> list[Column]:
     """A pseudo-random order in which copies of a text are neighbours.
 
     A splitter falls between them only if they weigh more than the tolerance.
     """
-    return [F.xxhash64(utf8(text)), F.xxhash64(named(key))]
+    return [F.xxhash64(utf8(text))]
 
 
 def _plan_parts(histogram: KeyHistogram, shards: int, tolerance: float, part_bytes: int) -> dict[str, tuple]:
@@ -53,20 +53,23 @@ def assign_shards(
     tolerance: float = 0.01,
     part_bytes: int = 512 << 20,
     text: str = "text",
+    key: str = "doc_id",
 ) -> DataFrame:
     """Add each row's ``size`` in bytes, its ``shard`` and its ``slot``, which counts from 0 within the shard.
 
-    Shards and slots follow ``order_by``, by default :func:`shuffled_order`. A shard's size is within
-    ``tolerance`` of the mean, unless the rows of a single key straddle its edge: such rows, repeated ones for
-    instance, stay together in consecutive slots. With few rows some shards are empty. A null text has the
-    size of an empty one.
+    Shards and slots follow ``order_by``, by default :func:`shuffled_order`. Ties are broken by a hash of the text
+    and of ``key``, if there is such a column, so a value that many rows share is spread over neighbouring shards.
+    A shard's size is within ``tolerance`` of the mean, unless one row or its repeats straddle its edge: repeated
+    rows stay together in consecutive slots. With few rows some shards are empty. A null text has the size of
+    an empty one.
 
     A shard is sorted in parts of about ``part_bytes``, one per task. The histogram also counts the rows below
     each part, so the slots are gapless although no task sees a whole shard.
     """
     if shards < 1 or tolerance < 0:
         raise ValueError("shards must be positive and tolerance must not be negative")
-    order = sort_key(docs, order_by or shuffled_order(text=text))
+    tie_break = F.xxhash64(named(text), *([named(key)] if key in docs.columns else []))
+    order = sort_key(docs, [*order_by, tie_break] if order_by else shuffled_order(key=key, text=text))
     weight = F.length(utf8(text)).cast("bigint") + RECORD_OVERHEAD
     parts = _plan_parts(KeyHistogram(docs, order, weight), shards, tolerance, part_bytes)
     shared = share(docs.sparkSession, ([start.encode() for start in parts], list(parts.values())))
@@ -75,13 +78,13 @@ def assign_shards(
         starts, places = shared.value
         return [places[bisect_right(starts, one) - 1] for one in keys]
 
-    key, size, place, part = map(unused_name, ("key", "size", "place", "part"))
-    placed = docs.withColumns({key: order, size: weight})
-    placed = placed.withColumn(place, map_texts(locate, "part int, shard int, first_slot bigint", utf8(key)))
+    rank, size, place, part = map(unused_name, ("rank", "size", "place", "part"))
+    placed = docs.withColumns({rank: order, size: weight})
+    placed = placed.withColumn(place, map_texts(locate, "part int, shard int, first_slot bigint", utf8(rank)))
     exchanged = placed.withColumn(part, F.col(place)["part"]).repartitionById(len(parts), part)
-    slot = F.col(place)["first_slot"] + F.row_number().over(Window.partitionBy(part).orderBy(key)) - 1
+    slot = F.col(place)["first_slot"] + F.row_number().over(Window.partitionBy(part).orderBy(rank)) - 1
     fields = F.struct(F.col(size).alias("size"), F.col(place)["shard"].alias("shard"), slot.alias("slot"))
-    return with_fields(exchanged, fields).drop(key, size, place, part)
+    return with_fields(exchanged, fields).drop(rank, size, place, part)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -55,6 +55,14 @@ def test_shards_are_level_although_a_third_of_the_rows_are_copies(spark, tmp_pat
     assert sizes == pytest.approx([sum(sizes) / 24] * 24, rel=0.01)
 
 
+def test_a_source_with_a_third_of_the_rows_is_spread_over_neighbouring_shards(spark):
+    sources = "if(id % 3 = 0, 'hot', 'site' || id % 50) AS source"
+    docs = spark.range(2700).selectExpr("id AS page", "if(id % 2 = 0, 'copy', string(id + 1000)) AS text", sources)
+    rows = records(assign_shards(docs, 9, [F.col("source")], key="page"), "shard", "slot")
+    assert shard_sizes(rows) == pytest.approx([300 * 12] * 9, rel=0.01)
+    assert [row["source"] for row in rows] == sorted(row["source"] for row in rows)
+
+
 def test_shards_cut_into_parts_keep_the_order_and_need_one_exchange(spark, tmp_path, capsys):
     docs = documents(spark, [prose(number, 5) for number in range(900)])
     sharded = assign_shards(docs, 3, [-F.col("doc_id")], part_bytes=3000)
