@@ -71,20 +71,27 @@ def _file_digest(table: DataFrame) -> int | None:
     return files.distinct().select(F.bit_xor("file")).first()[0]
 
 
+def _side_inputs(spark: SparkSession, sf_dir: str) -> dict[str, int | str | None]:
+    """Digests of what stages read beside their documents, by the name of the stage."""
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    return {"decontamination": _file_digest(benchmark), "bpe": bpe.Codec.from_file().digest}
+
+
 def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next.
 
     With ``out`` the results are kept there, in a folder per stage, and a later call continues after the last
-    finished stage unless the input files have changed. Without it they last as long as the application.
+    finished stage. Changed documents, benchmark files or token ranks repeat the stage that reads them and those
+    after it. Without ``out`` the results last as long as the application.
     """
     docs, root = read_corpus_table(spark, sf_dir), out or scratch_path(spark)
-    source = [_file_digest(docs), _file_digest(read_corpus_table(spark, sf_dir, "benchmark"))] if out else sf_dir
+    origin, side_inputs = (_file_digest(docs), _side_inputs(spark, sf_dir)) if out else (sf_dir, {})
     for name, stage in STAGES:
-        results = Versions(spark, f"{root}/{name}")
+        results, source = Versions(spark, f"{root}/{name}"), [origin, side_inputs.get(name)]
         if results.record.get("source") != source:
             with results.publish(source=source) as folder, scratch_scope():
                 stage(spark, docs, sf_dir).write.parquet(folder.path)
-        docs, source = spark.read.parquet(results.current().path), results.record["folders"]
+        docs, origin = spark.read.parquet(results.current().path), results.record["folders"]
     return docs
 
 
