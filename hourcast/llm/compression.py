@@ -36,6 +36,12 @@ PROSE_BANDS = (
 # The resolution of a corpus' histogram, which alone bounds its size: in length, and in ratio.
 _CLASSES_PER_DOUBLING, _RATIO_DIGITS = 4, 3
 
+# Spark holds no text of 2 GB.
+_LENGTH_CLASSES = range(31 * _CLASSES_PER_DOUBLING)
+
+# The most that another length class weighs in a pool, so that a flood across two classes is still a minority.
+_LENT_SHARE = 0.2
+
 # The standard deviation of a normal distribution over its median absolute deviation.
 _NORMAL_SCALE = 1.4826
 
@@ -61,7 +67,8 @@ class Stratum(NamedTuple):
         return cls(min(round(n_bytes / n_chars), 4), int(_CLASSES_PER_DOUBLING * math.log2(n_bytes)))
 
     def vicinity(self) -> list["Stratum"]:
-        return [self._replace(length_class=self.length_class + step) for step in (-1, 0, 1)]
+        near = (self.length_class + step for step in (-1, 0, 1))
+        return [self._replace(length_class=length) for length in near if length in _LENGTH_CLASSES]
 
 
 @dataclass(frozen=True)
@@ -118,13 +125,30 @@ def _compress(pieces: list[bytes], rules: QualityRules) -> tuple[np.ndarray, ...
     return lengths, ratios, ratios < lowest, ratios > highest
 
 
-def _lowest_usual(cells: pd.DataFrame, deviations: float, min_margin: float) -> float:
-    """The ratio that lies so many robust standard deviations below the median of a histogram."""
-    ratios = cells["ratio"].to_numpy()
-    halfway = {"q": 0.5, "weights": cells["count"].to_numpy(), "method": "inverted_cdf"}
+def _pool_weights(classes: np.ndarray, counts: np.ndarray, length_class: int, min_texts: int) -> np.ndarray:
+    """The weight of each histogram cell in the pool of a class, which widens evenly until it holds ``min_texts``."""
+    distances = np.abs(classes - length_class)
+    lent = np.minimum(_LENT_SHARE * min_texts / np.bincount(classes, counts)[classes], 1)
+    weights = counts * np.where(distances, lent, 1)
+    reach = np.searchsorted(np.bincount(distances, weights).cumsum().round(6), min_texts)
+    return weights * (distances <= reach)
+
+
+def _lowest_usual(
+    cells: pd.DataFrame, length_class: int, rules: QualityRules, deviations: float, min_margin: float, min_texts: int
+) -> float:
+    """The ratio that lies so many robust standard deviations below the median of a class's pool in one script."""
+    classes, ratios, counts = (cells[name].to_numpy() for name in ("length_class", "ratio", "count"))
+    weights = _pool_weights(classes, counts, length_class, max(min_texts, 1))
+    halfway = {"q": 0.5, "weights": weights, "method": "inverted_cdf"}
     median = np.quantile(ratios, **halfway)
     spread = _NORMAL_SCALE * np.quantile(np.abs(ratios - median), **halfway)
-    return float(median - max(deviations * spread, min_margin * median))
+    doubt = math.sqrt(max(min_texts / counts[weights > 0].sum(), 1))
+    usual = max(median - doubt * max(deviations * spread, min_margin * median), 0)
+    # Longer prose compresses better, so a limit learned from shorter texts falls as the fixed one does.
+    doublings = np.array([length_class, np.quantile(classes, **halfway)]) / _CLASSES_PER_DOUBLING
+    (own, pooled), _ = rules.band(np.exp2(doublings))
+    return float(usual * own / pooled if own < pooled else usual)
 
 
 def fit_floors(
@@ -138,8 +162,11 @@ def fit_floors(
     """The rules with a lower limit per stratum, from an exact histogram of the ratios of all distinct texts.
 
     A floor lies so many robust standard ``deviations`` below the median, and at least ``min_margin`` of it. It is
-    no higher than those of the next shorter and longer texts, so a flood of near copies cannot raise it. Where any
-    of the three strata has fewer than ``min_texts``, as in an empty table, only the fixed bands apply.
+    no higher than those of the next shorter and longer texts, so a flood of near copies cannot raise it.
+
+    Every length gets a floor, also one that the corpus lacks: a stratum with fewer than ``min_texts`` is pooled with
+    the nearest lengths of its script. A script with fewer in all uses those that it has, with a margin that widens
+    by the root of the shortfall. Scripts compress too differently to be pooled, so one without any text has no floor.
     """
 
     def cells(texts: list[bytes]) -> list[tuple]:
@@ -147,14 +174,15 @@ def fit_floors(
         return [(*Stratum.of(one), ratio) for one, ratio in zip(texts, ratios)]
 
     cell = map_texts(cells, "char_bytes int, length_class int, ratio double", utf8(text))
-    measured = docs.select(F.xxhash64(utf8(text)).alias("content"), cell.alias("cell")).select("content", "cell.*")
+    filled = docs.where(F.length(utf8(text)) > 0)
+    measured = filled.select(F.xxhash64(utf8(text)).alias("content"), cell.alias("cell")).select("content", "cell.*")
     histogram = measured.distinct().groupBy(*Stratum._fields, "ratio").count().toArrow().to_pandas()
     own = {
-        Stratum(*map(int, stratum)): _lowest_usual(counts, deviations, min_margin)
-        for stratum, counts in histogram.groupby(list(Stratum._fields))
-        if counts["count"].sum() >= min_texts
+        Stratum(int(char_bytes), length): _lowest_usual(script, length, rules, deviations, min_margin, min_texts)
+        for char_bytes, script in histogram.sort_values(["length_class", "ratio"]).groupby("char_bytes")
+        for length in _LENGTH_CLASSES
     }
-    return replace(rules, floors={stratum: min(own.get(near, 0.0) for near in stratum.vicinity()) for stratum in own})
+    return replace(rules, floors={stratum: min(own[near] for near in stratum.vicinity()) for stratum in own})
 
 
 def _judge(texts: list[bytes], rules: QualityRules) -> list[tuple]:

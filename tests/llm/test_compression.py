@@ -2,8 +2,10 @@
 
 import base64
 import random
+from bisect import bisect_left
 from collections import defaultdict
-from statistics import median_low
+from fractions import Fraction
+from itertools import accumulate
 
 import pytest
 import zstandard
@@ -66,16 +68,27 @@ def test_floors_follow_from_the_medians_of_all_distinct_texts(spark, articles):
     for data in map(str.encode, articles):
         ratios[Stratum.of(data).length_class].append(len(compressor.compress(data)) / len(data))
 
-    def lowest(own: list[float]) -> float:
-        if len(own) < 20:
-            return 0
-        middle = median_low(own)
-        return middle - max(3 * 1.4826 * median_low(abs(ratio - middle) for ratio in own), 0.05 * middle)
-
-    filled = [length for length, own in ratios.items() if len(own) >= 20]
-    expected = {(1, length): min(lowest(ratios[length + step]) for step in (-1, 0, 1)) for length in filled}
+    def median(weighted: list[tuple]) -> float:
+        values, weights = zip(*sorted(weighted))
+        return values[bisect_left(list(accumulate(weights)), sum(weights) / 2)]
+
+    def lowest(length: int) -> float:
+        pool = [(ratio, length, 1) for ratio in ratios[length]]
+        for step in range(1, 124):
+            if sum(weight for *_, weight in pool) >= 20:
+                break
+            for near in (length - step, length + step):
+                pool += [(ratio, near, min(Fraction(4, len(ratios[near])), 1)) for ratio in ratios[near]]
+        middle = median([(ratio, weight) for ratio, _, weight in pool])
+        spread = 1.4826 * median([(abs(ratio - middle), weight) for ratio, _, weight in pool])
+        usual_length = median([(near, weight) for _, near, weight in pool])
+        (here, there), _ = QualityRules().band([2 ** (length / 4), 2 ** (usual_length / 4)])
+        return (middle - max(3 * spread, 0.05 * middle)) * min(here / there, 1)
+
+    own = [lowest(length) for length in range(124)]
+    expected = {(1, length): min(own[max(length - 1, 0) : length + 2]) for length in range(124)}
     floors = fit_floors(documents(spark, [*articles, *articles[:3] * 200, None, ""])).floors
-    assert floors == pytest.approx(expected, abs=0.005) and sum(map(bool, floors.values())) >= 8
+    assert floors == pytest.approx(expected, abs=0.005) and all(floors.values())
     assert fit_floors(documents(spark, articles).repartition(5)).floors == floors
 
 
@@ -88,3 +101,28 @@ def test_floors_catch_menus_and_spare_prose_despite_a_flood_and_other_scripts(sp
     fixed, fitted = (column(judge_quality(docs, own), "reject_reason", "doc_id") for own in (QualityRules(), rules))
     assert (fixed[:2], fitted[:2]) == ([None] * 2, ["repetitive_for_corpus"] * 2)
     assert fitted[2:] == fixed[2:]
+
+
+def padded(n_words: int, padding: str, language: str = "north") -> str:
+    # Junk that is made up for the tests, and mild enough to pass the fixed bands.
+    return f"{padding} ".join(prose("menu", n_words, language).split())
+
+
+def test_a_lone_long_junk_text_is_rejected_and_lone_long_prose_is_not(spark, articles):
+    lone = [padded(1500, "____"), prose("essay", 5000), prose("book", 100_000)]
+    for corpus in ([*lone, *articles], articles):
+        verdicts = judge_quality(documents(spark, lone), fit_floors(documents(spark, corpus)))
+        assert column(verdicts, "reject_reason", "doc_id") == ["repetitive_for_corpus", None, None]
+
+
+def test_a_rare_script_gets_floors_from_its_own_few_texts(spark, articles):
+    foreign = [padded(200, "ооо", "east"), *(prose(number, 200 + 5 * number, "east") for number in range(12))]
+    verdicts = judge_quality(documents(spark, foreign), fit_floors(documents(spark, [*foreign, *articles])))
+    assert column(verdicts, "reject_reason", "doc_id") == ["repetitive_for_corpus", *[None] * 12]
+
+
+def test_a_flood_cannot_raise_the_floors_of_thin_classes_beside_it(spark, articles):
+    flood = [f"{noise(size)} {number}" for size in (4400, 4600) for number in range(100)]
+    long = [prose(size, size) for size in range(900, 2000, 100)]
+    rules = fit_floors(documents(spark, [*articles, *flood, *long]))
+    assert all(column(judge_quality(documents(spark, long), rules), "kept"))
