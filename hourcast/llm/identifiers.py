@@ -13,6 +13,9 @@ KINDS = ("email", "ip", "card", "phone")
 # The length of something that may be an identifier.
 MIN_CHARS, MAX_CHARS = 6, 128
 
+# Only card and phone numbers hold spaces, and neither has more digits than this.
+_MAX_SPACED_DIGITS = 19
+
 _MAILBOX_CHARS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
@@ -69,26 +72,55 @@ def _is_phone(match: str) -> bool:
     return 10 <= len(_digits(match)) <= 15
 
 
+_NUMBERS = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
+
+
 def evident_spans(text: str) -> list[Span]:
     """E-mail and IPv4 addresses, card numbers and international phone numbers, by start and then as in ``KINDS``.
 
     Matches of one kind are leftmost and do not overlap. One that fails its check is not tried in a shorter form.
     """
     spans = list(_emails(text))
-    for kind, pattern, is_valid in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
+    for kind, pattern, is_valid in _NUMBERS:
         spans += [Span(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0])]
     return sorted(spans, key=lambda span: span.start)
 
 
+def _kind_of(part: str) -> str | None:
+    """The kind of evident identifier that the whole of a string is, if any."""
+    if "@" in part:
+        return "email" if Span("email", 0, len(part)) in _emails(part) else None
+    return next((kind for kind, pattern, is_valid in _NUMBERS if pattern.fullmatch(part) and is_valid(part)), None)
+
+
+def _leading_identifiers(text: str, start: int, end: int) -> Iterator[Span]:
+    """The identifiers that begin a stretch of text and reach to a space or to its end, shortest first."""
+    for cut in range(start + MIN_CHARS, min(start + MAX_CHARS, end) + 1):
+        if cut == end or text[cut] == " ":
+            part = text[start:cut]
+            if kind := _kind_of(part):
+                yield Span(kind, start, cut)
+            if sum(map(str.isdigit, part)) >= _MAX_SPACED_DIGITS:
+                return
+
+
 def run_together(text: str, start: int, end: int) -> list[Span]:
     """The identifiers that make up a stretch of text with single spaces between them; none if it is anything else.
 
-    A phone number just before a card number is one overlong match, so neither of them is evident.
+    A phone number just before a card number is one overlong match, so neither of them is evident. ``MAX_CHARS``
+    bounds each identifier and not the stretch. Of several ways to split it, that with the earliest cuts is taken.
     """
-    for cut in (at for at in range(start + MIN_CHARS, end + 1) if at == end or text[at] == " "):
-        for kind, *whole in evident_spans(text[start:cut]):
-            if whole == [0, cut - start] and ((rest := run_together(text, cut + 1, end)) or cut == end):
-                return [Span(kind, start, cut), *rest]
+    parts, choices, tried = [], [_leading_identifiers(text, start, end)], set()
+    while choices:
+        part = next(choices[-1], None)
+        if part is None:
+            del choices[-1], parts[-1:]
+        elif part.end == end:
+            return [*parts, part]
+        elif part.end not in tried:
+            tried.add(part.end)
+            parts.append(part)
+            choices.append(_leading_identifiers(text, part.end + 1, end))
     return []
 
 
@@ -98,11 +130,16 @@ def form_of(kind: str) -> str:
 
 
 def candidate_spans(text: str, evident: list[Span]) -> Iterator[Span]:
-    """What may be an identifier between the evident spans, with its form, ``number`` or ``code``, as the kind."""
+    """What may be an identifier between the evident spans, with its form, ``number`` or ``code``, as the kind.
+
+    A run that is too long to be one identifier gives those that it is made up of.
+    """
     start = 0
     for span in [*evident, Span("end", len(text), len(text))]:
         for match in _CANDIDATE.finditer(text, start, span.start):
-            if MIN_CHARS <= len(match[0]) <= MAX_CHARS:
+            if len(match[0]) > MAX_CHARS:
+                yield from (part._replace(kind=form_of(part.kind)) for part in run_together(text, *match.span()))
+            elif len(match[0]) >= MIN_CHARS:
                 yield Span(match.lastgroup, *match.span())
         start = max(start, span.end)
 

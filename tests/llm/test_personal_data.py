@@ -10,7 +10,7 @@ import re
 import pytest
 
 from hourcast.frames import local_table
-from hourcast.llm.identifiers import KINDS, candidate_spans, evident_spans
+from hourcast.llm.identifiers import KINDS, candidate_spans, evident_spans, run_together
 from hourcast.llm.personal_data import bootstrap, find_personal_data, redact_personal_data
 from hourcast.llm.queries import personal_data_spans
 from hourcast.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
@@ -117,3 +117,18 @@ def test_discoveries_too_many_to_broadcast_reach_every_copy(spark, docs, extract
     for text, span in overheard:
         assert (text[span["start"] : span["end"]], span["kind"], span["evident"]) == ("777-0199", "phone", False)
         assert 0.7 <= span["confidence"] < 1
+
+
+def test_every_card_of_a_long_run_is_found_and_masked(spark):
+    runs = [["4111111111111111"] * 7, ["4111111111111111"] * 8, ["5555 5555 5555 4444", "378282246310005"] * 1500]
+    docs = documents(spark, [f"paid {' '.join(run)} today" for run in runs])
+    extraction = bootstrap(docs)
+    for run, row in zip(runs, records(find_personal_data(docs, extraction), "doc_id"), strict=True):
+        assert [row["text"][span["start"] : span["end"]] for span in row["spans"]] == run
+    masked = [f"paid {'<CARD> ' * len(run)}today" for run in runs]
+    assert column(redact_personal_data(docs, extraction), "text", "doc_id") == masked
+
+
+def test_a_run_with_many_possible_cuts_and_no_whole_split_does_not_stall():
+    text = "0 " * 5000 + "1"
+    assert run_together(text, 0, len(text)) == []
