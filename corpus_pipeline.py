@@ -21,13 +21,18 @@ from hourcast.session import session_builder
 from hourcast.sources.scratch import scratch_path, scratch_scope
 from hourcast.sources.versions import Versions
 
+# Prose takes 2 to 3 bits a byte, and up to about 8 if it is short and half of it is a key or a number. Once some
+# hundred KB of each language are learned, random letters, Base64 and other scripts take about 12 or more.
+MAX_BITS_PER_BYTE = 10.0
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop texts that have no letter or no likely language.
 
+    The score only compares the learned languages, so the code length must also stay within ``MAX_BITS_PER_BYTE``.
     Null texts go. A document whose own ``lang`` is null is judged by its text like any other.
     """
-    return keep_identified(docs, fit_languages(docs))
+    return keep_identified(docs, fit_languages(docs), max_bits_per_byte=MAX_BITS_PER_BYTE)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
