@@ -33,3 +33,19 @@ def test_fewer_fits_run_side_by_side_as_the_rows_grow(spark, rows_per_core, at_o
         assert len(held.fit_all([STUMP] * 3)) == 3
         assert held.cross_validate({STUMP: {"n": "count(*)"}}, 1)[STUMP, 1]["n"] == 1
     assert [call.args for call in pool.call_args_list] == [(at_once,), (at_once,)]
+
+
+def test_a_large_set_is_dealt_in_runs_and_keeps_every_row_and_feature(store, monkeypatch):
+    def held_rows() -> list[tuple]:
+        with training.training_set(store) as held:
+            return [(row.pos, tuple(row.features.toArray()), *row[2:]) for row in held.rows.collect()]
+
+    singly = held_rows()
+    monkeypatch.setattr(training, "_MAX_SINGLY_DEALT_ROWS", 100)
+    monkeypatch.setattr(training, "_MIN_TASK_ROWS", 100)
+    monkeypatch.setattr(training, "_MAX_TASK_ROWS", 400)
+    monkeypatch.setattr(training, "_RUN_ROWS", 400)
+    in_runs = held_rows()
+    assert sorted(in_runs) == sorted(singly)
+    a_week_apart = sum(later[0] - earlier[0] == 168 for earlier, later in zip(in_runs, in_runs[1:]))
+    assert a_week_apart > len(in_runs) / 3
