@@ -49,3 +49,10 @@ def test_a_large_set_is_dealt_in_runs_and_keeps_every_row_and_feature(store, mon
     assert sorted(in_runs) == sorted(singly)
     a_week_apart = sum(later[0] - earlier[0] == 168 for earlier, later in zip(in_runs, in_runs[1:]))
     assert a_week_apart > len(in_runs) / 3
+
+
+def test_vectors_are_cached_in_serialized_form_and_released(store):
+    with training.training_set(store) as held:
+        level = held.rows.storageLevel
+        assert level.useMemory and level.useDisk and not level.deserialized
+    assert not held.rows.storageLevel.useMemory
