@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from hourcast.models import training
+from hourcast.models.ablation import ablate
 from hourcast.models.grids import BOOSTING, Candidate
 from hourcast.plans.preprocess import preprocess
 from hourcast.schema import GUEST
@@ -56,3 +57,16 @@ def test_vectors_are_cached_in_serialized_form_and_released(store):
         level = held.rows.storageLevel
         assert level.useMemory and level.useDisk and not level.deserialized
     assert not held.rows.storageLevel.useMemory
+
+
+def test_ablation_caches_the_rows_once_for_all_groups(store):
+    with patch.object(training, "cached", wraps=training.cached) as cached:
+        assert ablate(store, [STUMP]).count() == 6
+    assert cached.call_count == 1
+
+
+def test_some_features_of_a_set_equal_a_set_of_those_features(store):
+    names = store.feature_names[1::3]
+    with training.training_set(store) as whole, training.training_set(store, feature_names=names) as part:
+        sliced, assembled = (each.rows.select("features").collect() for each in (whole.with_only(names), part))
+    assert sliced == assembled
