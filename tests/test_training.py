@@ -1,6 +1,8 @@
 """What training sets and the fits on them hold at a time."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
@@ -9,7 +11,8 @@ from hourcast.models import training
 from hourcast.models.ablation import ablate
 from hourcast.models.grids import BOOSTING, Candidate
 from hourcast.plans.preprocess import preprocess
-from hourcast.schema import GUEST
+from hourcast.queries import learning
+from hourcast.schema import GUEST, USER_TYPES
 from tests.support import raw_table, report
 
 STUMP = Candidate(GUEST, BOOSTING, (("n_estimators", 1), ("max_depth", 1)))
@@ -70,3 +73,20 @@ def test_some_features_of_a_set_equal_a_set_of_those_features(store):
     with training.training_set(store) as whole, training.training_set(store, feature_names=names) as part:
         sliced, assembled = (each.rows.select("features").collect() for each in (whole.with_only(names), part))
     assert sliced == assembled
+
+
+def test_forecast_ranges_hold_one_training_set_at_a_time(spark, store, monkeypatch):
+    events, cached = [], training.cached
+
+    @contextmanager
+    def watched(*args):
+        events.append("held")
+        with cached(*args) as rows:
+            yield rows
+        events.append("released")
+
+    monkeypatch.setattr(training, "cached", watched)
+    monkeypatch.setattr(learning, "_features", lambda *_: store)
+    monkeypatch.setattr(learning, "_defaults", lambda *_: [replace(STUMP, user=user) for user in USER_TYPES])
+    learning.forecast_intervals(spark, "")
+    assert events == ["held", "released", "held", "released"]
