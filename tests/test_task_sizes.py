@@ -15,6 +15,7 @@ REPORTS = [report(hour, station_id=station) for station in range(20) for hour in
 BY_SERIES = [
     "best_baseline_holdout",
     "forecast_error_breakdown",
+    "error_cancellation",
 ]
 
 
