@@ -16,6 +16,7 @@ BY_SERIES = [
     "best_baseline_holdout",
     "forecast_error_breakdown",
     "error_cancellation",
+    "baseline_forecast",
 ]
 
 
