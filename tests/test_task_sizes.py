@@ -17,6 +17,7 @@ BY_SERIES = [
     "forecast_error_breakdown",
     "error_cancellation",
     "baseline_forecast",
+    "forecast_metrics",
 ]
 
 
