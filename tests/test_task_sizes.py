@@ -20,6 +20,7 @@ BY_SERIES = [
     "forecast_metrics",
     "stationary_targets",
     "baseline_backtest",
+    "rank_baselines",
 ]
 
 
