@@ -21,6 +21,7 @@ BY_SERIES = [
     "stationary_targets",
     "baseline_backtest",
     "rank_baselines",
+    "clean_split_series",
 ]
 
 
