@@ -22,6 +22,7 @@ BY_SERIES = [
     "baseline_backtest",
     "rank_baselines",
     "clean_split_series",
+    "indicator_vocabulary",
 ]
 
 
