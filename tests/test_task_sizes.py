@@ -23,6 +23,7 @@ BY_SERIES = [
     "rank_baselines",
     "clean_split_series",
     "indicator_vocabulary",
+    "expanding_folds",
 ]
 
 
