@@ -24,6 +24,7 @@ BY_SERIES = [
     "clean_split_series",
     "indicator_vocabulary",
     "expanding_folds",
+    "autocorrelation",
 ]
 
 
