@@ -25,6 +25,7 @@ BY_SERIES = [
     "indicator_vocabulary",
     "expanding_folds",
     "autocorrelation",
+    "city_hourly_demand",
 ]
 
 
