@@ -109,3 +109,12 @@ def test_a_tree_can_single_out_one_of_hundreds_of_weather_labels(spark, tmp_path
     place = wide.feature_names.index("weather_ZZ")
     assert place > 512 and tree.model.featureImportances[place] > 0.3
     assert np.argmax(lasso.model.coefficients.toArray()) == place
+
+
+def test_a_backtest_scores_all_models_of_a_fold_in_one_pass(both):
+    chosen = [candidate(LASSO, user, alpha=0.01) for user in USER_TYPES]
+    rows_of = training.BinnedSet.validation_rows
+    with patch.object(training.BinnedSet, "validation_rows", autospec=True, side_effect=rows_of) as passes:
+        expected, found = (backtest(held, chosen).toPandas() for held in both)
+    assert passes.call_count == 3
+    pd.testing.assert_frame_equal(found, expected, rtol=0, atol=0.011)

@@ -20,6 +20,7 @@ GRIDS = [
 # Each query with a column that its models fill.
 RESULTS = {
     "day_ahead_forecast": "pred_target",
+    "evaluate_models": "rmse",
 }
 
 
