@@ -21,6 +21,7 @@ GRIDS = [
 RESULTS = {
     "day_ahead_forecast": "pred_target",
     "evaluate_models": "rmse",
+    "forecast_end_to_end": "rmse",
 }
 
 
