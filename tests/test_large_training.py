@@ -22,6 +22,7 @@ RESULTS = {
     "day_ahead_forecast": "pred_target",
     "evaluate_models": "rmse",
     "forecast_end_to_end": "rmse",
+    "forecast_weather_impact": "forecast_mse",
 }
 
 
