@@ -23,6 +23,7 @@ RESULTS = {
     "evaluate_models": "rmse",
     "forecast_end_to_end": "rmse",
     "forecast_weather_impact": "forecast_mse",
+    "forest_forecast": "pred_users",
 }
 
 
