@@ -24,6 +24,7 @@ RESULTS = {
     "forecast_end_to_end": "rmse",
     "forecast_weather_impact": "forecast_mse",
     "forest_forecast": "pred_users",
+    "holdout_city_scores": "rmse",
 }
 
 
