@@ -25,6 +25,7 @@ RESULTS = {
     "forecast_weather_impact": "forecast_mse",
     "forest_forecast": "pred_users",
     "holdout_city_scores": "rmse",
+    "reload_models_predict": "mse",
 }
 
 
