@@ -26,6 +26,7 @@ RESULTS = {
     "forest_forecast": "pred_users",
     "holdout_city_scores": "rmse",
     "reload_models_predict": "mse",
+    "stream_forecast_scoring": "pred_target",
 }
 
 
