@@ -27,6 +27,7 @@ RESULTS = {
     "holdout_city_scores": "rmse",
     "reload_models_predict": "mse",
     "stream_forecast_scoring": "pred_target",
+    "holdout_forecast": "pred_target",
 }
 
 
