@@ -118,3 +118,11 @@ def test_a_backtest_scores_all_models_of_a_fold_in_one_pass(both):
         expected, found = (backtest(held, chosen).toPandas() for held in both)
     assert passes.call_count == 3
     pd.testing.assert_frame_equal(found, expected, rtol=0, atol=0.011)
+
+
+def test_the_trials_of_a_search_share_their_passes_over_the_rows(both):
+    rivals = [candidate(BOOSTING, n_estimators=2, max_depth=2, learning_rate=rate) for rate in (0.1, 0.4, 0.8)]
+    with patch.object(binned.BinnedRows, "total", autospec=True, side_effect=binned.BinnedRows.total) as passes:
+        trials = run_trials(both[1], rivals, 1)
+    assert passes.call_count == 4 and len({trial.error for trial in trials.values()}) == 3
+    assert trials[rivals[1]].error == pytest.approx(run_trials(both[1], rivals[1:2], 1)[rivals[1]].error)

@@ -28,6 +28,7 @@ RESULTS = {
     "reload_models_predict": "mse",
     "stream_forecast_scoring": "pred_target",
     "holdout_forecast": "pred_target",
+    "narrow_search_grids": "mse",
 }
 
 
