@@ -29,6 +29,7 @@ RESULTS = {
     "stream_forecast_scoring": "pred_target",
     "holdout_forecast": "pred_target",
     "narrow_search_grids": "mse",
+    "retrain_and_promote": "rmse",
 }
 
 
