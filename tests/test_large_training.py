@@ -30,6 +30,7 @@ RESULTS = {
     "holdout_forecast": "pred_target",
     "narrow_search_grids": "mse",
     "retrain_and_promote": "rmse",
+    "tune_models": "mse",
 }
 
 
