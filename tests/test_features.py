@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from hourcast.models.features import FeatureStore
+from hourcast.models.features import FeatureStore, with_feature_vector
 from hourcast.operators import encoding
 from hourcast.operators.targets import LABELS
 from hourcast.plans.preprocess import preprocess
@@ -52,3 +52,15 @@ def test_a_vocabulary_of_any_size_is_numbered_in_order(spark):
         rows = records(features, "position")
     expected = [*encoding.NUMERIC_FEATURES, *sorted(f"weather_R{number}" for number in range(120_000))]
     assert [(row["position"], row["name"]) for row in rows] == list(enumerate(expected))
+
+
+def test_dense_vectors_equal_sparse_ones_without_naming_each_level(spark, capsys):
+    names = ["wind", "psi", "hr_1", "hr_12", "weather_7", "weather_IT'S_${X}", "weather_", "day_6", "daypart_eve"]
+    rows = spark.createDataFrame(
+        [(1, 0.5, 12, "IT'S_${X}", 6, 1, "eve"), (0, None, 0, None, 2, 2, "morn"), (0, -1.0, 1, "", 0, 3, "eve")],
+        "wind int, scaled_psi double, hr int, weather string, weekday int, month int, daypart string",
+    )
+    dense, sparse = with_feature_vector(rows, names), with_feature_vector(rows, names, sparse=True)
+    np.testing.assert_array_equal(*([row.features.toArray() for row in each.collect()] for each in (dense, sparse)))
+    dense.explain()
+    assert dense.columns == sparse.columns and "weather_" not in capsys.readouterr().out
