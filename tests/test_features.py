@@ -1,6 +1,9 @@
 """The stored feature table: its layout, its names, and that nothing leaks from the test side."""
 
+from urllib.parse import urlparse
+
 import numpy as np
+import pyarrow.parquet as pq
 
 from hourcast.models.features import FeatureStore, with_feature_vector
 from hourcast.operators import encoding
@@ -64,3 +67,9 @@ def test_dense_vectors_equal_sparse_ones_without_naming_each_level(spark, capsys
     np.testing.assert_array_equal(*([row.features.toArray() for row in each.collect()] for each in (dense, sparse)))
     dense.explain()
     assert dense.columns == sparse.columns and "weather_" not in capsys.readouterr().out
+
+
+def test_feature_rows_are_written_without_dictionaries(awkward_features):
+    files = [pq.read_metadata(urlparse(path).path) for path in awkward_features.rows.inputFiles()]
+    chunks = [each.row_group(0).column(place) for each in files if each.num_rows for place in range(each.num_columns)]
+    assert {(chunk.compression, chunk.has_dictionary_page) for chunk in chunks} == {("ZSTD", False)}
