@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 
 from hourcast.models.features import FeatureStore, with_feature_vector
 from hourcast.operators import encoding
+from hourcast.operators.layout import Whole
+from hourcast.operators.scaling import with_profile
 from hourcast.operators.targets import LABELS
 from hourcast.plans.preprocess import preprocess
 from hourcast.queries.features import feature_matrix
@@ -73,3 +75,10 @@ def test_feature_rows_are_written_without_dictionaries(awkward_features):
     files = [pq.read_metadata(urlparse(path).path) for path in awkward_features.rows.inputFiles()]
     chunks = [each.row_group(0).column(place) for each in files if each.num_rows for place in range(each.num_columns)]
     assert {(chunk.compression, chunk.has_dictionary_page) for chunk in chunks} == {("ZSTD", False)}
+
+
+def test_a_weekly_profile_is_packed_once_and_not_for_every_slot(spark, awkward_features, capsys):
+    hours = awkward_features.rows.select(*SERIES, "weekday", "hr")
+    with_profile(hours, Whole(SERIES), awkward_features.statistics.profile).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "map_from_entries" in plan and "element_at(map_from_entries" not in plan
