@@ -126,3 +126,14 @@ def test_the_trials_of_a_search_share_their_passes_over_the_rows(both):
         trials = run_trials(both[1], rivals, 1)
     assert passes.call_count == 4 and len({trial.error for trial in trials.values()}) == 3
     assert trials[rivals[1]].error == pytest.approx(run_trials(both[1], rivals[1:2], 1)[rivals[1]].error)
+
+
+def test_columns_are_summed_two_at_a_time_to_the_same_histograms():
+    dice, widths = np.random.default_rng(3), [32, 32, 2, 24, 32, 600, 7]
+    bins = [dice.integers(width, size=9000).astype(np.min_scalar_type(width)) for width in widths]
+    rows, values = np.arange(0, 9000, 2), dice.integers(-50, 50, 4500).astype(float)
+    with patch.object(trees, "_sum_by_bin", side_effect=trees._sum_by_bin) as passes:
+        found = trees._Columns(bins, widths).sums(range(len(widths)), rows, values)
+    assert passes.call_count == 5
+    for sums, column, width in zip(found, bins, widths, strict=True):
+        np.testing.assert_array_equal(sums, np.bincount(column[rows], values, width))
