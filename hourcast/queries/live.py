@@ -57,7 +57,7 @@ def stream_forecast_scoring(spark: SparkSession, data_dir: str, out: str | None
     if not LiveForecasts.is_set_up(spark, root):
         candidates = default_candidates(read_grids(read_table(spark, data_dir, "search_grids")), [BOOSTING])
         history = History.load(spark, data_dir)
-        store = prepare_features(history.series, f"{root}/features")
+        store = prepare_features(history.series, f"{root}/features", compact=True)
         models = publish_models(spark, fit_forecasters(store, candidates), f"{root}/models")
         LiveForecasts.set_up(root, history.cleaned, store, models)
     return LiveForecasts(spark, root).catch_up(stream_table(spark, data_dir, "weather_forecasts"))

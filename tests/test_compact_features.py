@@ -1,9 +1,11 @@
 """Jobs that only train from their features store no more of them than they must."""
 
+from unittest.mock import patch
+
 import pytest
 
 from hourcast.models.features import IMPLIED_COLUMNS, FeatureStore
-from hourcast.queries import learning
+from hourcast.queries import learning, live
 from tests.support import assert_same_rows
 
 
@@ -21,3 +23,9 @@ def test_model_queries_store_fewer_columns_and_read_the_same_rows(store, awkward
     assert store.rows.dtypes == awkward_features.rows.dtypes
     assert store.feature_names == awkward_features.feature_names
     assert_same_rows(store.rows, awkward_features.rows)
+
+
+def test_live_forecasts_pin_a_compact_store(spark, tiny_dir, tmp_path):
+    with patch.object(live, "fit_forecasters", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        live.stream_forecast_scoring(spark, tiny_dir, str(tmp_path))
+    assert is_compact(FeatureStore.open(spark, f"{tmp_path}/features"))
