@@ -5,7 +5,12 @@ from unittest.mock import patch
 import pytest
 
 from hourcast.models.features import IMPLIED_COLUMNS, FeatureStore
+from hourcast.models.grids import LASSO, Candidate
+from hourcast.operators import splits
+from hourcast.plans.promotion import LiveModels
 from hourcast.queries import learning, live
+from hourcast.schema import USER_TYPES
+from hourcast.sources.tables import read_table
 from tests.support import assert_same_rows
 
 
@@ -29,3 +34,13 @@ def test_live_forecasts_pin_a_compact_store(spark, tiny_dir, tmp_path):
     with patch.object(live, "fit_forecasters", side_effect=InterruptedError), pytest.raises(InterruptedError):
         live.stream_forecast_scoring(spark, tiny_dir, str(tmp_path))
     assert is_compact(FeatureStore.open(spark, f"{tmp_path}/features"))
+
+
+def test_retraining_splits_the_reports_once_per_release(spark, tiny_dir, tmp_path):
+    raw, feed = (read_table(spark, tiny_dir, name) for name in ("rental_hours", "rental_feed"))
+    models = LiveModels(spark, str(tmp_path))
+    with patch.object(splits, "collapse_copies", side_effect=splits.collapse_copies) as passes:
+        scores = models.retrain(raw, feed, [Candidate(user, LASSO, (("alpha", 0.01),)) for user in USER_TYPES])
+    assert passes.call_count == 2
+    assert scores.where("n_compared > 0").count() == 4
+    assert all(is_compact(release.store) for release in models.releases().values())
