@@ -2,12 +2,16 @@
 
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 
+from hourcast.frames import local_table
+from hourcast.operators.layout import Whole
+from hourcast.operators.sequences import autocorrelate
 from hourcast.plans.history import History
 from hourcast.queries import catalogue
 from hourcast.settings import MAX_GROUP_ROWS, TASK_ROWS
-from tests.support import assert_same_rows, raw_table, report, setting, write_tables
+from tests.support import assert_same_rows, column, raw_table, report, setting, write_tables
 
 # With the hours that filling could add, each series counts as 48 rows.
 REPORTS = [report(hour, station_id=station) for station in range(20) for hour in range(24)]
@@ -46,3 +50,14 @@ def test_a_query_sizes_its_shuffle_by_series(spark, tmp_path, name):
         catalogue()[name](spark, data_dir)
     tasks, *keys = repartition.call_args.args
     assert keys == ["city_id", "station_id"] and tasks >= 20
+
+
+def test_autocorrelation_sends_runs_through_its_window_and_not_single_values(spark):
+    x = np.random.default_rng(2).normal(5, 1, 203)
+    records = ({"key": 1, "pos": pos, "value": value} for pos, value in enumerate(x.tolist(), start=1))
+    values = local_table(spark, records, {"key": "int", "pos": "bigint", "value": "double"})
+    with patch.object(Whole, "trailing", autospec=True, side_effect=Whole.trailing) as trailing:
+        found = column(autocorrelate(values, Whole(("key",)), 40), "acf", "lag")
+    assert trailing.call_args.args[1].count() == 13
+    products = np.correlate(x - x.mean(), x - x.mean(), "full")[len(x) - 1 :]
+    assert found == pytest.approx(products[:41] / products[0], abs=1e-12)
