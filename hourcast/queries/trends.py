@@ -20,8 +20,8 @@ def daily_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the cleaned station series into one hourly series per city."""
-    station_hours = History.load(spark, data_dir).cleaned.apply(rollups.last_per_hour)
-    return rollups.city_hours(station_hours, read_table(spark, data_dir, "cities"))
+    station_hours = History.load(spark, data_dir).cleaned.pipe(rollups.last_per_hour)
+    return rollups.city_hours(station_hours.rows(), read_table(spark, data_dir, "cities"), station_hours.n_rows)
 
 
 def unusual_demand_days(spark: SparkSession, data_dir: str) -> DataFrame:

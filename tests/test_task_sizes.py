@@ -61,3 +61,11 @@ def test_autocorrelation_sends_runs_through_its_window_and_not_single_values(spa
     assert trailing.call_args.args[1].count() == 13
     products = np.correlate(x - x.mean(), x - x.mean(), "full")[len(x) - 1 :]
     assert found == pytest.approx(products[:41] / products[0], abs=1e-12)
+
+
+def test_city_hours_are_added_up_by_as_many_tasks_as_their_rows_need(spark, tmp_path):
+    data_dir = write_tables(tmp_path, rental_hours=REPORTS, cities=[])
+    with setting(spark, TASK_ROWS, 48):
+        hours = catalogue()["city_hourly_demand"](spark, data_dir)
+    assert hours.rdd.getNumPartitions() >= 20
+    assert column(hours, "n_stations", "ts") == [20] * 24
