@@ -13,6 +13,12 @@ from hourcast.schema import USER_TYPES
 from hourcast.sources.tables import read_table
 from tests.support import assert_same_rows
 
+TRAINING_JOBS = [
+    "forest_forecast",
+    "evaluate_models",
+    "forecast_weather_impact",
+]
+
 
 def is_compact(store: FeatureStore) -> bool:
     return set(IMPLIED_COLUMNS).isdisjoint(store.spark.read.parquet((store.folder / "rows").path).columns)
@@ -44,3 +50,11 @@ def test_retraining_splits_the_reports_once_per_release(spark, tiny_dir, tmp_pat
     assert passes.call_count == 2
     assert scores.where("n_compared > 0").count() == 4
     assert all(is_compact(release.store) for release in models.releases().values())
+
+
+@pytest.mark.parametrize("name", TRAINING_JOBS)
+def test_a_training_job_asks_for_a_compact_store(spark, tiny_dir, name):
+    preparation = patch.object(learning, "prepare_features", side_effect=InterruptedError)
+    with preparation as prepare, pytest.raises(InterruptedError):
+        getattr(learning, name)(spark, tiny_dir)
+    assert prepare.call_args.kwargs["compact"]
