@@ -17,6 +17,7 @@ TRAINING_JOBS = [
     "forest_forecast",
     "evaluate_models",
     "forecast_weather_impact",
+    "holdout_city_scores",
 ]
 
 
