@@ -18,6 +18,7 @@ TRAINING_JOBS = [
     "evaluate_models",
     "forecast_weather_impact",
     "holdout_city_scores",
+    "reload_models_predict",
 ]
 
 
