@@ -19,6 +19,7 @@ TRAINING_JOBS = [
     "forecast_weather_impact",
     "holdout_city_scores",
     "reload_models_predict",
+    "holdout_forecast",
 ]
 
 
