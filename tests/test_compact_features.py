@@ -20,6 +20,7 @@ TRAINING_JOBS = [
     "holdout_city_scores",
     "reload_models_predict",
     "holdout_forecast",
+    "tune_models",
 ]
 
 
